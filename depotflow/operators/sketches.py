@@ -1,0 +1,57 @@
+"""Bounded-memory summaries.
+
+``frequent_items`` is the Misra-Gries summary made mergeable: every partition
+keeps at most ``k`` counters while it streams its rows (Arrow batch by Arrow
+batch), the per-partition summaries are summed in one small aggregation, and an
+estimate is never above the true count nor more than N/(k+1) below it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+_SUMMARY = StructType(
+    [
+        StructField("value", StringType()),
+        StructField("count", LongType()),
+        StructField("is_total", LongType()),
+    ]
+)
+
+
+def _make_summariser(column: str, k: int):
+    def summarise(batches):
+        counters: dict = {}
+        total = 0
+        for batch in batches:
+            values = batch[column]
+            total += len(values)
+            for value, n in values.value_counts(dropna=False).items():
+                key = None if value is None or value != value else value
+                counters[key] = counters.get(key, 0) + int(n)
+            if len(counters) > k:
+                ordered = sorted(counters.values(), reverse=True)
+                cut = ordered[k]
+                counters = {v: c - cut for v, c in counters.items() if c > cut}
+        import pandas as pd
+
+        rows = [(v, c, 0) for v, c in counters.items()]
+        rows.append((None, total, 1))
+        yield pd.DataFrame(rows, columns=["value", "count", "is_total"])
+
+    return summarise
+
+
+def frequent_items(df: DataFrame, column: str, k: int = 2047) -> tuple[DataFrame, DataFrame]:
+    """(estimates, total): ``estimates`` has (value, est_count) for the values kept
+    by the merged summaries; ``total`` is a one-row frame with the row count N.
+    Each estimate lies in [true - N/(k+1), true]."""
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _make_summariser(column, k), _SUMMARY
+    )
+    merged = summaries.groupBy("is_total", "value").agg(F.sum("count").alias("est_count"))
+    estimates = merged.where(F.col("is_total") == 0).select("value", "est_count")
+    total = merged.where(F.col("is_total") == 1).select(F.col("est_count").alias("n"))
+    return estimates, total
