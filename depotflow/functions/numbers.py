@@ -21,16 +21,26 @@ def round_half_up(col: Column, scale: int, precision: int = 18) -> Column:
     return F.round(col, scale).cast(DecimalType(precision, scale))
 
 
+def div_half_up(num: Column, den: Column, scale: int = 4) -> Column:
+    """num/den rounded half-up once to ``scale`` places.
+
+    The numerator is widened to 12 decimal places first: Spark sizes a quotient's
+    scale from the operands, and with the default (often 6 places) a second
+    rounding to 4 places can round a value like x.49976 up.
+    """
+    return round_half_up(F.try_divide(num.cast(DecimalType(30, 12)), den), scale)
+
+
 def safe_ratio(num: Column, den: Column, scale: int = 4) -> Column:
     """0 when the divisor is 0, else num/den rounded half-up; NULL propagates."""
     return F.when(den == 0, F.lit(0).cast(DecimalType(18, scale))).otherwise(
-        round_half_up(F.try_divide(num, den), scale)
+        div_half_up(num, den, scale)
     )
 
 
 def ratio_or_null(num: Column, den: Column, scale: int = 4) -> Column:
     """num/den rounded half-up, NULL when the divisor is NULL or not positive."""
-    return F.when(den > 0, round_half_up(F.try_divide(num, den), scale))
+    return F.when(den > 0, div_half_up(num, den, scale))
 
 
 def zero_to_one(col: Column) -> Column:
