@@ -17,17 +17,18 @@ from pyspark.sql.types import StructType
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate and output tables.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder); there is no local fallback because executors must all see it.
+    Read from the session: the context's checkpoint folder, else
+    ``spark.checkpoint.dir``, else a folder under the session's table warehouse
+    (``spark.sql.warehouse.dir``), which a cluster places on shared storage.
     """
     ckpt = spark.sparkContext.getCheckpointDir()
     if not ckpt:
         ckpt = spark.conf.get("spark.checkpoint.dir", None)
-        if ckpt:
-            spark.sparkContext.setCheckpointDir(ckpt)
-            ckpt = spark.sparkContext.getCheckpointDir()
-    if not ckpt:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not ckpt:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            ckpt = f"{warehouse}/depotflow-work"
+        spark.sparkContext.setCheckpointDir(ckpt)
+        ckpt = spark.sparkContext.getCheckpointDir()
     return ckpt.rstrip("/")
 
 
