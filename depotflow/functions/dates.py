@@ -17,22 +17,58 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_date_key(col: Column | str) -> Column:
-    """``yyyyMMdd`` text to a date; anything that is not a real date gives NULL."""
-    c = _c(col)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+def _all_digits(c: Column, length: int) -> Column:
+    return (F.length(c) == length) & (F.translate(c, "0123456789", "") == "")
+
+
+def _days_in_month(year: Column, month: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
 
 
 def is_valid_date_key(col: Column | str) -> Column:
-    """Exactly eight digits forming a real calendar date (NULL gives false)."""
-    return F.coalesce(parse_date_key(col).isNotNull(), F.lit(False))
+    """Exactly eight digits forming a real calendar date (NULL gives false).
+
+    Checked with digit tests and calendar arithmetic rather than a date parser,
+    which keeps it cheap on every row of the fact tables."""
+    c = _c(col)
+    year = F.substring(c, 1, 4).try_cast("int")
+    month = F.substring(c, 5, 2).try_cast("int")
+    day = F.substring(c, 7, 2).try_cast("int")
+    ok = (
+        _all_digits(c, 8)
+        & (year >= 1)
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= _days_in_month(year, month))
+    )
+    return F.coalesce(ok, F.lit(False))
+
+
+def parse_date_key(col: Column | str) -> Column:
+    """``yyyyMMdd`` text to a date; anything that is not a real date gives NULL."""
+    c = _c(col)
+    return F.when(
+        is_valid_date_key(c),
+        F.make_date(
+            F.substring(c, 1, 4).try_cast("int"),
+            F.substring(c, 5, 2).try_cast("int"),
+            F.substring(c, 7, 2).try_cast("int"),
+        ),
+    )
 
 
 def is_day_zero_key(col: Column | str) -> Column:
     """Eight digits whose first six form a real month and whose day is ``00``."""
     c = _c(col)
-    month_ok = F.try_to_date(F.concat(F.substring(c, 1, 6), F.lit("01")), "yyyyMMdd")
-    return F.coalesce(c.rlike(r"^[0-9]{6}00$") & month_ok.isNotNull(), F.lit(False))
+    year = F.substring(c, 1, 4).try_cast("int")
+    month = F.substring(c, 5, 2).try_cast("int")
+    ok = _all_digits(c, 8) & (F.substring(c, 7, 2) == "00") & (year >= 1) & month.between(1, 12)
+    return F.coalesce(ok, F.lit(False))
 
 
 def ym_of_valid_key(col: Column | str) -> Column:
@@ -46,22 +82,37 @@ def month_of_key_in_range(col: Column | str, start_key: str, end_key: str) -> Co
 
     This is how a job that runs one text-range query per calendar month buckets
     keys: a seven-digit key like ``2024111`` falls inside November's range while
-    ``20241131`` falls in none.  Keys outside [start_key, end_key] give NULL.
+    ``20241131`` falls in none.  Keys outside [start_key, end_key] give NULL.  The
+    months of the range are a literal map from yyyyMM to its last day's key.
     """
     c = _c(col)
+    first = to_date(start_key)
+    last = to_date(end_key)
+    months = month_calendar(first.strftime("%Y%m"), last)
+    last_days = F.create_map(*[x for _, last_key, ym in months for x in (F.lit(ym), F.lit(last_key))])
     ym = F.substring(c, 1, 6)
-    first = F.try_to_date(F.concat(ym, F.lit("01")), "yyyyMMdd")
-    last_key = F.date_format(F.last_day(first), "yyyyMMdd")
+    month_end = F.element_at(last_days, ym)
     inside = (
         (c >= F.lit(start_key))
         & (c <= F.lit(end_key))
-        & first.isNotNull()
+        & month_end.isNotNull()
         & (c >= F.concat(ym, F.lit("01")))
-        & (c <= last_key)
+        & (c <= month_end)
     )
     return F.when(inside, ym)
 
 
+def shift_ym(ym: Column, months: int) -> Column:
+    """``yyyyMM`` text moved by ``months`` months, by integer arithmetic."""
+    year = F.substring(ym, 1, 4).try_cast("int")
+    month = F.substring(ym, 5, 2).try_cast("int")
+    index = year * 12 + month - 1 + months
+    return F.concat(
+        F.lpad(F.floor(index / 12).cast("string"), 4, "0"),
+        F.lpad((F.pmod(index, F.lit(12)) + 1).cast("string"), 2, "0"),
+    )
+
+
 def date_key(day: dt.date) -> str:
     return day.strftime("%Y%m%d")
 

@@ -145,8 +145,8 @@ def item_profit_month_refresh(
 ) -> DataFrame:
     """Recompute one month and replace only that month's slice of the profit table."""
     month_start = f"{ym[:4]}-{ym[4:6]}"
-    last = to_date(f"{ym}01")
-    month = item_profit_monthly(t, start=month_start, as_of=last, chain_types=chain_types)
+    first = to_date(f"{ym}01")
+    month = item_profit_monthly(t, start=month_start, as_of=first, chain_types=chain_types)
     result = sinks.materialise(month.where(F.col("ym") == ym))
     sinks.replace_slice(result, target, "ym", ym)
     return result

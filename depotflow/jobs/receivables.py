@@ -21,6 +21,7 @@ from depotflow.functions.dates import (
     is_day_zero_key,
     is_valid_date_key,
     month_open_key,
+    shift_ym,
     to_date,
 )
 from depotflow.functions.numbers import dec
@@ -119,16 +120,6 @@ def receivables_balance_window(t: Tables, as_of: str | dt.date = "2024-11-30") -
     return receivables_balance(t, as_of=day, to_key=date_key(day))
 
 
-def _next_ym(ym: F.Column) -> F.Column:
-    first = F.to_date(F.concat(ym, F.lit("01")), "yyyyMMdd")
-    return F.date_format(F.add_months(first, 1), "yyyyMM")
-
-
-def _prev_ym(ym: F.Column) -> F.Column:
-    first = F.to_date(F.concat(ym, F.lit("01")), "yyyyMMdd")
-    return F.date_format(F.add_months(first, -1), "yyyyMM")
-
-
 def receivables_opening_reconciliation(
     t: Tables, first_ym: str = "202401", last_ym: str = "202411"
 ) -> DataFrame:
@@ -148,7 +139,7 @@ def receivables_opening_reconciliation(
         zero,
         F.array(
             F.struct(ym.alias("ym"), F.col("diff").alias("o"), none.alias("m"), none.alias("n")),
-            F.struct(_prev_ym(ym).alias("ym"), none.alias("o"), none.alias("m"), F.col("diff").alias("n")),
+            F.struct(shift_ym(ym, -1).alias("ym"), none.alias("o"), none.alias("m"), F.col("diff").alias("n")),
         ),
     ).when(
         valid,

@@ -20,9 +20,11 @@ from depotflow import sinks
 from depotflow.functions.codes import code, present
 from depotflow.functions.dates import (
     date_key,
+    is_day_zero_key,
     is_valid_date_key,
     month_open_key,
     parse_date_key,
+    shift_ym,
     to_date,
 )
 from depotflow.functions.numbers import dec
@@ -235,19 +237,9 @@ def negative_stock_days(t: Tables) -> DataFrame:
     )
 
 
-def _next_ym(ym: Column) -> Column:
-    return F.date_format(F.add_months(F.to_date(F.concat(ym, F.lit("01")), "yyyyMMdd"), 1), "yyyyMM")
-
-
-def _prev_ym(ym: Column) -> Column:
-    return F.date_format(F.add_months(F.to_date(F.concat(ym, F.lit("01")), "yyyyMMdd"), -1), "yyyyMM")
-
-
 def _opening_rows(t: Tables) -> DataFrame:
     """opening_stock rows of a real month's day-zero key."""
-    os_ = t.opening_stock
-    first = F.try_to_date(F.concat(F.substring("condate", 1, 6), F.lit("01")), "yyyyMMdd")
-    return os_.where(F.col("condate").rlike("^[0-9]{6}00$") & first.isNotNull()).select(
+    return t.opening_stock.where(is_day_zero_key("condate")).select(
         code("whouse_no").alias("whouse_no"),
         code("item_no").alias("item_no"),
         F.substring("condate", 1, 6).alias("ym"),
@@ -262,7 +254,7 @@ def stock_opening_reconciliation(t: Tables, first_ym: str = "202401", last_ym: s
     none = F.lit(None).cast(QTY)
     op = _opening_rows(t)
     this_month = op.select("whouse_no", "item_no", "ym", F.col("mat_qty").alias("o"), none.alias("m"), none.alias("n"), F.lit(True).alias("seen"))
-    prev_month = op.select("whouse_no", "item_no", _prev_ym(F.col("ym")).alias("ym"), none.alias("o"), none.alias("m"), F.col("mat_qty").alias("n"), F.lit(True).alias("seen"))
+    prev_month = op.select("whouse_no", "item_no", shift_ym(F.col("ym"), -1).alias("ym"), none.alias("o"), none.alias("m"), F.col("mat_qty").alias("n"), F.lit(True).alias("seen"))
     led = stock_ledger(t).where(is_valid_date_key("move_date")).select(
         "whouse_no", "item_no", F.substring("move_date", 1, 6).alias("ym"),
         none.alias("o"), F.col("signed_qty").alias("m"), none.alias("n"), F.lit(True).alias("seen"),

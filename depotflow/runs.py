@@ -190,7 +190,7 @@ def shipments(spark: SparkSession, source_dir: str) -> DataFrame:
 def shipments_costed(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     profit_path = sinks.table_path(spark, "item_profit")
-    profit_jobs.load_item_profit_monthly(t, profit_path)
+    profit_jobs.item_profit_month_refresh(t, profit_path, ym="202412")
     target = sinks.table_path(spark, "shipments_costed")
     shipment_jobs.load_shipments_costed(t, profit_path, target, sinks.table_path(spark, "shipments_costed_rejected"))
     return spark.read.parquet(target).select(*shipment_jobs.COSTED_COLUMNS)
