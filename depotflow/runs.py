@@ -402,3 +402,12 @@ def blank_vs_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_jobs.late_row_report(_tables(spark, source_dir))
+
+
+# Nightly close -------------------------------------------------------------------------
+
+
+def daily_close_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    from depotflow.plans.daily_close import daily_close_run as close
+
+    return close(_tables(spark, source_dir), _fresh(spark, "daily_close"), as_of="2024-12-18")
