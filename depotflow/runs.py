@@ -411,3 +411,36 @@ def daily_close_run(spark: SparkSession, source_dir: str) -> DataFrame:
     from depotflow.plans.daily_close import daily_close_run as close
 
     return close(_tables(spark, source_dir), _fresh(spark, "daily_close"), as_of="2024-12-18")
+
+
+# Analytics -------------------------------------------------------------------------------
+
+
+def demand_forecast_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    from depotflow.jobs import analytics
+
+    return analytics.demand_forecast_weekly(_tables(spark, source_dir))
+
+
+def return_probability_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from depotflow.jobs import analytics
+
+    return analytics.return_probability_model(_tables(spark, source_dir))
+
+
+def shipment_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    from depotflow.jobs import analytics
+
+    return analytics.shipment_anomaly_scores(_tables(spark, source_dir))
+
+
+def store_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from depotflow.jobs import analytics
+
+    return analytics.store_segments(_tables(spark, source_dir))
+
+
+def store_item_replenishment_suggestion(spark: SparkSession, source_dir: str) -> DataFrame:
+    from depotflow.jobs import analytics
+
+    return analytics.store_item_replenishment_suggestion(_tables(spark, source_dir))
