@@ -1,0 +1,24 @@
+-- Daily order volume per channel.
+WITH d AS (
+  SELECT line, channel, date, chain_no, item_no, unit, qty, time, remark, proc_fg, out_date, shop_no, reg_dt,
+         COUNT(*) AS copies
+  FROM order_line
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *,
+    SUM(copies) OVER (PARTITION BY date, channel, line) AS raw,
+    COUNT(*) OVER (PARTITION BY date, channel, line) AS versions,
+    ROW_NUMBER() OVER (PARTITION BY date, channel, line ORDER BY reg_dt DESC) AS rn
+  FROM d
+),
+per_line AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT date, channel,
+  CAST(SUM(raw) AS BIGINT) AS raw_rows,
+  CAST(SUM(versions) AS BIGINT) AS distinct_rows,
+  COUNT(*) AS current_lines,
+  COUNT(*) FILTER (WHERE versions > 1) AS edited_lines,
+  COUNT(DISTINCT rtrim(chain_no)) AS stores,
+  CAST(COALESCE(SUM(qty), 0) AS DECIMAL(18,3)) AS current_qty
+FROM per_line
+GROUP BY date, channel
