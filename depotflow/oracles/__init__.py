@@ -1,8 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``<job>.sql`` file beside this module computes a job's result from the
-source tables registered as views under their own names; the test suite runs it
-and compares it with the Spark job.
+source tables registered as views under their own names.  Files under
+``with_repair/`` also call ``repair(text)``, the legacy-text repair, which the
+caller registers as a scalar function (the test suite does so with
+``depotflow.functions.text.repair_value``).
 """
 
 from __future__ import annotations
@@ -10,10 +12,20 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
-    folder = resources.files(__name__)
+def _read(package: str) -> dict[str, str]:
+    folder = resources.files(package)
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
         for entry in folder.iterdir()
         if entry.name.endswith(".sql")
     }
+
+
+def oracle_queries() -> dict[str, str]:
+    """SQL that runs on plain DuckDB."""
+    return _read(__name__)
+
+
+def oracle_queries_with_repair() -> dict[str, str]:
+    """SQL that needs the ``repair`` scalar function registered."""
+    return _read(f"{__name__}.with_repair")

@@ -13,8 +13,11 @@ from depotflow.sources.schemas import SOURCE_SCHEMAS
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
+    from depotflow.functions.text import repair_value
+
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.create_function("repair", repair_value, ["VARCHAR"], "VARCHAR", null_handling="special")
     for table in SOURCE_SCHEMAS:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return con
