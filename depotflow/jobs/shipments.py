@@ -278,8 +278,10 @@ def load_shipments_costed(t: Tables, profit_path: str, target: str, quarantine:
     cost = profit.where(F.col("ym") == day.strftime("%Y%m")).select(
         "item_no", F.col("unit_cost_price").alias("p1_price")
     )
+    # the extract is already materialised, so the costed rows are one small join
+    # away from it and are written in a single job
     costed = _cost(staged.where(F.col("sale_dy").isNotNull()).join(cost, "item_no", "left"))
-    sinks.overwrite_table(sinks.materialise(costed), target)
+    sinks.overwrite_table(costed, target)
     sinks.overwrite_table(
         staged.where(F.col("sale_dy").isNull()).withColumn("reason", F.lit("invalid_date")), quarantine
     )
