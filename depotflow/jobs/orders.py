@@ -295,3 +295,26 @@ def order_fill_rate(t: Tables) -> DataFrame:
         "day", "chain_no", "item_no", o.alias("ordered_qty"), d.alias("delivered_qty"),
         ratio_or_null(d, o).alias("fill_rate"),
     )
+
+
+def item_price_tiers(t: Tables) -> DataFrame:
+    """Per item, the price and tax each contract kind pays after package
+    fallbacks, whether a package price is in use, and the tax label."""
+    im = t.item_master
+
+    def eff(package: str, base: str) -> F.Column:
+        return F.when(F.col(package) == 0, F.col(base)).otherwise(F.col(package))
+
+    def uses(package: str) -> F.Column:
+        return F.coalesce(F.col(package) != 0, F.lit(False))
+
+    return im.select(
+        "item_no",
+        eff("package_model_price", "model_price").alias("model_price_eff"),
+        eff("package_model_tax", "model_tax").alias("model_tax_eff"),
+        eff("package_chain_price", "chain_price").alias("chain_price_eff"),
+        eff("package_chain_tax", "chain_tax").alias("chain_tax_eff"),
+        uses("package_model_price").alias("uses_package_model"),
+        uses("package_chain_price").alias("uses_package_chain"),
+        case_label(code("tax_type"), {"1": "Tax"}, "No Tax").alias("tax_label"),
+    )

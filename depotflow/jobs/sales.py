@@ -293,3 +293,28 @@ def heavy_hitter_items(t: Tables, support: float = 0.01, k: int = 2047) -> DataF
         F.col("est_count").cast("bigint").alias("est_count"),
         (F.col("est_count") / F.col("n")).cast("double").alias("est_share"),
     )
+
+
+def delivery_amount_check(t: Tables) -> DataFrame:
+    """Delivery and return lines with a missing amount, a total that is not net
+    plus tax, or a negative quantity (first reason that applies)."""
+
+    def checked(df: DataFrame, source: str, doc: str, date: str, qty: str) -> DataFrame:
+        reason = (
+            F.when(F.col("sub_amt").isNull() | F.col("tax_amt").isNull() | F.col("tot_amt").isNull(), "missing_amount")
+            .when(F.col("tot_amt") != F.col("sub_amt") + F.col("tax_amt"), "total_mismatch")
+            .when(F.col(qty) < 0, "negative_quantity")
+        )
+        return df.select(
+            F.lit(source).alias("source"),
+            F.col(doc).alias("doc_no"),
+            F.col(date).alias("date_key"),
+            "item_no",
+            F.col(qty).alias("qty"),
+            "sub_amt", "tax_amt", "tot_amt",
+            reason.alias("reason"),
+        ).where(F.col("reason").isNotNull())
+
+    return checked(t.delivery_line, "delivery", "out_no", "out_date", "out_qty").unionByName(
+        checked(t.return_line, "return", "ret_no", "ret_date", "ret_qty")
+    )

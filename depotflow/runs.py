@@ -444,3 +444,11 @@ def store_item_replenishment_suggestion(spark: SparkSession, source_dir: str) ->
     from depotflow.jobs import analytics
 
     return analytics.store_item_replenishment_suggestion(_tables(spark, source_dir))
+
+
+def item_price_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_jobs.item_price_tiers(_tables(spark, source_dir))
+
+
+def delivery_amount_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_jobs.delivery_amount_check(_tables(spark, source_dir))
