@@ -20,6 +20,7 @@ from depotflow.functions.codes import code, not_blank
 from depotflow.functions.dates import month_of_key_in_range, month_range_keys, to_date
 from depotflow.functions.numbers import dec, safe_ratio, zero_to_one
 from depotflow.operators import dims
+from depotflow.operators.relational import union_padded
 from depotflow.sources.schemas import MONEY, QTY, RATIO
 from depotflow.sources.tables import Tables
 
@@ -57,24 +58,20 @@ def profit_legs(t: Tables, lo: str, hi: str, chain_types=FRANCHISE_TYPES) -> Dat
         F.col("out_qty").alias("d_qty"),
         F.col("sub_amt").alias("d_amt"),
         F.col("p_cost").alias("d_cost"),
-        F.lit(0).cast(QTY).alias("r_qty"),
-        F.lit(0).cast(MONEY).alias("r_amt"),
-        F.lit(0).cast(MONEY).alias("r_cost"),
     )
     rl = t.return_line.where(F.col("ret_date").between(lo, hi))
     returns = rl.where(not_blank("ret_no") & (code("item_type") == "1")).select(
         month_of_key_in_range("ret_date", lo, hi).alias("ym"),
         code("item_no").alias("item_no"),
         code("chain").alias("store"),
-        F.lit(0).cast(QTY).alias("d_qty"),
-        F.lit(0).cast(MONEY).alias("d_amt"),
-        F.lit(0).cast(MONEY).alias("d_cost"),
         F.col("ret_qty").alias("r_qty"),
         F.col("sub_amt").alias("r_amt"),
         F.col("p_cost").alias("r_cost"),
     )
     franchise = dims.store_codes_of_types(t, chain_types).withColumnRenamed("chain_no", "store")
-    legs = deliveries.unionByName(returns).where(F.col("ym").isNotNull() & (F.col("item_no") != ""))
+    measures = {"d_qty": QTY, "d_amt": MONEY, "d_cost": MONEY, "r_qty": QTY, "r_amt": MONEY, "r_cost": MONEY}
+    legs = union_padded([deliveries, returns], measures)
+    legs = legs.where(F.col("ym").isNotNull() & (F.col("item_no") != ""))
     return legs.join(franchise, "store", "left_semi")
 
 

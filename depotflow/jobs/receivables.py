@@ -26,6 +26,7 @@ from depotflow.functions.dates import (
 )
 from depotflow.functions.numbers import dec
 from depotflow.operators import dims
+from depotflow.operators.relational import lookup_default, null_safe_total, sum_of_difference
 from depotflow.sources.schemas import MONEY
 from depotflow.sources.tables import Tables
 
@@ -42,10 +43,9 @@ def receivables_opening(t: Tables, as_of: str | dt.date = "2024-12-18") -> DataF
     store's day-zero rows of the month of ``as_of``; NULL when every row has a
     NULL side."""
     key = month_open_key(to_date(as_of))
-    ledger = t.ar_ledger.where(F.col("condate") == key)
-    return ledger.groupBy(code("chain_no").alias("chain_no")).agg(
-        dec(F.sum(F.col("chaamt") - F.col("daeamt")), 2).alias("junmisuamt")
-    )
+    ledger = t.ar_ledger.where(F.col("condate") == key).withColumn("chain_no", code("chain_no"))
+    sums = sum_of_difference(ledger, ["chain_no"], "chaamt", "daeamt", "junmisuamt")
+    return sums.select("chain_no", dec(F.col("junmisuamt"), 2).alias("junmisuamt"))
 
 
 def load_receivables_opening(t: Tables, target: str, **params) -> DataFrame:
@@ -75,17 +75,15 @@ def receivables_balance(
         ledger = ledger.where(F.col("condate") <= to_key)
     sums = ledger.groupBy(code("chain_no").alias("chain_no")).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in CHARGES if c != "etcamt"],
-        (F.coalesce(F.sum("etcamt"), F.lit(0)) + F.coalesce(F.sum("callamt"), F.lit(0))).alias(
-            "etcamt"
-        ),
+        null_safe_total(F.sum("etcamt"), F.sum("callamt")).alias("etcamt"),
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in PAYMENTS],
     )
     if opening is None:
         opening = receivables_opening(t, day)
     opening = opening.select("chain_no", F.col("junmisuamt").alias("junmisu"))
     names = dims.stores(t).select("chain_no", F.col("full_name").alias("chain_name"))
-    joined = sums.join(opening, "chain_no", "left").join(names, "chain_no", "left")
-    junmisu = F.coalesce(F.col("junmisu"), F.lit(0))
+    joined = lookup_default(sums, opening, "chain_no", "junmisu", 0).join(names, "chain_no", "left")
+    junmisu = F.col("junmisu")
     misu = junmisu
     for c in CHARGES:
         misu = misu + F.col(c)

@@ -22,6 +22,7 @@ from depotflow.jobs.profit import item_profit_monthly
 from depotflow.operators import dims
 from depotflow.operators.legs import shipment_legs
 from depotflow.operators.quality import load_counts
+from depotflow.operators.relational import quarantine_rows, relabel, source_col, update_from_join
 from depotflow.sources.schemas import MONEY, QTY, RATIO
 from depotflow.sources.tables import Tables
 
@@ -57,9 +58,11 @@ def shipment_extract(
     map; otherwise every line is kept and named after its store."""
     legs = shipment_legs(t, lo, hi)
     if store_filter:
-        named = legs.join(dims.store_map(t), "chain_no", "inner").withColumnRenamed(
-            "map_name", "chain_name"
+        smap = dims.store_map(t)
+        kept = legs.join(smap.select("chain_no"), "chain_no", "left_semi").withColumn(
+            "chain_name", F.lit(None).cast("string")
         )
+        named = relabel(kept, "chain_no", "chain_name", smap.withColumnRenamed("map_name", "new_value"))
     else:
         names = dims.stores(t).select("chain_no", F.col("full_name").alias("chain_name"))
         named = legs.join(names, "chain_no", "left")
@@ -103,6 +106,13 @@ def month_unit_costs(t: Tables, first: dt.date, last: dt.date) -> DataFrame:
     return profit.select("ym", "item_no", "unit_cost_price")
 
 
+def _priced(lines: DataFrame, cost: DataFrame, keys: list[str]) -> DataFrame:
+    """Set each line's unit cost from the cost table (one row per key); lines with
+    no cost row keep a NULL price."""
+    blank = lines.withColumn("p1_price", F.lit(None).cast(RATIO))
+    return update_from_join(blank, cost, keys, {"p1_price": source_col("unit_cost_price")})
+
+
 def _cost(lines: DataFrame) -> DataFrame:
     amount = line_amount(F.col("qty"), F.col("p1_price"))
     return lines.select(
@@ -134,10 +144,9 @@ def shipments_costed(
     ym = day.strftime("%Y%m")
     if profit is None:
         profit = month_unit_costs(t, day, day)
-    cost = profit.where(F.col("ym") == ym).select("item_no", F.col("unit_cost_price").alias("p1_price"))
+    cost = profit.where(F.col("ym") == ym).select("item_no", "unit_cost_price")
     ext = shipment_extract(t, start_key, date_key(day), with_tax_type=True)
-    lines = ext.where(F.col("sale_dy").isNotNull()).join(cost, "item_no", "left")
-    return _cost(lines)
+    return _cost(_priced(ext.where(F.col("sale_dy").isNotNull()), cost, ["item_no"]))
 
 
 def shipments_costed_own_month(
@@ -150,12 +159,12 @@ def shipments_costed_own_month(
     day = to_date(as_of)
     if profit is None:
         profit = month_unit_costs(t, to_date(start_key), day)
-    cost = profit.select("ym", "item_no", F.col("unit_cost_price").alias("p1_price"))
+    cost = profit.select("ym", "item_no", "unit_cost_price")
     ext = shipment_extract(t, start_key, date_key(day), with_tax_type=True)
     lines = ext.where(F.col("sale_dy").isNotNull()).withColumn(
         "ym", F.date_format("sale_dy", "yyyyMM")
     )
-    return _cost(lines.join(cost, ["ym", "item_no"], "left"))
+    return _cost(_priced(lines, cost, ["ym", "item_no"]))
 
 
 def shipment_quarantine(t: Tables, lo: str = "20241001", hi: str = "20241218") -> DataFrame:
@@ -239,8 +248,8 @@ def load_audit(t: Tables, as_of: str | dt.date = "2024-12-18") -> DataFrame:
 def _load(extract: DataFrame, parsed: str, columns: list[str], target: str, quarantine: str) -> dict:
     staged = sinks.materialise(extract)
     counts = load_counts(staged, F.col(parsed).isNull())
-    sinks.overwrite_table(staged.where(F.col(parsed).isNotNull()).select(*columns), target)
-    rejected = staged.where(F.col(parsed).isNull()).withColumn("reason", F.lit("invalid_date"))
+    accepted, rejected = quarantine_rows(staged, [("invalid_date", F.col(parsed).isNull())])
+    sinks.overwrite_table(accepted.select(*columns), target)
     sinks.overwrite_table(rejected, quarantine)
     return counts
 
@@ -275,12 +284,10 @@ def load_shipments_costed(t: Tables, profit_path: str, target: str, quarantine:
     ext = shipment_extract(t, "20241001", date_key(day), with_tax_type=True)
     staged = sinks.materialise(ext)
     counts = load_counts(staged, F.col("sale_dy").isNull())
-    cost = profit.where(F.col("ym") == day.strftime("%Y%m")).select(
-        "item_no", F.col("unit_cost_price").alias("p1_price")
-    )
+    cost = profit.where(F.col("ym") == day.strftime("%Y%m")).select("item_no", "unit_cost_price")
     # the extract is already materialised, so the costed rows are one small join
     # away from it and are written in a single job
-    costed = _cost(staged.where(F.col("sale_dy").isNotNull()).join(cost, "item_no", "left"))
+    costed = _cost(_priced(staged.where(F.col("sale_dy").isNotNull()), cost, ["item_no"]))
     sinks.overwrite_table(costed, target)
     sinks.overwrite_table(
         staged.where(F.col("sale_dy").isNull()).withColumn("reason", F.lit("invalid_date")), quarantine

@@ -30,6 +30,7 @@ from depotflow.functions.dates import (
 from depotflow.functions.numbers import dec
 from depotflow.operators import dims
 from depotflow.operators.legs import stock_ledger
+from depotflow.operators.relational import having_nonzero, period_buckets, quarantine_rows
 from depotflow.sources.schemas import MONEY, QTY
 from depotflow.sources.tables import Tables
 
@@ -62,10 +63,6 @@ def stock_movement_ledger(t: Tables) -> DataFrame:
     )
 
 
-def _bucket(flag: Column, value: Column, dtype) -> Column:
-    return F.when(flag, value).otherwise(F.lit(0).cast(dtype))
-
-
 def stock_position_extract(
     t: Tables, as_of: str | dt.date = "2024-12-18", warehouses: list[str] | None = None
 ) -> DataFrame:
@@ -82,33 +79,32 @@ def stock_position_extract(
     is_in = F.col("move_source").isin(*IN_KINDS)
     is_out = F.col("move_source").isin(*OUT_KINDS)
     q, a = F.col("signed_qty"), F.col("signed_amt")
-    moves = ledger.select(
-        "whouse_no",
-        "item_no",
-        _bucket(earlier, q, QTY).alias("pres_qty"),
-        _bucket(earlier, a, MONEY).alias("pres_amt"),
-        _bucket(today & is_in, q, QTY).alias("ins_qty"),
-        _bucket(today & is_in, a, MONEY).alias("ins_amt"),
-        _bucket(today & is_out, -q, QTY).alias("outs_qty"),
-        _bucket(today & is_out, -a, MONEY).alias("outs_amt"),
-    )
-    zq, za = F.lit(0).cast(QTY), F.lit(0).cast(MONEY)
     opening = t.opening_stock.where(F.col("condate") == m).select(
         code("whouse_no").alias("whouse_no"),
         code("item_no").alias("item_no"),
-        F.col("mat_qty").alias("pres_qty"),
-        F.col("mat_amt").alias("pres_amt"),
-        zq.alias("ins_qty"), za.alias("ins_amt"), zq.alias("outs_qty"), za.alias("outs_amt"),
+        F.lit("opening").alias("move_source"),
+        F.lit(m).alias("move_date"),
+        F.col("mat_qty").alias("signed_qty"),
+        F.col("mat_amt").alias("signed_amt"),
     )
-    rows = moves.unionByName(opening).where(present("item_no") & F.col("whouse_no").isNotNull())
+    rows = ledger.select("whouse_no", "item_no", "move_source", "move_date", "signed_qty", "signed_amt")
+    rows = rows.unionByName(opening).where(present("item_no") & F.col("whouse_no").isNotNull())
     if warehouses is not None:
         rows = rows.where(F.col("whouse_no").isin(*warehouses))
-    sums = rows.groupBy("whouse_no", "item_no").agg(*[F.sum(c).alias(c) for c in MEASURES])
-    nonzero = None
-    for c in MEASURES:
-        cond = F.coalesce(F.col(c) != 0, F.lit(False))
-        nonzero = cond if nonzero is None else nonzero | cond
-    return sums.where(nonzero).select(
+    brought = earlier | (F.col("move_source") == "opening")
+    sums = period_buckets(
+        rows,
+        ["whouse_no", "item_no"],
+        {
+            "pres_qty": (brought, q, QTY),
+            "pres_amt": (brought, a, MONEY),
+            "ins_qty": (today & is_in, q, QTY),
+            "ins_amt": (today & is_in, a, MONEY),
+            "outs_qty": (today & is_out, -q, QTY),
+            "outs_amt": (today & is_out, -a, MONEY),
+        },
+    )
+    return having_nonzero(sums, MEASURES).select(
         "whouse_no",
         "item_no",
         *[dec(F.col(c), 3 if c.endswith("qty") else 2).alias(c) for c in MEASURES],
@@ -149,15 +145,19 @@ def stock_position(
 ) -> DataFrame:
     """Daily stock snapshot of the given warehouses (all of them with ``None``);
     rows whose pqty cannot be computed are left to ``stock_position_rejected``."""
-    rows = stock_position_all(t, as_of, warehouses, now)
-    return rows.where(F.col("pqty").isNotNull())
+    accepted, _ = _pqty_rules(stock_position_all(t, as_of, warehouses, now))
+    return accepted
+
+
+def _pqty_rules(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return quarantine_rows(rows, [("pqty_operand_null", F.col("pqty").isNull())])
 
 
 def stock_position_rejected(
     t: Tables, as_of: str | dt.date = "2024-12-18", warehouses: list[str] | None = ("5000",)
 ) -> DataFrame:
-    rows = stock_position_all(t, as_of, warehouses)
-    return rows.where(F.col("pqty").isNull()).withColumn("reason", F.lit("pqty_operand_null"))
+    _, rejected = _pqty_rules(stock_position_all(t, as_of, warehouses))
+    return rejected
 
 
 def stock_position_network(t: Tables, as_of: str | dt.date = "2024-12-18", now=None) -> DataFrame:
@@ -172,9 +172,10 @@ def load_stock_position(
     days; rows with a NULL pqty operand go to ``quarantine`` with the reason."""
     day = to_date(as_of)
     rows = sinks.materialise(stock_position_all(t, day, warehouses))
-    good = rows.where(F.col("pqty").isNotNull()).repartition(1).sortWithinPartitions("whouse_no", "item_no")
-    sinks.replace_slice(good, target, "stock_date", date_key(day))
-    bad = rows.where(F.col("pqty").isNull()).withColumn("reason", F.lit("pqty_operand_null"))
+    good, bad = _pqty_rules(rows)
+    sinks.replace_slice(
+        good.repartition(1).sortWithinPartitions("whouse_no", "item_no"), target, "stock_date", date_key(day)
+    )
     sinks.replace_slice(bad, quarantine, "stock_date", date_key(day))
     return sinks.read_table(t.spark, f"{target}", POSITION_SCHEMA, partition_by="stock_date").where(
         F.col("stock_date") == date_key(day)

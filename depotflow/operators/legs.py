@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.codes import code, not_blank
+from depotflow.operators.relational import post_two_sided
 from depotflow.sources.schemas import MONEY, QTY
 from depotflow.sources.tables import Tables
 
@@ -115,35 +116,29 @@ def stock_ledger(t: Tables) -> DataFrame:
         .when(kind == "TR", "transfer_in")
     )
     sign = F.when(kind == "PR", F.lit(-1)).otherwise(F.lit(1))
-    main_side = F.struct(
-        source.alias("move_source"),
-        code("whouse_no").alias("whouse_no"),
-        sign.alias("sign"),
-    )
-    out_side = F.struct(
-        F.lit("transfer_out").alias("move_source"),
-        code("from_whouse").alias("whouse_no"),
-        F.lit(-1).alias("sign"),
-    )
-    has_out = (kind == "TR") & F.coalesce(not_blank("from_whouse"), F.lit(False))
-    sides = F.when(has_out, F.array(main_side, out_side)).otherwise(F.array(main_side))
     sm = t.stock_move.where(source.isNotNull()).select(
+        source.alias("source"),
         F.col("move_no").alias("doc_no"),
         F.col("move_date"),
+        code("whouse_no").alias("to_whouse"),
+        code("from_whouse").alias("from_code"),
         code("item_no").alias("item_no"),
-        F.col("qty"),
-        F.col("amt"),
+        (F.col("qty") * sign).cast(QTY).alias("signed_qty"),
+        (F.col("amt") * sign).cast(MONEY).alias("signed_amt"),
         F.col("reg_dt"),
-        F.explode(sides).alias("side"),
+        ((kind == "TR") & F.coalesce(not_blank("from_whouse"), F.lit(False))).alias("has_out"),
+    )
+    posted = post_two_sided(
+        sm,
+        [
+            (F.col("source"), F.col("to_whouse"), 1, None),
+            (F.lit("transfer_out"), F.col("from_code"), -1, F.col("has_out")),
+        ],
+        ["signed_qty", "signed_amt"],
+        side_col="whouse_no",
+        label_col="move_source",
     )
-    moves = sm.select(
-        F.col("side.move_source").alias("move_source"),
-        "doc_no",
-        "move_date",
-        F.col("side.whouse_no").alias("whouse_no"),
-        "item_no",
-        (F.col("qty") * F.col("side.sign")).cast(QTY).alias("signed_qty"),
-        (F.col("amt") * F.col("side.sign")).cast(MONEY).alias("signed_amt"),
-        "reg_dt",
+    moves = posted.select(
+        "move_source", "doc_no", "move_date", "whouse_no", "item_no", "signed_qty", "signed_amt", "reg_dt"
     )
     return dl.unionByName(rl).unionByName(moves)
