@@ -36,10 +36,16 @@ def current_lines_of_day(t: Tables, day: str) -> DataFrame:
 
     Only lines that have a version dated ``day`` are considered (a semi-join on
     the day's line ids), then the latest version of each is kept and must itself
-    be dated ``day``."""
+    be dated ``day``.  A version loaded before the earliest of the day's versions
+    can never be current, so the scan for versions starts at that load time, which
+    lets the Parquet reader skip older row groups."""
     ol = t.order_line
-    day_ids = ol.where(F.col("date") == day).select("line").distinct()
-    versions = ol.join(day_ids, "line", "left_semi")
+    todays = ol.where(F.col("date") == day)
+    first_load = todays.agg(F.min("reg_dt")).first()[0]
+    if first_load is None:
+        return todays.select(*ORDER_COLUMNS)
+    day_ids = todays.select("line").distinct()
+    versions = ol.where(F.col("reg_dt") >= F.lit(first_load)).join(day_ids, "line", "left_semi")
     return current_order_lines(versions).where(F.col("date") == day).select(*ORDER_COLUMNS)
 
 
@@ -222,7 +228,9 @@ def consolidate_orders(t: Tables, master: str, day: str = "20241218", flag: str
 def orders_per_channel_daily(t: Tables) -> DataFrame:
     """Per (date, channel): raw rows, distinct rows, current lines, edited lines,
     stores and current quantity."""
-    ol = t.order_line
+    # one shuffle on (date, channel, line) serves both group-bys below: it
+    # already clusters the exact-row groups, whose keys include those columns
+    ol = t.order_line.repartition("date", "channel", "line")
     distinct_rows = ol.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_line = distinct_rows.groupBy("date", "channel", "line").agg(
         F.sum("copies").alias("raw"),

@@ -62,7 +62,8 @@ def shipment_extract(
         kept = legs.join(smap.select("chain_no"), "chain_no", "left_semi").withColumn(
             "chain_name", F.lit(None).cast("string")
         )
-        named = relabel(kept, "chain_no", "chain_name", smap.withColumnRenamed("map_name", "new_value"))
+        # the store map holds at most 20 rows
+        named = relabel(kept, "chain_no", "chain_name", F.broadcast(smap.withColumnRenamed("map_name", "new_value")))
     else:
         names = dims.stores(t).select("chain_no", F.col("full_name").alias("chain_name"))
         named = legs.join(names, "chain_no", "left")

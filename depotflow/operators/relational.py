@@ -81,15 +81,16 @@ def source_col(name: str) -> Column:
 
 
 def map_codes(df: DataFrame, key: Column, mapping: DataFrame, mapping_key: str) -> DataFrame:
-    """Attach the columns of a small code mapping by ``key``; a code missing from the
-    mapping gives NULLs.  The mapping is broadcast: it has one row per code."""
-    return df.join(F.broadcast(mapping), key == mapping[mapping_key], "left").drop(mapping_key)
+    """Attach the columns of a code mapping (one row per code) by ``key``; a code
+    missing from the mapping gives NULLs.  Callers whose mapping has a fixed size
+    mark it with ``F.broadcast``; otherwise Spark's size check decides."""
+    return df.join(mapping, key == mapping[mapping_key], "left").drop(mapping_key)
 
 
 def relabel(df: DataFrame, key: str, col: str, mapping: DataFrame) -> DataFrame:
     """Replace ``col`` by the mapping's new value for ``key`` (columns ``key`` and
-    ``new_value``); rows whose key is not mapped keep their value."""
-    m = F.broadcast(mapping.select(F.col(key).alias("_relabel_key"), F.col("new_value").alias("_relabel_new")))
+    ``new_value``, one row per key); rows whose key is not mapped keep their value."""
+    m = mapping.select(F.col(key).alias("_relabel_key"), F.col("new_value").alias("_relabel_new"))
     joined = df.join(m, df[key] == F.col("_relabel_key"), "left")
     return joined.withColumn(col, F.coalesce(F.col("_relabel_new"), F.col(col))).select(*df.columns)
 
