@@ -103,10 +103,11 @@ def commodity_sales_quarantine(result: DataFrame) -> DataFrame:
     return result.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def net_sales_lines(t: Tables) -> DataFrame:
-    """Deliveries and returns with a valid date key and a non-blank item as
-    (chain_no, item_no, ym, is_delivery, qty, sub_amt, tax_amt, cost) with the
-    measures as stored (returns positive)."""
+def net_sales_lines(t: Tables, keep_blank_items: bool = False) -> DataFrame:
+    """Deliveries and returns with a valid date key (and, unless
+    ``keep_blank_items``, a non-blank item) as (chain_no, item_no, ym,
+    is_delivery, qty, sub_amt, tax_amt, cost) with the measures as stored
+    (returns positive)."""
     dl = t.delivery_line.select(
         code("customer").alias("chain_no"),
         code("item_no").alias("item_no"),
@@ -127,7 +128,8 @@ def net_sales_lines(t: Tables) -> DataFrame:
         "tax_amt",
         F.col("p_cost").alias("cost"),
     )
-    return dl.unionByName(rl).where(F.col("ym").isNotNull() & (F.col("item_no") != ""))
+    lines = dl.unionByName(rl).where(F.col("ym").isNotNull())
+    return lines if keep_blank_items else lines.where(F.col("item_no") != "")
 
 
 def _signed(col: str) -> F.Column:
