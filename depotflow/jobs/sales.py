@@ -320,3 +320,16 @@ def delivery_amount_check(t: Tables) -> DataFrame:
     return checked(t.delivery_line, "delivery", "out_no", "out_date", "out_qty").unionByName(
         checked(t.return_line, "return", "ret_no", "ret_date", "ret_qty")
     )
+
+
+def item_margin_by_store_month(t: Tables) -> DataFrame:
+    """Gross margin (net sales less net cost of goods) and margin rate per store,
+    item and month, deliveries less returns; the rate is NULL when net sales are
+    not positive."""
+    base = store_item_net_sales_monthly(t)
+    margin = dec(F.col("net_sub_amt") - F.col("net_cost"), 2)
+    return base.select(
+        "chain_no", "item_no", "ym", "net_sub_amt", "net_cost",
+        margin.alias("gross_margin"),
+        ratio_or_null(margin, F.col("net_sub_amt")).alias("margin_rate"),
+    )

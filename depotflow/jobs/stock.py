@@ -173,9 +173,8 @@ def load_stock_position(
     day = to_date(as_of)
     rows = sinks.materialise(stock_position_all(t, day, warehouses))
     good, bad = _pqty_rules(rows)
-    sinks.replace_slice(
-        good.repartition(1).sortWithinPartitions("whouse_no", "item_no"), target, "stock_date", date_key(day)
-    )
+    # a range-partitioned sort writes the snapshot in item order from many tasks
+    sinks.replace_slice(good.orderBy("whouse_no", "item_no"), target, "stock_date", date_key(day))
     sinks.replace_slice(bad, quarantine, "stock_date", date_key(day))
     return sinks.read_table(t.spark, f"{target}", POSITION_SCHEMA, partition_by="stock_date").where(
         F.col("stock_date") == date_key(day)

@@ -22,6 +22,7 @@ from depotflow.jobs import receivables as receivable_jobs
 from depotflow.jobs import sales as sales_jobs
 from depotflow.jobs import shipments as shipment_jobs
 from depotflow.jobs import stock as stock_jobs
+from depotflow.operators.relational import quarantine_rows
 from depotflow.sources.tables import Tables
 from depotflow.streaming import jobs as streams
 from depotflow.streaming.jobs import StreamSource
@@ -452,3 +453,17 @@ def item_price_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delivery_amount_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_jobs.delivery_amount_check(_tables(spark, source_dir))
+
+
+def stock_position_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock_jobs.stock_position_rejected(_tables(spark, source_dir))
+
+
+def web_orders_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    ext = shipment_jobs.web_order_extract(_tables(spark, source_dir))
+    _, rejected = quarantine_rows(ext, [("invalid_date", ext.order_date.isNull())])
+    return rejected.select(*shipment_jobs.WEB_ORDER_COLUMNS[1:], "date_key", "reason")
+
+
+def item_margin_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_jobs.item_margin_by_store_month(_tables(spark, source_dir))
