@@ -193,8 +193,8 @@ def consolidate_orders(t: Tables, master: str, day: str = "20241218", flag: str
     (channel, date, store, line) is not yet in the master.  Returns one status
     row: '1' no intake, '2' nothing new, '0' lines were added, with the number of
     new lines per channel.  A rerun, or a restart after a stop, finds the lines it
-    already appended and adds nothing twice.  ``flag`` is kept for callers of the
-    original call contract and must be '0'.
+    already appended and adds nothing twice.  ``flag`` is the load mode; only
+    '0' (load) is supported.
     """
     if flag != "0":
         raise ValueError("only flag '0' (load) is supported")
