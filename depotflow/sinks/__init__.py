@@ -40,6 +40,7 @@ def table_path(spark: SparkSession, name: str) -> str:
 def materialise(df: DataFrame) -> DataFrame:
     """Compute the frame once into the shared checkpoint folder and cut its lineage,
     so a later replace cannot fail half way through a computation."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
