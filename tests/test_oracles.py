@@ -27,4 +27,8 @@ def folder(request, data_root):
 def test_job_matches_reference_sql(spark, folder, name):
     con = duckdb_over(folder)
     result = getattr(runs, name)(spark, folder)
+    sql_columns = con.sql(ORACLES[name]).columns
+    if "created_at" in result.columns and "created_at" not in sql_columns:
+        # the load time is the clock at run time; the SQL states everything else
+        result = result.drop("created_at")
     assert_same_bag(result, con, ORACLES[name])
