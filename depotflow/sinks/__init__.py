@@ -45,11 +45,15 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Full refresh: replace the whole table in one write (all partitions at once)."""
-    writer = df.write.mode("overwrite")
+    """Full refresh: replace the whole table in one write (all partitions at once).
+
+    With ``partition_by`` the rows are first clustered by that column, so each
+    slice is written by one task as one file instead of one small file per task
+    and slice."""
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
