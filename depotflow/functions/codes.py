@@ -15,11 +15,6 @@ def code(col: Column | str) -> Column:
     return F.rtrim(c)
 
 
-def is_blank(col: Column | str) -> Column:
-    """'' or spaces only; NULL gives NULL, so a filter on it drops NULL rows."""
-    return code(col) == ""
-
-
 def not_blank(col: Column | str) -> Column:
     """Holds something other than spaces; NULL gives NULL, so a filter drops it."""
     return code(col) != ""

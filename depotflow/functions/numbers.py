@@ -48,15 +48,6 @@ def zero_to_one(col: Column) -> Column:
     return F.when(col == 0, F.lit(1).cast(DecimalType(18, 2))).otherwise(col)
 
 
-def null_to_zero(col: Column) -> Column:
-    return F.coalesce(col, F.lit(0))
-
-
-def to_numeric(col: Column, dtype: str = "bigint") -> Column:
-    """Text to a number, NULL when it is not one (never raises under ANSI mode)."""
-    return col.try_cast(dtype)
-
-
 def line_amount(qty: Column, price: Column, tax: Column | None = None, scale: int = 4) -> Column:
     """qty * price, or qty * (price + tax), rounded half-up."""
     unit = price if tax is None else price + tax

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from depotflow import sinks
 from depotflow.functions.codes import code
 from depotflow.functions.dates import is_day_zero_key, parse_date_key
 from depotflow.functions.text import has_non_ascii, repair_columns, repair_text, string_columns, strip_non_ascii
@@ -281,9 +280,3 @@ def late_row_report(t: Tables) -> DataFrame:
             .select(F.lit(table).alias("table_name"), "bucket", "rows", "max_lag_days")
         )
     return _union(frames)
-
-
-def load_source_schema_check(t: Tables, target: str) -> DataFrame:
-    result = source_schema_check(t)
-    sinks.overwrite_table(result, target)
-    return result

@@ -109,3 +109,10 @@ def test_schema_check_reports_missing_extra_and_mismatch(spark, sf001):
     assert ("total_time", "type_mismatch") in checked
     assert ("note", "extra") in checked
     assert ("work_sawon", "ok") in checked
+
+
+def test_daily_close_stops_jobs_reading_a_broken_table(t001, tmp_path):
+    broken = t001.with_table("shift", t001.shift.drop("total_time"))
+    jobs = [j for j in daily_close.DAILY_JOBS if j.name in ("labour_cost", "receivables_opening")]
+    out = {r.job: r.status for r in daily_close.daily_close_run(broken, str(tmp_path), "2024-12-18", jobs).collect()}
+    assert out == {"labour_cost": "failed", "receivables_opening": "ok"}
