@@ -246,10 +246,11 @@ def account_tops(t: Tables, max_steps: int = 10_000) -> DataFrame:
             "start",
             F.col("next").alias("current"),
             F.concat(F.col("path"), F.array(F.col("next"))).alias("path"),
-            (F.col("steps") + 1).alias("depth_tmp"),
-        ).withColumnRenamed("depth_tmp", "steps")
-        finished = sinks.materialise(stop.unionByName(looped))
-        done.append(finished)
+            (F.col("steps") + 1).alias("steps"),
+        )
+        done.append(stop.unionByName(looped))
+        # the walkers still moving are materialised once per step: the emptiness
+        # test and the next step both read them, and their plan stays short
         walkers = sinks.materialise(walkers)
         step += 1
         if walkers.isEmpty():
@@ -257,6 +258,7 @@ def account_tops(t: Tables, max_steps: int = 10_000) -> DataFrame:
     result = done[0]
     for part in done[1:]:
         result = result.unionByName(part)
+    result = sinks.materialise(result)
     return result.select(F.col("start").alias("chain_no"), "top_chain_no", F.col("depth").cast("int"))
 
 
