@@ -92,3 +92,24 @@ def repair_columns(df: DataFrame, cols: Iterable[str] | None = None) -> DataFram
     return df.select(
         *[repair_text(F.col(n)).alias(n) if n in targets else F.col(n) for n in df.columns]
     )
+
+
+def any_non_ascii(cols: Iterable[str]) -> Column:
+    """True when any of the named string columns holds a non-ASCII character."""
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | has_non_ascii(F.col(c))
+    return cond
+
+
+def repair_table(df: DataFrame) -> DataFrame:
+    """Repaired copy of a whole table for large inputs: rows whose string columns
+    are all ASCII pass through untouched, and only the other rows are handed to
+    Python.  Row order is not kept; the bag of rows is."""
+    cols = string_columns(df)
+    if not cols:
+        return df
+    needs = any_non_ascii(cols)
+    plain = df.where(~needs)
+    mixed = repair_columns(df.where(needs), cols)
+    return plain.unionByName(mixed)

@@ -12,7 +12,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from depotflow.functions.codes import code
 from depotflow.functions.dates import is_day_zero_key, parse_date_key
-from depotflow.functions.text import has_non_ascii, repair_columns, repair_text, string_columns, strip_non_ascii
+from depotflow.functions.text import (
+    any_non_ascii,
+    has_non_ascii,
+    repair_table,
+    repair_text,
+    string_columns,
+    strip_non_ascii,
+)
 from depotflow.operators.quality import profile_non_ascii, schema_differences
 from depotflow.sources.schemas import DATE_KEY_COLUMNS, SOURCE_SCHEMAS
 from depotflow.sources.tables import Tables
@@ -45,35 +52,44 @@ def _per_column(df: DataFrame, table: str, columns: list[str], measures: dict) -
 
 def text_repair_tables(t: Tables) -> DataFrame:
     """Per string column of every table: non-NULL values, values the repair
-    changes, and unchanged values that still hold non-ASCII characters."""
+    changes, and unchanged values that still hold non-ASCII characters.
+
+    Only non-ASCII values can change, so the Python repair runs only over rows
+    holding one; the non-NULL counts come from a plain pass over the table."""
     frames = []
     for table in t.names():
         df = t[table]
         cols = string_columns(df)
         if not cols:
             continue
-        fixed = df.select(*[F.col(c).alias(c) for c in cols], *[repair_text(F.col(c)).alias(f"{c}__fixed") for c in cols])
-
-        def measures(c):
-            return {
-                "non_null": lambda _c, c=c: F.count(F.col(c)),
-                "repaired": lambda _c, c=c: F.count_if(F.col(c) != F.col(f"{c}__fixed")),
-                "left_non_ascii": lambda _c, c=c: F.count_if(
-                    (F.col(c) == F.col(f"{c}__fixed")) & has_non_ascii(F.col(c))
-                ),
-            }
-
-        aggs = []
-        for i, c in enumerate(cols):
-            for name, fn in measures(c).items():
-                aggs.append(fn(None).alias(f"{name}__{i}"))
-        wide = fixed.agg(*aggs)
+        counts = df.agg(F.lit(1).alias("one"), *[F.count(F.col(c)).alias(f"n__{i}") for i, c in enumerate(cols)])
+        mixed = df.where(any_non_ascii(cols)).select(
+            *[F.col(c).alias(c) for c in cols], *[repair_text(F.col(c)).alias(f"{c}__fixed") for c in cols]
+        )
+        changes = mixed.agg(
+            F.lit(1).alias("one"),
+            *[
+                agg.alias(f"{name}__{i}")
+                for i, c in enumerate(cols)
+                for name, agg in (
+                    ("repaired", F.count_if(F.col(c) != F.col(f"{c}__fixed"))),
+                    (
+                        "left_non_ascii",
+                        F.count_if((F.col(c) == F.col(f"{c}__fixed")) & has_non_ascii(F.col(c))),
+                    ),
+                )
+            ]
+        )
+        # both sides are single-row aggregates, joined on a constant key
+        wide = counts.join(changes, "one")
         rows = F.array(
             *[
                 F.struct(
                     F.lit(table).alias("table_name"),
                     F.lit(c).alias("column_name"),
-                    *[F.col(f"{n}__{i}").cast("bigint").alias(n) for n in ("non_null", "repaired", "left_non_ascii")],
+                    F.col(f"n__{i}").cast("bigint").alias("non_null"),
+                    F.coalesce(F.col(f"repaired__{i}"), F.lit(0)).cast("bigint").alias("repaired"),
+                    F.coalesce(F.col(f"left_non_ascii__{i}"), F.lit(0)).cast("bigint").alias("left_non_ascii"),
                 )
                 for i, c in enumerate(cols)
             ]
@@ -87,7 +103,7 @@ def write_repaired_tables(t: Tables, folder: str) -> dict[str, int]:
     ``folder/<table>``; returns the rows written per table."""
     written = {}
     for table in t.names():
-        repaired = repair_columns(t[table])
+        repaired = repair_table(t[table])
         repaired.write.mode("overwrite").parquet(f"{folder}/{table}")
         written[table] = t.spark.read.parquet(f"{folder}/{table}").count()
     return written

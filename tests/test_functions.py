@@ -111,3 +111,16 @@ def test_safe_ratio_zero_and_null(spark):
     df = spark.createDataFrame([(Decimal("5"), Decimal("0")), (None, Decimal("2")), (Decimal("1"), Decimal("3"))], "a decimal(18,2), b decimal(18,3)")
     got = [r.q for r in df.select(safe_ratio(F.col("a"), F.col("b")).alias("q")).collect()]
     assert got == [Decimal("0.0000"), None, Decimal("0.3333")]
+
+
+def test_repair_table_equals_repairing_every_row(spark, data_root):
+    from collections import Counter
+
+    from depotflow.functions.text import repair_columns, repair_table
+    from depotflow.sources.tables import Tables
+
+    t = Tables.from_parquet(spark, f"{data_root}/odd")
+    for name in ("item_master", "order_line"):
+        split = Counter(tuple(r) for r in repair_table(t[name]).collect())
+        whole = Counter(tuple(r) for r in repair_columns(t[name]).collect())
+        assert split == whole
