@@ -6,11 +6,11 @@ import os
 import pytest
 
 from depotflow import runs
-from depotflow.oracles import oracle_queries, oracle_queries_with_repair
+from depotflow.jobs.reference_sql import plain_sql, sql_with_repair
 
 from .compare import assert_same_bag, duckdb_over
 
-ORACLES = {**oracle_queries(), **oracle_queries_with_repair()}
+ORACLES = {**plain_sql(), **sql_with_repair()}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
