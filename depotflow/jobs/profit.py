@@ -144,6 +144,5 @@ def item_profit_month_refresh(
     month_start = f"{ym[:4]}-{ym[4:6]}"
     first = to_date(f"{ym}01")
     month = item_profit_monthly(t, start=month_start, as_of=first, chain_types=chain_types)
-    result = sinks.materialise(month.where(F.col("ym") == ym))
-    sinks.replace_slice(result, target, "ym", ym)
-    return result
+    sinks.replace_slice(month, target, "ym", ym)
+    return read_profit_table(t.spark, target).where(F.col("ym") == ym)

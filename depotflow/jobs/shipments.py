@@ -314,9 +314,8 @@ WEB_ORDER_SCHEMA = StructType(
 
 def web_orders_replace_day(t: Tables, target: str, day: str = "20241217") -> DataFrame:
     """Reload one sale day of the web-order table and keep every other day."""
-    rows = sinks.materialise(web_orders_day(t, day))
-    sinks.replace_slice(rows, target, "sale_dy", day)
-    return rows
+    sinks.replace_slice(web_orders_day(t, day), target, "sale_dy", day)
+    return read_web_orders(t.spark, target).where(F.col("sale_dy") == day)
 
 
 def read_web_orders(spark: SparkSession, target: str) -> DataFrame:

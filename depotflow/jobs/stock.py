@@ -171,10 +171,12 @@ def load_stock_position(
     """Replace the snapshot of ``as_of`` (rows ordered by item) and keep other
     days; rows with a NULL pqty operand go to ``quarantine`` with the reason."""
     day = to_date(as_of)
+    # computed once: both the snapshot and its quarantine are cut from it
     rows = sinks.materialise(stock_position_all(t, day, warehouses))
     good, bad = _pqty_rules(rows)
-    # a range-partitioned sort writes the snapshot in item order from many tasks
-    sinks.replace_slice(good.orderBy("whouse_no", "item_no"), target, "stock_date", date_key(day))
+    # a range-partitioned sort writes the snapshot in item order from many tasks;
+    # the (constant) slice column leads so the partitioned write needs no re-sort
+    sinks.replace_slice(good.orderBy("stock_date", "whouse_no", "item_no"), target, "stock_date", date_key(day))
     sinks.replace_slice(bad, quarantine, "stock_date", date_key(day))
     return sinks.read_table(t.spark, f"{target}", POSITION_SCHEMA, partition_by="stock_date").where(
         F.col("stock_date") == date_key(day)

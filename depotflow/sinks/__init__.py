@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -60,15 +61,30 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def replace_slice(df: DataFrame, path: str, column: str, value: str) -> None:
-    """Replace the rows of one partition value and keep every other slice.
+def replace_slice(df: DataFrame, path: str, column: str, value: str) -> int:
+    """Replace the rows of one partition value and keep every other slice;
+    returns the number of rows written.
 
-    The slice is its own folder ``column=value``; overwriting that folder clears
-    it even when ``df`` is empty, and a rerun with the same rows gives the same
-    table.
+    The write uses dynamic partition overwrite: new files are staged and swap
+    in for the ``column=value`` folder only when the job commits, so a failed
+    run leaves the previous slice in place.  An empty result clears the slice,
+    and a rerun with the same rows gives the same table.
     """
-    rows = df.where(df[column] == value).drop(column)
-    rows.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    rows = df.where(df[column] == value)
+    written = Observation(f"slice_{column}")
+    (
+        rows.observe(written, F.count(F.lit(1)).alias("n"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
+    n = int(written.get["n"])
+    if n == 0:
+        # nothing was staged for this value, so its old folder is still there
+        empty = df.sparkSession.createDataFrame([], rows.drop(column).schema)
+        empty.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    return n
 
 
 def read_table(
