@@ -21,14 +21,16 @@ from depotflow.functions.numbers import line_amount
 from depotflow.functions.text import repair_text
 from depotflow.operators import dims
 from depotflow.operators.current import current_order_lines
+from depotflow.operators.ordering import assign_pieces
 from depotflow.operators.quality import profile_non_ascii
+from depotflow.sinks.workbooks import SHEET_ROWS, write_workbooks
 from depotflow.sources.schemas import ORDER_LINE
 from depotflow.sources.tables import Tables
 
 log = logging.getLogger("depotflow")
 
 ORDER_COLUMNS = ORDER_LINE.fieldNames()
-SHEET_ROW_LIMIT = 1_048_576
+SHEET_ROW_LIMIT = SHEET_ROWS
 
 
 def current_lines_of_day(t: Tables, day: str) -> DataFrame:
@@ -136,26 +138,40 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
+def _sheet_pieces(t: Tables, day: str, max_rows: int) -> tuple[DataFrame, list[str]]:
+    """The priced sheet with ``account`` (the parent account) and ``piece``: each
+    account's lines, in line order, cut into runs of at most ``max_rows - 1``
+    rows, so a file with its header row stays within ``max_rows``.  Numbering
+    the pieces never gathers an account into one task."""
+    if max_rows < 2:
+        raise ValueError("a file holds a header and at least one row")
+    sheet = order_sheet_priced(t, day)
+    pieces = assign_pieces(sheet.withColumn("account", F.col("rechain_no")), ["account"], ["line"], max_rows - 1)
+    return pieces, sheet.columns
+
+
 def order_sheet_files(t: Tables, folder: str, day: str = "20241218", max_rows: int = SHEET_ROW_LIMIT) -> DataFrame:
     """Write the priced sheet as CSV files, one per parent account (split into
     pieces of at most ``max_rows`` rows including the header), in parallel, and
     return the manifest (rechain_no, file_name, row_count).
 
-    Rows are clustered by parent account so each account's rows are written by
-    one task; ``maxRecordsPerFile`` starts a new piece when the limit is hit."""
-    sheet = order_sheet_priced(t, day)
+    Rows are hash-partitioned on (account, piece), so a large account is written
+    by as many tasks as it has pieces; ``maxRecordsPerFile`` keeps every file
+    within the limit when one task holds several pieces."""
+    pieces, columns = _sheet_pieces(t, day, max_rows)
     out = f"{folder}/order_sheet_{day}"
     (
-        sheet.withColumn("account", F.col("rechain_no"))
-        .repartition("account")
-        .sortWithinPartitions("account", "line")
+        pieces.repartition("account", "piece")
+        .sortWithinPartitions("account", "piece", "line")
+        .select(*columns, "account")
         .write.mode("overwrite")
         .option("header", True)
         .option("maxRecordsPerFile", max_rows - 1)
         .partitionBy("account")
         .csv(out)
     )
-    written = t.spark.read.option("header", True).schema(sheet.schema).csv(out)
+    schema = StructType([f for f in pieces.schema.fields if f.name in columns])
+    written = t.spark.read.option("header", True).schema(schema).csv(out)
     manifest = written.select(
         F.col("rechain_no"), F.input_file_name().alias("file_name")
     ).groupBy("file_name").agg(
@@ -164,6 +180,21 @@ def order_sheet_files(t: Tables, folder: str, day: str = "20241218", max_rows: i
     return manifest.select("rechain_no", "file_name", "row_count")
 
 
+def order_sheet_workbooks(
+    t: Tables, folder: str, day: str = "20241218", max_rows: int = SHEET_ROW_LIMIT
+) -> DataFrame:
+    """The priced sheet as XLSX workbooks, one per parent account and piece of at
+    most ``max_rows`` rows including the header, written by the executors in
+    parallel into ``<folder>/order_sheet_<day>/account=<rechain_no>/``; returns
+    the manifest (rechain_no, file_name, row_count)."""
+    pieces, columns = _sheet_pieces(t, day, max_rows)
+    manifest = write_workbooks(
+        pieces, f"{folder}/order_sheet_{day}", "account", "piece", ["line"],
+        columns, prefix=f"order_sheet_{day}",
+    )
+    return manifest.select(F.col("key").alias("rechain_no"), "file_name", "row_count")
+
+
 # Consolidation into the order master -----------------------------------------
 
 STATUS_SCHEMA = StructType(

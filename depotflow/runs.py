@@ -335,6 +335,10 @@ def order_sheet_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_jobs.order_sheet_files(_tables(spark, source_dir), _fresh(spark, "order_sheet_files"))
 
 
+def order_sheet_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_jobs.order_sheet_workbooks(_tables(spark, source_dir), _fresh(spark, "order_sheet_workbooks"))
+
+
 def consolidate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_jobs.consolidate_orders(_tables(spark, source_dir), _fresh(spark, "order_master"))
 
