@@ -407,8 +407,6 @@ def web_orders_daily_extract(t: Tables, day: str = "20241218") -> DataFrame:
 
 
 def write_daily_file(df: DataFrame, folder: str, name: str, day: str) -> str:
-    """Write one CSV file with a header row into ``<folder>/<name>_<day>``; the
-    day's rows are few, so they are gathered into a single writer."""
-    path = f"{folder}/{name}_{day}"
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return path
+    """Write the day's rows as the one CSV file ``<folder>/<name>_<day>.csv``
+    with a header row, and return its path."""
+    return sinks.write_single_csv(df, f"{folder}/{name}_{day}.csv")

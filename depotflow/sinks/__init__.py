@@ -8,6 +8,7 @@ half written.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -98,5 +99,45 @@ def read_table(
     return reader.parquet(path).select(*schema.fieldNames())
 
 
+def filesystem_of(path: str):
+    """(Arrow file system, path inside it) for a folder given as a plain path,
+    a ``file:`` URI, or a URI Arrow's file systems understand (``s3://``,
+    ``hdfs://``, ``gs://``)."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path
+
+
+def write_single_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the one CSV file ``path`` with a header row (only the
+    header when there are no rows).
+
+    The rows are computed in parallel and shuffled to a single writer task (the
+    deliverable is one file); the writer's part file is then moved to ``path``
+    and the staging folder this call made is removed."""
+    from pyarrow import fs
+
+    staging = f"{path}.{uuid.uuid4().hex}.staging"
+    df.repartition(1).write.mode("overwrite").option("header", True).csv(staging)
+    filesystem, inner = filesystem_of(staging)
+    _, target = filesystem_of(path)
+    parts = sorted(
+        info.path for info in filesystem.get_file_info(fs.FileSelector(inner))
+        if info.base_name.startswith("part-")
+    )
+    if not parts:
+        header = ",".join(df.columns) + "\n"
+        with filesystem.open_output_stream(target) as out:
+            out.write(header.encode())
+    else:
+        filesystem.move(parts[0], target)
+    filesystem.delete_dir(inner)
+    return path
+
+
 def run_id() -> str:
     return uuid.uuid4().hex[:12]

@@ -33,6 +33,8 @@ from decimal import Decimal
 from xml.sax.saxutils import escape
 
 from pyspark.sql import DataFrame
+
+from depotflow.sinks import filesystem_of
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 SHEET_ROWS = 1_048_576  # rows on one worksheet, header included
@@ -134,16 +136,6 @@ def _row(number: int, letters: Sequence[str], values: Sequence) -> str:
     return f'<row r="{number}">' + "".join(_cell(f"{c}{number}", v) for c, v in zip(letters, values)) + "</row>"
 
 
-def _filesystem(folder: str):
-    from pyarrow import fs
-
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", folder)
-    if "://" in folder:
-        return fs.FileSystem.from_uri(folder)
-    return fs.LocalFileSystem(), folder
-
-
 class _Workbook:
     """One workbook being written: the sheet is streamed into the zip package."""
 
@@ -190,7 +182,7 @@ def _make_writer(folder: str, key: str, columns: Sequence[str], prefix: str):
     def write(batches):
         import pyarrow as pa
 
-        filesystem, base = _filesystem(folder)
+        filesystem, base = filesystem_of(folder)
         current = None
         done: list[tuple] = []
 

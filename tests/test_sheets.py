@@ -181,3 +181,21 @@ def test_order_sheet_workbooks_hold_the_sheet(spark, sf0001):
         assert lines == sorted(lines)
         got.update((m.rechain_no, line) for line in lines)
     assert got == want
+
+
+def test_daily_file_is_one_named_csv(spark, sf0001):
+    from depotflow.jobs import shipments
+
+    t = _sheet_tables(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = shipments.web_orders_daily_extract(t, "20241218")
+    path = shipments.write_daily_file(rows, folder, "web_orders", "20241218")
+    assert path == f"{folder}/web_orders_20241218.csv" and os.path.isfile(path)
+    back = spark.read.option("header", True).schema(rows.schema).csv(path)
+    assert Counter(back.collect()) == Counter(rows.collect())
+    # a day without rows still gives the file, holding only the header
+    empty = shipments.web_orders_daily_extract(t, "20991231")
+    path = shipments.write_daily_file(empty, folder, "web_orders", "20991231")
+    with open(path) as f:
+        assert f.read().strip() == ",".join(empty.columns)
+    assert sorted(os.listdir(folder)) == ["web_orders_20241218.csv", "web_orders_20991231.csv"]
