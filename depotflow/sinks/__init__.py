@@ -49,11 +49,18 @@ def materialise(df: DataFrame) -> DataFrame:
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Full refresh: replace the whole table in one write (all partitions at once).
 
-    With ``partition_by`` the rows are first clustered by that column, so each
-    slice is written by one task as one file instead of one small file per task
-    and slice."""
+    With ``partition_by`` the rows are first range-partitioned on that column
+    and a hash of the whole row, so a small slice is written by one task as one
+    file (not one small file per task and slice), while a slice holding a large
+    share of the rows is spread over as many tasks as its size needs."""
     if partition_by:
-        df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        (
+            df.repartitionByRange(F.col(partition_by), spread)
+            .write.mode("overwrite")
+            .partitionBy(partition_by)
+            .parquet(path)
+        )
     else:
         df.write.mode("overwrite").parquet(path)
 

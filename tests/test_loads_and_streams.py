@@ -46,6 +46,27 @@ def test_replace_slice_keeps_other_days(spark, t001, tmp_path):
     assert _bag(again.where(F.col("sale_dy") != "20241217")) == other
 
 
+def test_partitioned_overwrite_spreads_a_hot_slice(spark, tmp_path):
+    # one slice holds a third of the rows; partition coalescing is switched off
+    # so the number of write tasks is the configured one
+    target = str(tmp_path / "slices")
+    df = spark.range(60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 40).cast("string")).alias("ym"), "id"
+    )
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.overwrite_table(df, target, partition_by="ym")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    files = {d: [f for f in os.listdir(f"{target}/{d}") if f.endswith(".parquet")] for d in os.listdir(target)
+             if d.startswith("ym=")}
+    assert len(files["ym=hot"]) > 1
+    assert max(len(v) for k, v in files.items() if k != "ym=hot") <= 2
+    back = spark.read.parquet(target)
+    assert _bag(back.select("ym", "id")) == _bag(df)
+
+
 def test_incremental_load_equals_one_pass_even_after_a_stop(spark, t001, tmp_path):
     target = str(tmp_path / "incremental")
     shipments.shipments_incremental_run(t001, target, until=dt.datetime(2024, 11, 15))
