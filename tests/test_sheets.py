@@ -145,8 +145,16 @@ def _sheet_tables(spark, folder):
     return Tables.from_parquet(spark, folder)
 
 
-def test_order_sheet_files_pieces_add_up(spark, sf0001):
-    t = _sheet_tables(spark, sf0001)
+@pytest.fixture(params=["sf0.001", "odd"])
+def sheet_folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
+def test_order_sheet_files_pieces_add_up(spark, sheet_folder):
+    t = _sheet_tables(spark, sheet_folder)
     sheet = orders.order_sheet_priced(t)
     total = sheet.count()
     per_account = {r.rechain_no: r.n for r in sheet.groupBy("rechain_no").agg(F.count("*").alias("n")).collect()}
@@ -163,8 +171,8 @@ def test_order_sheet_files_pieces_add_up(spark, sf0001):
     assert len(manifest) >= len(per_account)
 
 
-def test_order_sheet_workbooks_hold_the_sheet(spark, sf0001):
-    t = _sheet_tables(spark, sf0001)
+def test_order_sheet_workbooks_hold_the_sheet(spark, sheet_folder):
+    t = _sheet_tables(spark, sheet_folder)
     sheet = orders.order_sheet_priced(t)
     want = Counter((r.rechain_no, r.line) for r in sheet.collect())
     limit = 4
