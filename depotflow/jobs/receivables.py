@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,6 +19,7 @@ from depotflow.functions.codes import code
 from depotflow.functions.dates import (
     date_key,
     is_day_zero_key,
+    parse_date_key,
     is_valid_date_key,
     month_open_key,
     shift_ym,
@@ -329,3 +330,66 @@ def late_payment_risk(t: Tables, as_of: str | dt.date = "2024-12-18", months: in
         F.round(score, 6).alias("risk_score"),
     )
     return scored.orderBy(F.desc("risk_score"), "chain_no")
+
+
+AGE_BUCKETS = (("days_0_30", 0, 30), ("days_31_60", 31, 60), ("days_61_90", 61, 90))
+
+
+def receivables_aging(t: Tables, as_of: str | dt.date = "2024-12-18") -> DataFrame:
+    """Outstanding receivable per store split by the age of the unpaid charges.
+
+    Dated ledger rows up to ``as_of`` count (opening ``yyyyMM00`` rows carry
+    balances, not charges, and are left out).  A day's charges are the sum of
+    the charge kinds; credits are the payment kinds plus any day whose charges
+    net below zero.  Credits settle the oldest charges first, so a day's charge
+    is outstanding for ``min(charge, max(0, running charges - credits))``; its
+    age is ``as_of`` minus the posting date.  Credit beyond all charges is
+    reported as ``unapplied_credit``.
+
+    The ledger is first summed to one row per store and day, so the window per
+    store holds at most one row per calendar day however many rows a store has.
+    """
+    day = to_date(as_of)
+    charge_cols = ("foodlineamt", "royaltyamt", "posamt", "advamt", "etcamt", "callamt")
+
+    def total(cols):
+        expr = None
+        for c in cols:
+            s = F.coalesce(F.sum(c), F.lit(0))
+            expr = s if expr is None else expr + s
+        return expr
+
+    ledger = t.ar_ledger.where(is_valid_date_key("condate") & (F.col("condate") <= date_key(day)))
+    daily = ledger.groupBy(code("chain_no").alias("chain_no"), F.col("condate")).agg(
+        total(charge_cols).alias("charged"), total(PAYMENTS).alias("paid")
+    )
+    charge = F.greatest(F.col("charged"), F.lit(0))
+    credit = F.col("paid") + F.greatest(-F.col("charged"), F.lit(0))
+    per_store = Window.partitionBy("chain_no")
+    running = per_store.orderBy("condate").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    settled = daily.select(
+        "chain_no",
+        F.datediff(F.lit(day), parse_date_key("condate")).alias("age"),
+        charge.alias("charge"),
+        F.sum(charge).over(running).alias("running_charge"),
+        F.sum(credit).over(per_store).alias("credits"),
+    )
+    open_part = F.least(
+        F.col("charge"),
+        F.greatest(F.col("running_charge") - F.col("credits"), F.lit(0)),
+    )
+    buckets = [
+        F.sum(F.when(F.col("age").between(lo, hi), open_part).otherwise(F.lit(0))).alias(name)
+        for name, lo, hi in AGE_BUCKETS
+    ]
+    sums = settled.groupBy("chain_no").agg(
+        *buckets,
+        F.sum(F.when(F.col("age") > 90, open_part).otherwise(F.lit(0))).alias("days_over_90"),
+        F.sum(open_part).alias("outstanding"),
+        F.greatest(F.max("credits") - F.sum("charge"), F.lit(0)).alias("unapplied_credit"),
+    )
+    names = dims.stores(t).select("chain_no", F.col("full_name").alias("chain_name"))
+    money = [name for name, _, _ in AGE_BUCKETS] + ["days_over_90", "outstanding", "unapplied_credit"]
+    return sums.join(names, "chain_no", "left").select(
+        "chain_no", "chain_name", *[dec(F.col(c), 2).alias(c) for c in money]
+    )

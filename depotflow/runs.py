@@ -92,6 +92,10 @@ def late_payment_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return receivable_jobs.late_payment_risk(_tables(spark, source_dir))
 
 
+def receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receivable_jobs.receivables_aging(_tables(spark, source_dir))
+
+
 def receivables_stream_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     target = _fresh(spark, "receivables_stream_balance")
     query = streams.receivables_stream_balance(

@@ -2,6 +2,7 @@
 together.  Rows are made up for the tests; some are deliberately odd (NULL
 measures, padded codes, invalid date keys, repeated rows)."""
 
+import datetime as dt
 import math
 from decimal import Decimal
 
@@ -282,3 +283,83 @@ def test_quantiles_within_rank_bounds(t001):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(rank - target) for rank in ranks) <= max(1, 0.01 * n)
+
+
+def _aging_brute_force(rows, as_of):
+    """Settle each store's credits against its charges oldest first, one day at a time."""
+    charge_cols = ("foodlineamt", "royaltyamt", "posamt", "advamt", "etcamt", "callamt")
+    pay_cols = ("cashamt", "cardamt", "ticketamt")
+    days = {}
+    for r in rows:
+        key = r["condate"]
+        try:
+            when = dt.datetime.strptime(key, "%Y%m%d").date() if key and len(key) == 8 and key.isdigit() else None
+        except ValueError:
+            when = None
+        if when is None or when > as_of:
+            continue
+        store = r["chain_no"].rstrip() if r["chain_no"] is not None else None
+        day = days.setdefault(store, {}).setdefault(when, [D(0), D(0)])
+        day[0] += sum((D(str(r[c])) for c in charge_cols if r.get(c) is not None), D(0))
+        day[1] += sum((D(str(r[c])) for c in pay_cols if r.get(c) is not None), D(0))
+    out = {}
+    for store, by_day in days.items():
+        credit = sum(p + max(-c, D(0)) for c, p in by_day.values())
+        got = [D(0)] * 5
+        for when in sorted(by_day):
+            charge = max(by_day[when][0], D(0))
+            used = min(credit, charge)
+            credit -= used
+            left = charge - used
+            age = (as_of - when).days
+            got[0 if age <= 30 else 1 if age <= 60 else 2 if age <= 90 else 3] += left
+            got[4] += left
+        out[store] = tuple(round(v, 2) for v in got) + (round(credit, 2),)
+    return out
+
+
+def _aging_rows(frame):
+    return {
+        r.chain_no: (r.days_0_30, r.days_31_60, r.days_61_90, r.days_over_90, r.outstanding, r.unapplied_credit)
+        for r in frame.collect()
+    }
+
+
+def test_receivables_aging_settles_oldest_charges_first(spark):
+    rows = [
+        {"condate": "20240801", "chain_no": "A", "foodlineamt": 100},
+        {"condate": "20241001", "chain_no": "A ", "royaltyamt": 50, "etcamt": None},
+        {"condate": "20241101", "chain_no": "A", "foodlineamt": 30, "callamt": 20},
+        {"condate": "20241210", "chain_no": "A", "foodlineamt": 40},
+        {"condate": "20241210", "chain_no": "A", "cashamt": 120},
+        # an opening row, a day after as_of and an impossible day: none count
+        {"condate": "20241200", "chain_no": "A", "foodlineamt": 999},
+        {"condate": "20241220", "chain_no": "A", "foodlineamt": 500},
+        {"condate": "20241131", "chain_no": "A", "foodlineamt": 7},
+        # overpaid
+        {"condate": "20241201", "chain_no": "B", "foodlineamt": 10},
+        {"condate": "20241205", "chain_no": "B", "cardamt": 25},
+        # a day whose charges net below zero acts as a credit
+        {"condate": "20241101", "chain_no": "C", "foodlineamt": 60},
+        {"condate": "20241102", "chain_no": "C", "advamt": -20},
+        {"condate": "20241103", "chain_no": "C", "posamt": 30},
+        # every amount NULL
+        {"condate": "20241210", "chain_no": "D"},
+    ]
+    t = tables(spark, store_account=[_store(s) for s in "ABCD"], ar_ledger=rows)
+    got = _aging_rows(receivables.receivables_aging(t, "2024-12-18"))
+    z = D("0.00")
+    assert got == {
+        "A": (D("40.00"), D("50.00"), D("30.00"), z, D("120.00"), z),
+        "B": (z, z, z, z, z, D("15.00")),
+        "C": (z, D("70.00"), z, z, D("70.00"), z),
+        "D": (z, z, z, z, z, z),
+    }
+    assert got == _aging_brute_force(rows, dt.date(2024, 12, 18))
+
+
+def test_receivables_aging_matches_brute_force(spark, sf001):
+    t = Tables.from_parquet(spark, sf001)
+    rows = [r.asDict() for r in t.ar_ledger.collect()]
+    got = _aging_rows(receivables.receivables_aging(t, "2024-12-18"))
+    assert got == _aging_brute_force(rows, dt.date(2024, 12, 18))
