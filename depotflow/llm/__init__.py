@@ -2,7 +2,6 @@
 
 Each module holds one operator: a function over DataFrames with its parameters, and
 a thin query of the form ``query(spark, folder)`` that applies it to a whole table.
-Intermediate results are cut off with ``checkpoint()`` in the session's shared folder
-(``spark.checkpoint.dir``), so a lost executor costs a recomputation and no data; set
-``spark.cleaner.referenceTracking.cleanCheckpoints`` to have Spark remove them.
+Intermediate results are tables in the session's shared folder (``spark.checkpoint.dir``),
+so a lost executor costs a recomputation and no data.
 """

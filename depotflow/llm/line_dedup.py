@@ -12,6 +12,8 @@ Lines are told apart by a 64-bit hash of their normalised text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from depotflow.llm.components import connected_components
-from depotflow.sinks import materialise
+from depotflow.llm.sorted_arrays import distinct
+from depotflow.llm.stored import stored, stored_ids
 
 MIN_CHARS = 24
 SHINGLE_CHARS = 8
@@ -30,21 +33,31 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 EMPTY = np.uint64((1 << 45) - 1)
 
 
+def characters(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all lines, and the number of the line that each belongs to."""
+    chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    return chars, np.repeat(np.arange(len(lines), dtype=np.uint64), [len(line) for line in lines])
+
+
+def shingle_hashes(chars: np.ndarray) -> np.ndarray:
+    """A hash of each run of ``SHINGLE_CHARS`` (a power of 2) characters, from those of its halves."""
+    hashes, half, factor = chars, 1, np.array([MULTIPLIER])
+    while half < SHINGLE_CHARS:
+        hashes = hashes[:-half] * factor + hashes[half:]
+        half, factor = 2 * half, factor * factor
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * MULTIPLIER
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 def signatures(lines: list[str]) -> np.ndarray:
     """One row of ``BANDS * ROWS`` smallest hashes for each of at most ``BLOCK_LINES`` lines."""
     bins = BANDS * ROWS
-    chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    owner = np.repeat(np.arange(len(lines), dtype=np.uint64), [len(line) for line in lines])
+    chars, owner = characters(lines)
     n = max(len(chars) - SHINGLE_CHARS + 1, 0)
-    hashes = np.zeros(n, np.uint64)
-    for i in range(SHINGLE_CHARS):
-        hashes = hashes * MULTIPLIER + chars[i : i + n]
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * MULTIPLIER
-    hashes ^= hashes >> np.uint64(29)
-    whole = owner[:n] == owner[SHINGLE_CHARS - 1 :]
-    hashes, owner = hashes[whole], owner[:n][whole]
-    place = owner * np.uint64(bins) + (hashes >> np.uint64(45)) % np.uint64(bins)
-    packed = np.sort(place << np.uint64(45) | hashes & EMPTY)
+    packed = shingle_hashes(chars)
+    place = owner[:n] * np.uint64(bins) + ((packed >> np.uint64(45)) * np.uint64(bins) >> np.uint64(19))
+    packed = (place << np.uint64(45) | packed & EMPTY)[owner[:n] == owner[len(owner) - n :]]
+    packed.sort()
     place = packed >> np.uint64(45)
     first = np.flatnonzero(np.diff(place, prepend=np.uint64(1 << 20)))
     result = np.full(len(lines) * bins, EMPTY)
@@ -70,29 +83,48 @@ def band_hashes(lines: list[str]) -> np.ndarray:
     return bands.view(np.int64)
 
 
+def blocks(texts: list[str]) -> Iterator[slice]:
+    """Consecutive slices of a list of texts, bounded in number and (but for one text) in length."""
+    start = chars = 0
+    for end, text in enumerate(texts):
+        if end > start and (end - start == BLOCK_LINES or chars + len(text) > BLOCK_CHARS):
+            yield slice(start, end)
+            start, chars = end, 0
+        chars += len(text)
+    if texts:
+        yield slice(start, len(texts))
+
+
 @F.pandas_udf(ArrayType(LongType()))
 def bands(lines: pd.Series) -> pd.Series:
-    texts, result, at = lines.tolist(), [], 0
-    while at < len(texts):
-        end, chars = at, 0
-        while end < len(texts) and end - at < BLOCK_LINES and (end == at or chars + len(texts[end]) <= BLOCK_CHARS):
-            chars += len(texts[end])
-            end += 1
-        result.extend(band_hashes(texts[at:end]))
-        at = end
-    return pd.Series(result, dtype=object)
+    texts = lines.tolist()
+    return pd.Series([hashes for part in blocks(texts) for hashes in band_hashes(texts[part])], dtype=object)
+
+
+def shingle_sets(lines: list[str]) -> np.ndarray:
+    """The distinct shingles of all lines as sorted numbers: the line's number, then 52 bits of hash."""
+    chars, owner = characters(lines)
+    if len(chars) < SHINGLE_CHARS:
+        return np.zeros(0, np.uint64)
+    hashes = shingle_hashes(chars)
+    whole = owner[: len(hashes)] == owner[SHINGLE_CHARS - 1 :]
+    return distinct((owner[: len(hashes)] << np.uint64(52) | hashes >> np.uint64(12))[whole])
 
 
-def jaccard(a: str, b: str) -> float:
-    """Similarity of two lines' sets of character shingles."""
-    first, second = ({s[i : i + SHINGLE_CHARS] for i in range(len(s) - SHINGLE_CHARS + 1)} for s in (a, b))
-    common = len(first & second)
-    return common / max(len(first) + len(second) - common, 1)
+def jaccard(a: list[str], b: list[str]) -> np.ndarray:
+    """Similarity of the sets of character shingles of each pair of at most ``BLOCK_LINES`` lines."""
+    sets = [shingle_sets(lines) for lines in (a, b)]
+    both = np.sort(np.concatenate(sets))
+    common = both[1:][both[1:] == both[:-1]]
+    size_a, size_b, shared = (np.bincount((x >> np.uint64(52)).astype(np.int64), minlength=len(a)) for x in (*sets, common))
+    return shared / np.maximum(size_a + size_b - shared, 1)
 
 
 @F.pandas_udf(DoubleType())
 def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series(map(jaccard, a, b), dtype="float64")
+    first, second = a.tolist(), b.tolist()
+    values = [jaccard(first[part], second[part]) for part in blocks(first)]
+    return pd.Series(np.concatenate([*values, np.zeros(0)]))
 
 
 def long_lines(documents: DataFrame) -> DataFrame:
@@ -108,14 +140,14 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     banded = lines.select("key", F.explode(bands("line")).alias("band"))
     bucket = Window.partitionBy("band").orderBy("key")
     near = banded.select("key", F.first("key").over(bucket).alias("first"), F.lag("key").over(bucket).alias("before"))
-    candidates = materialise(
+    candidates = stored(
         near.select("key", F.explode(F.array("first", "before")).alias("other"))
         .where("key != other")
         .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
         .distinct()
     )
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = materialise(lines.select("key", "line").join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line")))
+    wanted = stored_ids(candidates.select(F.explode(F.array("a", "b")).alias("key")))
+    texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line")))
     pairs = candidates.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     return pairs.where(similarity("line_a", "line_b") >= SIMILARITY).select("a", "b")
 
@@ -125,11 +157,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     line number: ``doc_id``, ``line_no`` (from 0), ``kept_doc_id`` and ``kept_line_no``.
 
     Lines of fewer than ``MIN_CHARS`` characters never count as repeated, nor do lines of rows
-    without an id.  Rows that are equal in id and text count once.  NULL text has no lines,
-    and other columns are ignored."""
+    without an id.  Rows of equal id are the same document and give their results each.  NULL
+    text has no lines, and other columns are ignored."""
     lines = long_lines(documents.where(F.col("doc_id").isNotNull()))
     groups = connected_components(similar_lines(lines)).toDF("key", "component")
-    placed = lines.select("doc_id", "line_no", "key").distinct().join(groups, "key", "left")
+    placed = lines.select("doc_id", "line_no", "key").join(groups, "key", "left")
     placed = placed.select("doc_id", "line_no", F.coalesce("component", "key").alias("component"))
     kept = placed.groupBy("component").agg(
         F.min(F.struct("doc_id", "line_no")).alias("kept"), F.count(F.lit(1)).alias("n")

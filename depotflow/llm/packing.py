@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.sinks import materialise
+from depotflow.llm.stored import stored
+
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
@@ -149,7 +150,7 @@ def pack_documents(
     document), ``sequence_id`` and ``offset`` in the sequence.  A NULL or empty text is its
     end token; equal texts stand side by side; other columns are ignored."""
     id_type = dict(documents.dtypes)["doc_id"]
-    ordered = materialise(
+    ordered = stored(
         documents.select("doc_id", "text").mapInPandas(
             lambda batches: curve_order(batches, tokenizer_path, end_token),
             f"doc_id {id_type}, place long, n_tokens long, tokens binary",

@@ -5,6 +5,8 @@ Two sets with a high Jaccard similarity must share one of their first few shingl
 with shingles that are frequent in the collection last, so that common passages bring no
 documents together.  Documents that share a first shingle in one order are candidates;
 they must share one in the other order as well, and then their whole sets are compared.
+The longer the list of first shingles, the more of them must be shared (``spare``), which rules
+out documents that have only a few phrases in common.
 
 Documents with equal sets are one node.  Groups of near copies are joined in two steps, so
 that they are not compared pair by pair: each document is first compared with the one that
@@ -19,11 +21,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm.components import connected_components
-from depotflow.sinks import materialise
+from depotflow.llm.sorted_arrays import distinct
+from depotflow.llm.stored import stored, stored_ids
 
 SHINGLE_WORDS = 3
 PERCENT = 90
@@ -52,7 +55,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     mixed = np.full(runs, np.uint64(min(len(words), SHINGLE_WORDS)))
     for i, factor in enumerate(WORD_FACTORS[: len(words)]):
         mixed = _mixed(mixed + hashes[i : i + runs], factor)
-    return np.unique(mixed)
+    return distinct(mixed)
 
 
 def frequent_in_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,9 +63,11 @@ def frequent_in_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame
     block: list[np.ndarray] = []
 
     def counted() -> pd.DataFrame:
-        shingles, counts = np.unique(np.concatenate([*block, np.zeros(0, np.uint64)]), return_counts=True)
+        shingles = np.sort(np.concatenate([*block, np.zeros(0, np.uint64)]))
+        starts = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]))
+        counts = np.diff(starts, append=len(shingles))
         often = counts >= max(3, FREQUENT_SHARE * len(block))
-        return pd.DataFrame({"shingle": shingles[often].view(np.int64), "n": counts[often]})
+        return pd.DataFrame({"shingle": shingles[starts[often]].view(np.int64), "n": counts[often]})
 
     size = 0
     for batch in batches:
@@ -86,6 +91,12 @@ def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], np.log2(counts[order]).astype(np.uint64) + np.uint64(1)
 
 
+def spare(n: int | Column) -> int | Column:
+    """How many first shingles beyond the least number a set of ``n`` lists.  A similar set
+    shares one more than the smaller such number of the two."""
+    return n / 32
+
+
 def first_shingles(shingles: np.ndarray, frequent: np.ndarray, powers: np.ndarray) -> list[np.ndarray]:
     """For each order, the shingles that any set similar enough to this one must meet.
 
@@ -97,7 +108,8 @@ def first_shingles(shingles: np.ndarray, frequent: np.ndarray, powers: np.ndarra
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
         frequency = np.where(frequent[at] == shingles, powers[at], np.uint64(0))
     places = [frequency << np.uint64(57) | _mixed(shingles, factor) >> np.uint64(7) for factor in ORDERS]
-    return [np.sort(place)[:needed].view(np.int64) for place in places]
+    lengths = (needed + int(spare(n)), needed)
+    return [np.sort(place)[:length].view(np.int64) for place, length in zip(places, lengths)]
 
 
 def described(documents: DataFrame) -> DataFrame:
@@ -129,7 +141,7 @@ def sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             sets = [shingle_set(text).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
 
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    texts = documents.select("doc_id", "text").join(stored_ids(wanted), "doc_id", "left_semi")
     return texts.mapInPandas(shingle, f"doc_id {dict(documents.dtypes)['doc_id']}, shingles array<long>")
 
 
@@ -151,28 +163,35 @@ def link_documents(documents: DataFrame) -> DataFrame:
     least ``PERCENT`` percent; a component is named by its smallest doc_id.  Texts without
     words (NULL too) link with nothing.  doc_id must be unique and not NULL: a row without an
     id has no component.  Other columns are ignored."""
-    rows = materialise(described(documents))
+    rows = stored(described(documents))
     nodes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
     nodes = nodes.agg(F.min(F.struct("doc_id", "n_shingles", "first_a", "first_b")).alias("node"))
-    nodes = materialise(nodes.select("digest", "node.*"))
+    nodes = stored(nodes.select("digest", "node.*"))
 
     met = nodes.select(F.explode("first_a").alias("shingle"), "doc_id", "n_shingles")
-    leaders = met.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = materialise(met.join(leaders.drop("n"), "shingle"))
-    shared = met.groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("n")).where("doc_id != leader")
+    leaders = met.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n"))
+    met = met.join(leaders.where("n > 1").drop("n"), "shingle")
+    likely = F.count(F.lit(1)) > F.floor(spare(F.first("n_shingles") * PERCENT / 100))
+    met = stored(met)
+    wanted = met.groupBy("doc_id").agg(likely.alias("likely")).where("likely").select("doc_id")
+    sets = stored(sets_of(documents, wanted))
+
+    shared = met.where("doc_id != leader").groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("n"))
     nearest = shared.groupBy("doc_id").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
-    sets = materialise(sets_of(documents, met.select("doc_id").distinct()))
-    links = materialise(similar(nearest.toDF("b", "a"), nodes, sets))
+    links = stored(similar(nearest.toDF("b", "a"), nodes, sets))
 
     groups = connected_components(links).toDF("doc_id", "component")
-    met = met.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    met = met.join(sets.select("doc_id"), "doc_id", "left_semi").join(groups, "doc_id", "left")
+    met = met.select("shingle", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     mixed = met.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     met = met.join(mixed.where("low != high").select("shingle"), "shingle", "left_semi")
-    one = met.select("shingle", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("in_a"))
-    other = met.select("shingle", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("in_b"))
-    sizes = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
-    apart = one.join(other, "shingle").where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & sizes)
-    links = links.union(similar(apart.select("a", "b").distinct(), nodes, sets))
+    pairs = met.toDF("shingle", "a", "n_a", "in_a").join(met.toDF("shingle", "b", "n_b", "in_b"), "shingle")
+    fewer = F.least("n_a", "n_b")
+    pairs = pairs.where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")))
+    pairs = pairs.where(100 * fewer >= PERCENT * F.greatest("n_a", "n_b")).groupBy("a", "b")
+    pairs = pairs.agg(F.count(F.lit(1)).alias("n"), F.first(fewer).alias("fewer"))
+    pairs = pairs.where(F.col("n") > F.floor(spare(F.col("fewer"))))
+    links = links.union(similar(pairs.select("a", "b"), nodes, sets))
 
     components = connected_components(links).toDF("node_id", "component_id")
     named = nodes.select("digest", F.col("doc_id").alias("node_id")).join(components, "node_id", "left")

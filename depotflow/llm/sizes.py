@@ -1,0 +1,18 @@
+"""Joins that depend on the measured size of a side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from depotflow.sinks import materialise
+
+BROADCAST_ROWS = 1_000_000  # of one number each: some 40 MB as a hash table
+
+
+def counted_ids(ids: DataFrame) -> DataFrame:
+    """The distinct rows of a one-column frame of numbers, computed once.  Up to
+    ``BROADCAST_ROWS`` of them are sent to every task, so that a large table need not be shuffled
+    to be filtered by them; more are joined by a shuffle."""
+    ids = materialise(ids.distinct())
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
