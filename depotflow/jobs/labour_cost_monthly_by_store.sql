@@ -10,7 +10,7 @@ j AS (
   WHERE trim(s.total_time) <> '' AND s.work_date > '20240801'
 ),
 priced AS (
-  SELECT *, CASE WHEN rtrim(inout_type) = '1' THEN 12540 ELSE 60 END AS pay_div FROM j
+  SELECT *, CASE WHEN trim(inout_type) = '1' THEN 12540 ELSE 60 END AS pay_div FROM j
 ),
 paid AS (
   SELECT *, CAST(sign(cents * minutes) * ((2 * abs(cents * minutes) * 100 + pay_div) // (2 * pay_div)) AS DECIMAL(38,0)) / 10000 AS daily_pay

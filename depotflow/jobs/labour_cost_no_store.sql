@@ -15,8 +15,8 @@ j AS (
 ),
 scaled AS (
   SELECT *, CAST(pay * 100 AS HUGEINT) AS cents,
-    CASE WHEN rtrim(inout_type) = '1' THEN 209 ELSE 1 END AS rate_div,
-    CASE WHEN rtrim(inout_type) = '1' THEN 12540 ELSE 60 END AS pay_div
+    CASE WHEN trim(inout_type) = '1' THEN 209 ELSE 1 END AS rate_div,
+    CASE WHEN trim(inout_type) = '1' THEN 12540 ELSE 60 END AS pay_div
   FROM j
 )
 SELECT work_sawon, work_date, work_fwork, work_twork, hue_time_n, total_time, holiday,

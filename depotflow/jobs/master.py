@@ -46,6 +46,9 @@ def load_item_master_trial_row(t: Tables, target: str) -> DataFrame:
     source = check_columns(t.item_master, ITEM_MASTER, "item_master")
     raw = sinks.materialise(source.limit(1))
     repaired = repair_columns(raw)
+    if raw.isEmpty():
+        log.warning("item_master is empty: no trial row")
+        return repaired
     for before in raw.collect():
         log.info("trial row before repair: %s", before.asDict())
     for after in repaired.collect():

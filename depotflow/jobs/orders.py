@@ -8,8 +8,6 @@ the current version of a line is the one loaded last.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -27,8 +25,6 @@ from depotflow.sinks.workbooks import SHEET_ROWS, write_workbooks
 from depotflow.sources.schemas import ORDER_LINE
 from depotflow.sources.tables import Tables
 
-log = logging.getLogger("depotflow")
-
 ORDER_COLUMNS = ORDER_LINE.fieldNames()
 SHEET_ROW_LIMIT = SHEET_ROWS
 
@@ -115,16 +111,16 @@ def order_sheet_priced(t: Tables, day: str = "20241218") -> DataFrame:
 
 
 def load_order_sheet(t: Tables, folder: str, day: str = "20241218") -> DataFrame:
-    """Write the day's priced order sheet as one CSV file; warn when the day has
-    no rows and log the non-ASCII values left in the repaired columns."""
+    """Write the day's priced order sheet as one CSV file, and the non-ASCII values left in
+    its repaired columns as the table ``<folder>/order_sheet_<day>_non_ascii``; warn when
+    the day has no rows."""
     from depotflow.jobs.shipments import write_daily_file
     from depotflow.operators.quality import require_rows
 
     sheet = sinks.materialise(order_sheet_priced(t, day))
     require_rows(sheet, "warn", f"order sheet {day}")
     profile = profile_non_ascii(sheet, ["full_name", "rep_full_name", "item_full_name", "remark"])
-    for row in profile.limit(50).collect():
-        log.info("non-ASCII %s: %r x%d", row["column_name"], row["value"], row["occurrences"])
+    sinks.overwrite_table(profile, f"{folder}/order_sheet_{day}_non_ascii")
     write_daily_file(sheet, folder, "order_sheet", day)
     return sheet
 
@@ -165,13 +161,13 @@ def order_sheet_files(t: Tables, folder: str, day: str = "20241218", max_rows: i
         .sortWithinPartitions("account", "piece", "line")
         .select(*columns, "account")
         .write.mode("overwrite")
-        .option("header", True)
+        .options(**sinks.CSV_AS_STORED)
         .option("maxRecordsPerFile", max_rows - 1)
         .partitionBy("account")
         .csv(out)
     )
     schema = StructType([f for f in pieces.schema.fields if f.name in columns])
-    written = t.spark.read.option("header", True).schema(schema).csv(out)
+    written = t.spark.read.options(**sinks.CSV_AS_STORED).option("multiLine", True).schema(schema).csv(out)
     manifest = written.select(
         F.col("rechain_no"), F.input_file_name().alias("file_name")
     ).groupBy("file_name").agg(
@@ -211,10 +207,7 @@ _MASTER_KEY = ["channel", "date", "store_key", "line"]
 
 def read_order_master(spark: SparkSession, master: str) -> DataFrame:
     schema = StructType(ORDER_LINE.fields)
-    try:
-        return spark.read.schema(schema).parquet(master)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return sinks.read_if_exists(spark, master, schema)
 
 
 def consolidate_orders(t: Tables, master: str, day: str = "20241218", flag: str = "0") -> DataFrame:
@@ -306,7 +299,8 @@ def hour_of_day(time: F.Column) -> F.Column:
 
 def order_hour_profile(t: Tables) -> DataFrame:
     """Current lines and quantity per month, channel and hour of arrival."""
-    cur = current_order_lines(t.order_line).where(is_valid_date_key("date"))
+    lines = t.order_line.select("line", "reg_dt", "date", "channel", "time", "qty")
+    cur = current_order_lines(lines).where(is_valid_date_key("date"))
     out = cur.groupBy(
         F.substring("date", 1, 6).alias("ym"), "channel", hour_of_day(F.col("time")).alias("hour_of_day")
     ).agg(
@@ -321,7 +315,8 @@ def order_fill_rate(t: Tables) -> DataFrame:
     day, store and item."""
     from depotflow.functions.numbers import dec, ratio_or_null
 
-    orders = current_order_lines(t.order_line).where(is_valid_date_key("out_date")).groupBy(
+    lines = t.order_line.select("line", "reg_dt", "out_date", "chain_no", "item_no", "qty")
+    orders = current_order_lines(lines).where(is_valid_date_key("out_date")).groupBy(
         F.col("out_date").alias("day"), code("chain_no").alias("chain_no"), code("item_no").alias("item_no")
     ).agg(F.sum("qty").alias("ordered_qty"))
     delivered = t.delivery_line.where(is_valid_date_key("out_date")).groupBy(

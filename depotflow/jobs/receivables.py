@@ -198,7 +198,7 @@ def receivables_monthly_movement(t: Tables) -> DataFrame:
     )
 
 
-def account_tops(t: Tables, max_steps: int = 10_000) -> DataFrame:
+def account_tops(t: Tables) -> DataFrame:
     """(chain_no, top_chain_no, depth) for every store account.
 
     Walks from each account to its parent until the parent is missing, blank,
@@ -229,8 +229,7 @@ def account_tops(t: Tables, max_steps: int = 10_000) -> DataFrame:
         F.lit(0).alias("steps"),
     )
     done = []
-    step = 0
-    while step < max_steps:
+    while True:  # ends, as every step follows a parent not yet on the path
         moved = walkers.join(edges.withColumnRenamed("node", "current"), "current", "left")
         stop = moved.where(F.col("next").isNull()).select(
             "start", F.col("current").alias("top_chain_no"), F.col("steps").alias("depth")
@@ -253,7 +252,6 @@ def account_tops(t: Tables, max_steps: int = 10_000) -> DataFrame:
         # the walkers still moving are materialised once per step: the emptiness
         # test and the next step both read them, and their plan stays short
         walkers = sinks.materialise(walkers)
-        step += 1
         if walkers.isEmpty():
             break
     result = done[0]

@@ -23,7 +23,6 @@ from depotflow.functions.dates import (
 from depotflow.functions.numbers import dec, ratio_or_null, round_half_up
 from depotflow.operators import dims
 from depotflow.operators.legs import shipment_legs
-from depotflow.operators.sketches import frequent_items
 from depotflow.sources.schemas import MONEY
 from depotflow.sources.tables import Tables
 
@@ -103,6 +102,11 @@ def commodity_sales_quarantine(result: DataFrame) -> DataFrame:
     return result.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def commodity_sales_accepted(result: DataFrame) -> DataFrame:
+    """Rows the reporting table takes: all key columns are present."""
+    return result.dropna(subset=["idate", "item_no", "customer"])
+
+
 def net_sales_lines(t: Tables, keep_blank_items: bool = False) -> DataFrame:
     """Deliveries and returns with a valid date key (and, unless
     ``keep_blank_items``, a non-blank item) as (chain_no, item_no, ym,
@@ -213,7 +217,7 @@ def return_rate_by_item(t: Tables) -> DataFrame:
 
 def shipment_vat_monthly(t: Tables) -> DataFrame:
     """Invoiced tax against 10% of taxable net sales, per store and month."""
-    lines = net_sales_lines(t)
+    lines = net_sales_lines(t, keep_blank_items=True)
     taxed = dims.items(t).select("item_no", "tax_type")
     joined = lines.join(taxed, "item_no", "left").select(
         "chain_no", "ym",
@@ -277,23 +281,19 @@ def approx_line_amount_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def heavy_hitter_items(t: Tables, support: float = 0.01, k: int = 2047) -> DataFrame:
-    """Items holding at least ``support`` of all delivery lines, from mergeable
-    Misra-Gries summaries of ``k`` counters (one pass over the lines).
-
-    Estimates are at most N/(k+1) below the truth, so reporting those at or
-    above (support - 1/(k+1)) * N keeps every true heavy hitter and nothing
-    below (support - 2/(k+1)) * N."""
-    items = t.delivery_line.select(code("item_no").alias("item_no"))
-    estimates, total = frequent_items(items, "item_no", k)
-    slack = 1.0 / (k + 1)
-    one = F.lit(1).alias("one")
-    joined = estimates.select("*", one).join(F.broadcast(total.select("n", one)), "one")
-    keep = joined.where(F.col("est_count") >= (support - slack) * F.col("n"))
-    return keep.select(
-        F.col("value").alias("item_no"),
-        F.col("est_count").cast("bigint").alias("est_count"),
-        (F.col("est_count") / F.col("n")).cast("double").alias("est_share"),
+def heavy_hitter_items(t: Tables, support: float = 0.01, tracked: int = 32_768) -> DataFrame:
+    """Items holding at least ``support`` of all delivery lines, from a mergeable summary of
+    ``tracked`` items (one pass over the lines, bounded memory).
+
+    An estimate is never below the truth, nor more than about 3.5 / ``tracked`` of all
+    lines above it, so no item with enough lines is left out."""
+    top = F.expr(f"approx_top_k(item_no, {int(1 / support) + 1}, {tracked})")
+    lines = t.delivery_line.select(code("item_no").alias("item_no"))
+    counts = lines.agg(F.count(F.lit(1)).alias("n"), top.alias("top")).select("n", F.inline("top"))
+    return counts.where(F.col("count") >= support * F.col("n")).select(
+        F.col("item").alias("item_no"),
+        F.col("count").cast("bigint").alias("est_count"),
+        (F.col("count") / F.col("n")).cast("double").alias("est_share"),
     )
 
 

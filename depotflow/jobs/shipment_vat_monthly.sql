@@ -11,7 +11,6 @@ WITH lines AS (
 typed AS (
   SELECT l.*, COALESCE(rtrim(i.tax_type) = '1', false) AS taxable
   FROM lines l LEFT JOIN item_master i ON rtrim(i.item_no) = l.item_no
-  WHERE l.item_no <> ''
 ),
 sums AS (
   SELECT chain_no, ym,

@@ -335,10 +335,7 @@ _LEG_SOURCE = {"delivery": "delivery_line", "return": "return_line", "transfer":
 
 
 def _committed_runs(spark: SparkSession, target: str) -> DataFrame:
-    try:
-        return spark.read.schema(MARK_SCHEMA).parquet(f"{target}/marks")
-    except Exception:
-        return spark.createDataFrame([], MARK_SCHEMA)
+    return sinks.read_if_exists(spark, f"{target}/marks", MARK_SCHEMA)
 
 
 def shipments_incremental_run(
@@ -359,15 +356,21 @@ def shipments_incremental_run(
     spark = t.spark
     marks = _committed_runs(spark, target)
     hw = {r["source"]: r["high_water"] for r in marks.groupBy("source").agg(F.max("high_water").alias("high_water")).collect()}
-    sliced = t
+    sliced, new_marks, run = t, [], sinks.run_id()
     for source in ("delivery_line", "return_line", "stock_move"):
         df = t[source]
         if source in hw:
             df = df.where(F.col("reg_dt") > F.lit(hw[source]))
         if until is not None:
             df = df.where(F.col("reg_dt") <= F.lit(until))
+        # the mark is fixed before the rows are read, so rows that arrive meanwhile are left
+        # to the next run
+        top = df.agg(F.max("reg_dt").alias("m")).first()["m"]
+        if top is not None:
+            df = df.where(F.col("reg_dt") <= F.lit(top))
+        if top is not None or source in hw:
+            new_marks.append((source, top or hw[source], run))
         sliced = sliced.with_table(source, df)
-    run = sinks.run_id()
     ext = sinks.materialise(shipment_extract(sliced, lo, hi, store_filter=False))
     counts = load_counts(ext, F.col("sale_dy").isNull())
     sinks.append_table(
@@ -377,15 +380,7 @@ def shipments_incremental_run(
         ext.where(F.col("sale_dy").isNull()).withColumn("reason", F.lit("invalid_date")),
         f"{target}/quarantine/run={run}",
     )
-    new_marks = []
-    for source in ("delivery_line", "return_line", "stock_move"):
-        df = sliced[source]
-        top = df.agg(F.max("reg_dt").alias("m")).first()["m"]
-        if top is None:
-            top = hw.get(source)
-        if top is not None:
-            new_marks.append((source, top, run))
-    spark.createDataFrame(new_marks, MARK_SCHEMA).write.mode("append").parquet(f"{target}/marks")
+    spark.createDataFrame(new_marks, MARK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/marks")
     counts["run"] = run
     return counts
 
@@ -395,7 +390,7 @@ def read_incremental_shipments(spark: SparkSession, target: str) -> DataFrame:
     runs = _committed_runs(spark, target).select("run").distinct()
     schema = StructType(SHIPMENT_SCHEMA.fields + [StructField("run", StringType())])
     lines = spark.read.schema(schema).option("basePath", f"{target}/lines").parquet(f"{target}/lines")
-    return lines.join(F.broadcast(runs), "run", "left_semi").select(*SHIPMENT_COLUMNS)
+    return lines.join(runs, "run", "left_semi").select(*SHIPMENT_COLUMNS)
 
 
 # Daily extracts --------------------------------------------------------------

@@ -1,2 +1,2 @@
 """Reusable DataFrame operators: dimensions, signed legs, ledgers, current rows,
-sketches, data-quality splits, and row positions inside groups."""
+data-quality splits, and row positions inside groups."""

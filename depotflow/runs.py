@@ -119,7 +119,9 @@ def item_profit_month_refresh(spark: SparkSession, source_dir: str) -> DataFrame
 def commodity_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     result = sinks.materialise(sales_jobs.commodity_sales_daily(_tables(spark, source_dir)))
     sinks.overwrite_table(sales_jobs.commodity_sales_quarantine(result), sinks.table_path(spark, "commodity_sales_rejected"))
-    sinks.overwrite_table(result, sinks.table_path(spark, "commodity_sales_daily"))
+    sinks.overwrite_table(
+        sales_jobs.commodity_sales_accepted(result), sinks.table_path(spark, "commodity_sales_daily")
+    )
     return result
 
 

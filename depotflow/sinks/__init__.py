@@ -11,11 +11,22 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# CSV files that give every value back: outer spaces, quotes, line breaks, microseconds
+CSV_AS_STORED = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate and output tables.
 
@@ -106,6 +117,16 @@ def read_table(
     return reader.parquet(path).select(*schema.fieldNames())
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, or no rows if there is none yet; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def filesystem_of(path: str):
     """(Arrow file system, path inside it) for a folder given as a plain path,
     a ``file:`` URI, or a URI Arrow's file systems understand (``s3://``,
@@ -129,7 +150,8 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     from pyarrow import fs
 
     staging = f"{path}.{uuid.uuid4().hex}.staging"
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(staging)
+    writer = df.repartition(1).write.options(**CSV_AS_STORED)
+    writer.option("maxRecordsPerFile", 0).csv(staging)  # one file, whatever the session's limit
     filesystem, inner = filesystem_of(staging)
     _, target = filesystem_of(path)
     parts = sorted(

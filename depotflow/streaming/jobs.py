@@ -31,8 +31,9 @@ class StreamSource:
 
     @classmethod
     def table_file(cls, folder: str, table: str) -> "StreamSource":
-        """The single file ``<folder>/<table>.parquet`` among other tables' files."""
-        return cls(folder, f"{table}.parquet")
+        """``<folder>/<table>.parquet``, a file or a folder of part files."""
+        # Spark takes a stream from a single file only where the path is a pattern
+        return cls(f"{folder.rstrip('/')}/{table}[.]parquet")
 
 
 def read_stream(spark: SparkSession, source: StreamSource | str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -226,11 +227,8 @@ def _merge_batch(target: str, buckets: int):
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
-        try:
-            current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-        except Exception:
-            current = None
-        merged = incoming if current is None else incoming.unionByName(current.select(*cols, "bucket"))
+        current = sinks.read_if_exists(spark, target, incoming.schema).where(F.col("bucket").isin(touched))
+        merged = incoming.unionByName(current.select(*cols, "bucket"))
         merged = latest_by_key(merged, "line", "reg_dt")
         merged = sinks.materialise(merged)
         (

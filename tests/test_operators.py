@@ -20,7 +20,6 @@ from depotflow.operators.relational import (
     union_signed,
     update_from_join,
 )
-from depotflow.operators.sketches import frequent_items
 
 
 def rows(df):
@@ -109,14 +108,3 @@ def test_latest_by_key_keeps_the_last_version(spark):
     ).withColumn("reg_dt", F.to_timestamp("ts")).drop("ts")
     got = {r.line: r.qty for r in latest_by_key(df).collect()}
     assert got == {"L1": 2, "L2": None}
-
-
-def test_frequent_items_error_bound(spark):
-    values = ["hot"] * 500 + ["warm"] * 120 + [f"c{i}" for i in range(2000)]
-    df = spark.createDataFrame([(v,) for v in values], "item string").repartition(7)
-    est, total = frequent_items(df, "item", k=63)
-    n = total.first()["n"]
-    assert n == len(values)
-    got = {r.value: r.est_count for r in est.collect()}
-    for item, true in (("hot", 500), ("warm", 120)):
-        assert true - n / 64 <= got.get(item, 0) <= true
