@@ -1,17 +1,17 @@
 """Link documents whose word shingles overlap almost wholly, without comparing all pairs.
 
 Two sets with a high Jaccard similarity must share one of their first few shingles in
-*every* fixed order of all shingles.  Two orders are used, each shuffled by its own hash,
-with shingles that are frequent in the collection last, so that common passages bring no
-documents together.  Documents that share a first shingle in one order are candidates;
-they must share one in the other order as well, and then their whole sets are compared.
-The longer the list of first shingles, the more of them must be shared (``spare``), which rules
-out documents that have only a few phrases in common.
+*every* fixed order of all shingles, and only few shingles of either set may come before it.
+Two orders are used, each shuffled by its own hash, with shingles that are frequent in the
+collection last, so that common passages bring no documents together.  Candidates are the pairs
+that meet in both orders; what their first shingles show of their difference rules
+out most of them before whole sets are compared.
 
 Documents with equal sets are one node.  Groups of near copies are joined in two steps, so
 that they are not compared pair by pair: each document is first compared with the one that
 shares most first shingles with it among the leaders of its shingles; only pairs
-that this leaves in different components are then compared.
+that this leaves in different components are then compared.  Documents that share a
+long passage but have too much text of their own never meet: their own shingles come first.
 """
 
 from __future__ import annotations
@@ -91,10 +91,9 @@ def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], np.log2(counts[order]).astype(np.uint64) + np.uint64(1)
 
 
-def spare(n: int | Column) -> int | Column:
-    """How many first shingles beyond the least number a set of ``n`` lists.  A similar set
-    shares one more than the smaller such number of the two."""
-    return n / 32
+def few_apart(apart: Column, both: Column) -> Column:
+    """Whether sets of ``both`` shingles together can be similar with ``apart`` of them in one set only."""
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * both
 
 
 def first_shingles(shingles: np.ndarray, frequent: np.ndarray, powers: np.ndarray) -> list[np.ndarray]:
@@ -108,8 +107,7 @@ def first_shingles(shingles: np.ndarray, frequent: np.ndarray, powers: np.ndarra
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
         frequency = np.where(frequent[at] == shingles, powers[at], np.uint64(0))
     places = [frequency << np.uint64(57) | _mixed(shingles, factor) >> np.uint64(7) for factor in ORDERS]
-    lengths = (needed + int(spare(n)), needed)
-    return [np.sort(place)[:length].view(np.int64) for place, length in zip(places, lengths)]
+    return [np.sort(place)[:needed].view(np.int64) for place in places]
 
 
 def described(documents: DataFrame) -> DataFrame:
@@ -145,15 +143,42 @@ def sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInPandas(shingle, f"doc_id {dict(documents.dtypes)['doc_id']}, shingles array<long>")
 
 
-def similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that share a first shingle in the second order and are similar."""
-    second = nodes.select("doc_id", "first_b")
-    pairs = pairs.join(second.toDF("a", "first_a"), "a").join(second.toDF("b", "first_b"), "b")
-    pairs = pairs.where(F.arrays_overlap("first_a", "first_b")).select("a", "b")
+def similar(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (a, b) of ``nodes`` that are similar.
+
+    Up to the place where the shorter of two lists of first shingles ends, both lists are complete,
+    so the shingles found there in one list only are a part of the sets' difference."""
+    second = nodes.select("doc_id", "n_shingles", "first_b")
+    listed = pairs.join(second.toDF("a", "n_a", "of_a"), "a").join(second.toDF("b", "n_b", "of_b"), "b")
+    end = F.least(F.element_at("of_a", -1), F.element_at("of_b", -1))
+    listed = listed.withColumn("end", end).withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+    seen = F.expr("size(filter(of_a, place -> place <= end)) + size(filter(of_b, place -> place <= end))")
+    close = few_apart(seen - 2 * F.col("common"), F.col("n_a") + F.col("n_b"))
+    pairs = stored(listed.where((F.col("common") > 0) & close).select("a", "b"))
+
+    sets = stored(sets_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))))
     whole = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    compared = whole.select("a", "b", (F.size("set_a") + F.size("set_b")).alias("both"), common.alias("common"))
-    return compared.where(100 * F.col("common") >= PERCENT * (F.col("both") - F.col("common"))).select("a", "b")
+    both, common = F.size("set_a") + F.size("set_b"), F.size(F.array_intersect("set_a", "set_b"))
+    compared = whole.select("a", "b", both.alias("both"), common.alias("common"))
+    return compared.where(few_apart(F.col("both") - 2 * F.col("common"), F.col("both"))).select("a", "b")
+
+
+def meeting(firsts: DataFrame) -> DataFrame:
+    """The pairs (a, b), a < b, of different components that meet early enough in one order.
+
+    ``firsts`` has a row for each first shingle: (shingle, at, doc_id, n_shingles, component), with
+    ``at`` of the document's shingles before it.  None of those is in the other set if this is the
+    first common shingle, so one of the two documents must have it in the first half of its list."""
+    mixed = firsts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    firsts = firsts.join(mixed.where("low != high").select("shingle"), "shingle", "left_semi")
+    early = firsts.where(few_apart(F.col("at"), F.col("n_shingles")))
+    pairs = early.toDF("shingle", "at_a", "a", "n_a", "in_a").join(
+        firsts.toDF("shingle", "at_b", "b", "n_b", "in_b"), "shingle"
+    )
+    alike = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
+    close = few_apart(F.col("at_a") + F.col("at_b"), F.col("n_a") + F.col("n_b"))
+    pairs = pairs.where((F.col("in_a") != F.col("in_b")) & alike & close)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def link_documents(documents: DataFrame) -> DataFrame:
@@ -164,37 +189,28 @@ def link_documents(documents: DataFrame) -> DataFrame:
     words (NULL too) link with nothing.  doc_id must be unique and not NULL: a row without an
     id has no component.  Other columns are ignored."""
     rows = stored(described(documents))
-    nodes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
-    nodes = nodes.agg(F.min(F.struct("doc_id", "n_shingles", "first_a", "first_b")).alias("node"))
-    nodes = stored(nodes.select("digest", "node.*"))
+    filled = rows.where("n_shingles > 0 and doc_id is not null")
+    equal = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("node_id"), F.count(F.lit(1)).alias("n")))
+    copies = filled.select("digest", "doc_id").join(equal.where("n > 1"), "digest").where("doc_id != node_id")
+    nodes = filled.join(stored_ids(copies.select("doc_id")), "doc_id", "left_anti")
 
-    met = nodes.select(F.explode("first_a").alias("shingle"), "doc_id", "n_shingles")
+    met = nodes.select(F.posexplode("first_a").alias("at", "shingle"), "doc_id", "n_shingles")
     leaders = met.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n"))
-    met = met.join(leaders.where("n > 1").drop("n"), "shingle")
-    likely = F.count(F.lit(1)) > F.floor(spare(F.first("n_shingles") * PERCENT / 100))
-    met = stored(met)
-    wanted = met.groupBy("doc_id").agg(likely.alias("likely")).where("likely").select("doc_id")
-    sets = stored(sets_of(documents, wanted))
-
+    met = stored(met.join(leaders.where("n > 1").drop("n"), "shingle"))
     shared = met.where("doc_id != leader").groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("n"))
     nearest = shared.groupBy("doc_id").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
-    links = stored(similar(nearest.toDF("b", "a"), nodes, sets))
+    links = stored(similar(nearest.toDF("b", "a"), nodes, documents))
 
     groups = connected_components(links).toDF("doc_id", "component")
-    met = met.join(sets.select("doc_id"), "doc_id", "left_semi").join(groups, "doc_id", "left")
-    met = met.select("shingle", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    mixed = met.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    met = met.join(mixed.where("low != high").select("shingle"), "shingle", "left_semi")
-    pairs = met.toDF("shingle", "a", "n_a", "in_a").join(met.toDF("shingle", "b", "n_b", "in_b"), "shingle")
-    fewer = F.least("n_a", "n_b")
-    pairs = pairs.where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")))
-    pairs = pairs.where(100 * fewer >= PERCENT * F.greatest("n_a", "n_b")).groupBy("a", "b")
-    pairs = pairs.agg(F.count(F.lit(1)).alias("n"), F.first(fewer).alias("fewer"))
-    pairs = pairs.where(F.col("n") > F.floor(spare(F.col("fewer"))))
-    links = links.union(similar(pairs.select("a", "b"), nodes, sets))
+    columns = ["shingle", "at", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")]
+    pairs = stored(meeting(met.join(groups, "doc_id", "left").select(*columns)))
+    paired = stored_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    again = nodes.join(paired, "doc_id", "left_semi").join(groups, "doc_id", "left")
+    again = again.select("*", F.posexplode("first_b").alias("at", "shingle")).select(*columns)
+    links = links.union(similar(pairs.join(meeting(again), ["a", "b"], "left_semi"), nodes, documents))
 
     components = connected_components(links).toDF("node_id", "component_id")
-    named = nodes.select("digest", F.col("doc_id").alias("node_id")).join(components, "node_id", "left")
+    named = equal.join(components, "node_id", "left")
     named = named.select("digest", F.coalesce("component_id", "node_id").alias("component_id"))
     return rows.join(named, "digest", "left").select(
         "doc_id",
