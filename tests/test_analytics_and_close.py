@@ -69,6 +69,9 @@ def test_daily_close_runs_every_job(t001, tmp_path):
     assert all(status == "ok" and rows is not None for status, rows in result.values())
     log = t001.spark.read.parquet(str(tmp_path / "_run_log"))
     assert log.count() == len(daily_close.DAILY_JOBS)
+    assert log.where("rows_read > 0 and rows_written is not null and rows_rejected is not null").count() == log.count()
+    read = {r.job: r.rows_read for r in log.collect()}
+    assert read["item_master_sync"] == t001.item_master.count()
 
 
 def test_daily_close_skips_dependants_of_a_failure(t001, tmp_path):
