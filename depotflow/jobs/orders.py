@@ -8,7 +8,7 @@ the current version of a line is the one loaded last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -251,23 +251,32 @@ def consolidate_orders(t: Tables, master: str, day: str = "20241218", flag: str
 
 def orders_per_channel_daily(t: Tables) -> DataFrame:
     """Per (date, channel): raw rows, distinct rows, current lines, edited lines,
-    stores and current quantity."""
-    # one shuffle on (date, channel, line) serves both group-bys below: it
-    # already clusters the exact-row groups, whose keys include those columns
-    ol = t.order_line.repartition("date", "channel", "line")
-    distinct_rows = ol.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    per_line = distinct_rows.groupBy("date", "channel", "line").agg(
+    stores and current quantity.
+
+    A line is current only where its latest version lies, so an edit that moves it to
+    another date or channel takes it out of the old group."""
+    # one shuffle on the line serves the versions, the latest of them and the group's lines
+    narrow = t.order_line.select("line", "reg_dt", "date", "channel", "chain_no", "qty").repartition("line")
+    # rows equal in line and reg_dt are copies
+    versions = narrow.groupBy("line", "reg_dt").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("date", "channel", "chain_no", "qty")]
+    )
+    latest = F.max("reg_dt").over(Window.partitionBy("line"))
+    current = F.col("reg_dt") == F.col("latest")
+    per_line = versions.withColumn("latest", latest).groupBy("date", "channel", "line").agg(
         F.sum("copies").alias("raw"),
         F.count(F.lit(1)).alias("versions"),
-        F.max_by(F.struct("qty", "chain_no"), F.col("reg_dt")).alias("cur"),
+        F.count_if(current).alias("current"),
+        F.max(F.when(current, F.rtrim("chain_no"))).alias("store"),
+        F.sum(F.when(current, F.col("qty"))).alias("qty"),
     )
     out = per_line.groupBy("date", "channel").agg(
         F.sum("raw").alias("raw_rows"),
         F.sum("versions").alias("distinct_rows"),
-        F.count(F.lit(1)).alias("current_lines"),
-        F.count(F.when(F.col("versions") > 1, 1)).alias("edited_lines"),
-        F.count_distinct(F.rtrim(F.col("cur.chain_no"))).alias("stores"),
-        F.coalesce(F.sum("cur.qty"), F.lit(0)).alias("current_qty"),
+        F.sum("current").alias("current_lines"),
+        F.count_if(F.col("versions") > 1).alias("edited_lines"),
+        F.count_distinct("store").alias("stores"),
+        F.coalesce(F.sum("qty"), F.lit(0)).alias("current_qty"),
     )
     return out.select(
         "date", "channel",

@@ -1,4 +1,4 @@
--- Daily order volume per channel.
+-- Daily order volume per channel; a line is current only in the group of its latest row.
 WITH d AS (
   SELECT line, channel, date, chain_no, item_no, unit, qty, time, remark, proc_fg, out_date, shop_no, reg_dt,
          COUNT(*) AS copies
@@ -7,18 +7,16 @@ WITH d AS (
 ),
 ranked AS (
   SELECT *,
-    SUM(copies) OVER (PARTITION BY date, channel, line) AS raw,
     COUNT(*) OVER (PARTITION BY date, channel, line) AS versions,
-    ROW_NUMBER() OVER (PARTITION BY date, channel, line ORDER BY reg_dt DESC) AS rn
+    ROW_NUMBER() OVER (PARTITION BY line ORDER BY reg_dt DESC) = 1 AS is_current
   FROM d
-),
-per_line AS (SELECT * FROM ranked WHERE rn = 1)
+)
 SELECT date, channel,
-  CAST(SUM(raw) AS BIGINT) AS raw_rows,
-  CAST(SUM(versions) AS BIGINT) AS distinct_rows,
-  COUNT(*) AS current_lines,
-  COUNT(*) FILTER (WHERE versions > 1) AS edited_lines,
-  COUNT(DISTINCT rtrim(chain_no)) AS stores,
-  CAST(COALESCE(SUM(qty), 0) AS DECIMAL(18,3)) AS current_qty
-FROM per_line
+  CAST(SUM(copies) AS BIGINT) AS raw_rows,
+  COUNT(*) AS distinct_rows,
+  COUNT(*) FILTER (WHERE is_current) AS current_lines,
+  COUNT(DISTINCT line) FILTER (WHERE versions > 1) AS edited_lines,
+  COUNT(DISTINCT rtrim(chain_no)) FILTER (WHERE is_current) AS stores,
+  CAST(COALESCE(SUM(qty) FILTER (WHERE is_current), 0) AS DECIMAL(18,3)) AS current_qty
+FROM ranked
 GROUP BY date, channel
