@@ -20,5 +20,5 @@ SELECT rtrim(inout_chain_no) AS inout_chain_no, substr(work_date, 1, 6) AS ym,
   COUNT(*) AS shift_rows,
   CAST(SUM(minutes) AS DECIMAL(18,0)) AS minutes,
   CAST(COALESCE(SUM(daily_pay), 0) AS DECIMAL(18,4)) AS pay,
-  COUNT(DISTINCT work_sawon) AS employees
+  COUNT(DISTINCT rtrim(work_sawon)) AS employees
 FROM paid GROUP BY 1, 2

@@ -363,3 +363,13 @@ def test_receivables_aging_matches_brute_force(spark, sf001):
     rows = [r.asDict() for r in t.ar_ledger.collect()]
     got = _aging_rows(receivables.receivables_aging(t, "2024-12-18"))
     assert got == _aging_brute_force(rows, dt.date(2024, 12, 18))
+
+
+def test_moved_order_line_counts_only_where_its_latest_version_lies(spark):
+    first = {"line": "L1", "channel": "web", "date": "20241218", "chain_no": "S1", "qty": 2, "reg_dt": "2024-12-18 09:00:00"}
+    moved = first | {"date": "20241219", "qty": 5, "reg_dt": "2024-12-18 10:00:00"}
+    found = orders.orders_per_channel_daily(tables(spark, order_line=[first, first, moved])).orderBy("date").collect()
+    assert [tuple(row) for row in found] == [
+        ("20241218", "web", 2, 1, 0, 0, 0, 0),
+        ("20241219", "web", 1, 1, 1, 0, 1, 5),
+    ]
