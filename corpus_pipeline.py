@@ -30,8 +30,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return keep_one_of_each(docs)
+    """Keep one document of each group of near copies.  Runs of five words, four fifths of them
+    shared, find copies with some text added or one edit in fifty words."""
+    return keep_one_of_each(docs, shingle_words=5, percent=80)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ long passage but have too much text of their own never meet: their own shingles
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -46,19 +47,22 @@ def _mixed(hashes: np.ndarray, factor: np.uint64) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of the runs of three words, A-Z in lower case; a shorter text
+Shingler = Callable[[str | None], np.ndarray]
+
+
+def shingle_set(text: str | None, length: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted distinct hashes of the runs of ``length`` words, A-Z in lower case; a shorter text
     is one run, and a text without words has none.  Words end at ASCII white space."""
     words = (text or "").encode().lower().split()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    runs = max(len(words) - SHINGLE_WORDS + 1, min(len(words), 1))
-    mixed = np.full(runs, np.uint64(min(len(words), SHINGLE_WORDS)))
-    for i, factor in enumerate(WORD_FACTORS[: len(words)]):
-        mixed = _mixed(mixed + hashes[i : i + runs], factor)
+    runs = max(len(words) - length + 1, min(len(words), 1))
+    mixed = np.full(runs, np.uint64(min(len(words), length)))
+    for i in range(min(len(words), length)):
+        mixed = _mixed(mixed + hashes[i : i + runs], WORD_FACTORS[i % len(WORD_FACTORS)])
     return distinct(mixed)
 
 
-def frequent_in_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def frequent_in_blocks(batches: Iterable[pd.DataFrame], shingled: Shingler) -> Iterator[pd.DataFrame]:
     """Shingles, with document counts, that are frequent within a block of texts."""
     block: list[np.ndarray] = []
 
@@ -72,7 +76,7 @@ def frequent_in_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame
     size = 0
     for batch in batches:
         for text in batch["text"]:
-            block.append(shingle_set(text))
+            block.append(shingled(text))
             size += len(block[-1])
             if size >= BLOCK_SHINGLES:
                 yield counted()
@@ -81,9 +85,11 @@ def frequent_in_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame
     yield counted()
 
 
-def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(documents: DataFrame, shingled: Shingler) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, sorted, and how often each was counted (as a power of 2)."""
-    found = documents.select("text").mapInPandas(frequent_in_blocks, "shingle long, n long")
+    found = documents.select("text").mapInPandas(
+        lambda batches: frequent_in_blocks(batches, shingled), "shingle long, n long"
+    )
     most = found.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT)
     rows = most.toPandas().sort_values("shingle")
     shingles, counts = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.float64)
@@ -91,17 +97,17 @@ def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], np.log2(counts[order]).astype(np.uint64) + np.uint64(1)
 
 
-def few_apart(apart: Column, both: Column) -> Column:
+def few_apart(apart: Column, both: Column, percent: int) -> Column:
     """Whether sets of ``both`` shingles together can be similar with ``apart`` of them in one set only."""
-    return (100 + PERCENT) * apart <= (100 - PERCENT) * both
+    return (100 + percent) * apart <= (100 - percent) * both
 
 
-def first_shingles(shingles: np.ndarray, frequent: np.ndarray, powers: np.ndarray) -> list[np.ndarray]:
+def first_shingles(shingles: np.ndarray, percent: int, frequent: np.ndarray, powers: np.ndarray) -> list[np.ndarray]:
     """For each order, the shingles that any set similar enough to this one must meet.
 
     A shingle is given by its place in the order: frequency first, then the order's hash."""
     n = len(shingles)
-    needed = n - (PERCENT * n + 99) // 100 + 1 if n else 0
+    needed = n - (percent * n + 99) // 100 + 1 if n else 0
     frequency = np.zeros(n, np.uint64)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
@@ -110,14 +116,14 @@ def first_shingles(shingles: np.ndarray, frequent: np.ndarray, powers: np.ndarra
     return [np.sort(place)[:needed].view(np.int64) for place in places]
 
 
-def described(documents: DataFrame) -> DataFrame:
+def described(documents: DataFrame, shingled: Shingler, percent: int) -> DataFrame:
     """(doc_id, n_shingles, digest, first_a, first_b): what the search needs of each text."""
-    known = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
+    known = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, shingled))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(text) for text in batch["text"]]
-            firsts = [first_shingles(shingles, *known.value) for shingles in sets]
+            sets = [shingled(text) for text in batch["text"]]
+            firsts = [first_shingles(shingles, percent, *known.value) for shingles in sets]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(shingles) for shingles in sets],
@@ -131,19 +137,19 @@ def described(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(describe, schema)
 
 
-def sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+def sets_of(documents: DataFrame, wanted: DataFrame, shingled: Shingler) -> DataFrame:
     """(doc_id, shingles) of the documents whose ids are in ``wanted``."""
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(text).view(np.int64) for text in batch["text"]]
+            sets = [shingled(text).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
 
     texts = documents.select("doc_id", "text").join(stored_ids(wanted), "doc_id", "left_semi")
     return texts.mapInPandas(shingle, f"doc_id {dict(documents.dtypes)['doc_id']}, shingles array<long>")
 
 
-def similar(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, shingled: Shingler, percent: int) -> DataFrame:
     """The pairs (a, b) of ``nodes`` that are similar.
 
     Up to the place where the shorter of two lists of first shingles ends, both lists are complete,
@@ -153,17 +159,17 @@ def similar(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFra
     end = F.least(F.element_at("of_a", -1), F.element_at("of_b", -1))
     listed = listed.withColumn("end", end).withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
     seen = F.expr("size(filter(of_a, place -> place <= end)) + size(filter(of_b, place -> place <= end))")
-    close = few_apart(seen - 2 * F.col("common"), F.col("n_a") + F.col("n_b"))
+    close = few_apart(seen - 2 * F.col("common"), F.col("n_a") + F.col("n_b"), percent)
     pairs = stored(listed.where((F.col("common") > 0) & close).select("a", "b"))
 
-    sets = stored(sets_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))))
+    sets = stored(sets_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), shingled))
     whole = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     both, common = F.size("set_a") + F.size("set_b"), F.size(F.array_intersect("set_a", "set_b"))
     compared = whole.select("a", "b", both.alias("both"), common.alias("common"))
-    return compared.where(few_apart(F.col("both") - 2 * F.col("common"), F.col("both"))).select("a", "b")
+    return compared.where(few_apart(F.col("both") - 2 * F.col("common"), F.col("both"), percent)).select("a", "b")
 
 
-def meeting(firsts: DataFrame) -> DataFrame:
+def meeting(firsts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b), a < b, of different components that meet early enough in one order.
 
     ``firsts`` has a row for each first shingle: (shingle, at, doc_id, n_shingles, component), with
@@ -171,24 +177,41 @@ def meeting(firsts: DataFrame) -> DataFrame:
     first common shingle, so one of the two documents must have it in the first half of its list."""
     mixed = firsts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     firsts = firsts.join(mixed.where("low != high").select("shingle"), "shingle", "left_semi")
-    early = firsts.where(few_apart(F.col("at"), F.col("n_shingles")))
+    early = firsts.where(few_apart(F.col("at"), F.col("n_shingles"), percent))
     pairs = early.toDF("shingle", "at_a", "a", "n_a", "in_a").join(
         firsts.toDF("shingle", "at_b", "b", "n_b", "in_b"), "shingle"
     )
-    alike = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
-    close = few_apart(F.col("at_a") + F.col("at_b"), F.col("n_a") + F.col("n_b"))
+    alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    close = few_apart(F.col("at_a") + F.col("at_b"), F.col("n_a") + F.col("n_b"), percent)
     pairs = pairs.where((F.col("in_a") != F.col("in_b")) & alike & close)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def link_documents(documents: DataFrame) -> DataFrame:
+def links_between_groups(
+    met: DataFrame, nodes: DataFrame, groups: DataFrame, documents: DataFrame, shingled: Shingler, percent: int
+) -> DataFrame:
+    """Links (a, b) between all similar ``nodes`` that ``groups`` (doc_id, component) has in
+    different components or not at all.
+
+    ``nodes`` are rows of ``described``; ``met`` has their first shingles in the first order, at
+    least those that two nodes share."""
+    columns = ["shingle", "at", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")]
+    pairs = stored(meeting(met.join(groups, "doc_id", "left").select(*columns), percent))
+    paired = stored_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    again = nodes.join(paired, "doc_id", "left_semi").join(groups, "doc_id", "left")
+    again = again.select("*", F.posexplode("first_b").alias("at", "shingle")).select(*columns)
+    return similar(pairs.join(meeting(again, percent), ["a", "b"], "left_semi"), nodes, documents, shingled, percent)
+
+
+def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text).
 
-    Documents link when their sets of three-word shingles have a Jaccard similarity of at
-    least ``PERCENT`` percent; a component is named by its smallest doc_id.  Texts without
-    words (NULL too) link with nothing.  doc_id must be unique and not NULL: a row without an
-    id has no component.  Other columns are ignored."""
-    rows = stored(described(documents))
+    Documents link when their sets of shingles of ``shingle_words`` words have a Jaccard
+    similarity of at least ``percent`` percent; a component is named by its smallest doc_id.
+    Texts without words (NULL too) link with nothing.  doc_id must be unique and not NULL: a
+    row without an id has no component.  Other columns are ignored."""
+    shingled = partial(shingle_set, length=shingle_words)
+    rows = stored(described(documents, shingled, percent))
     filled = rows.where("n_shingles > 0 and doc_id is not null")
     equal = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("node_id"), F.count(F.lit(1)).alias("n")))
     copies = filled.select("digest", "doc_id").join(equal.where("n > 1"), "digest").where("doc_id != node_id")
@@ -199,15 +222,10 @@ def link_documents(documents: DataFrame) -> DataFrame:
     met = stored(met.join(leaders.where("n > 1").drop("n"), "shingle"))
     shared = met.where("doc_id != leader").groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("n"))
     nearest = shared.groupBy("doc_id").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
-    links = stored(similar(nearest.toDF("b", "a"), nodes, documents))
+    links = stored(similar(nearest.toDF("b", "a"), nodes, documents, shingled, percent))
 
     groups = connected_components(links).toDF("doc_id", "component")
-    columns = ["shingle", "at", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")]
-    pairs = stored(meeting(met.join(groups, "doc_id", "left").select(*columns)))
-    paired = stored_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    again = nodes.join(paired, "doc_id", "left_semi").join(groups, "doc_id", "left")
-    again = again.select("*", F.posexplode("first_b").alias("at", "shingle")).select(*columns)
-    links = links.union(similar(pairs.join(meeting(again), ["a", "b"], "left_semi"), nodes, documents))
+    links = links.union(links_between_groups(met, nodes, groups, documents, shingled, percent))
 
     components = connected_components(links).toDF("node_id", "component_id")
     named = equal.join(components, "node_id", "left")
@@ -219,10 +237,10 @@ def link_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``documents`` with one document of each component, the one with the smallest id, with all
     columns; rows without an id stay."""
-    copies = link_documents(documents).where("component_id != doc_id").select("doc_id")
+    copies = link_documents(documents, shingle_words, percent).where("component_id != doc_id").select("doc_id")
     return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
 
 

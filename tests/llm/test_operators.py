@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from depotflow.llm import chat_format, decontamination, line_dedup, packing, page_text, sharding, similarity_join
 from depotflow.llm import text_quality, token_counts, web_archive
 from depotflow.llm.components import connected_components
@@ -71,20 +72,28 @@ def test_components_of_paths_stars_and_cycles(spark):
     assert rows_of(connected_components(spark.createDataFrame([], "a long, b long"))) == []
 
 
-def test_similar_documents_are_linked_as_by_trying_all_pairs(documents):
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_similar_documents_are_linked_as_by_trying_all_pairs(documents, n, percent):
     sets = {}
     for doc_id, text, *_ in rows_of(documents):
         words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[i : i + 3]) for i in range(max(len(words) - 2, 1))} if words else set()
-    expected = groups(sets, lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]))
+        sets[doc_id] = {tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, 1))} if words else set()
+    expected = groups(sets, lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
     assert len(set(expected.values())) < len(expected) - 20
-    found = rows_of(similarity_join.link_documents(documents))
-    assert {d: (n, c) for d, n, c in found} == {d: (len(sets[d]), c) for d, c in expected.items()}
-    kept = similarity_join.keep_one_of_each(documents)
+    found = rows_of(similarity_join.link_documents(documents, n, percent))
+    assert {d: (size, c) for d, size, c in found} == {d: (len(sets[d]), c) for d, c in expected.items()}
+    kept = similarity_join.keep_one_of_each(documents, n, percent)
     assert kept.columns == documents.columns
     assert {row.doc_id for row in kept.collect()} == set(expected.values())
 
 
+def test_corpus_drops_copies_with_some_text_added(spark):
+    text = prose(1, 200)
+    rows = [(1, text), (2, text + " " + prose(2, 40)), (3, edited(text, [50, 100, 150])), (4, text + " " + prose(3, 100))]
+    left = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {row.doc_id for row in left.collect()} == {1, 4}
+
+
 def test_repeated_lines(documents):
     lines = {}
     for doc_id, text, *_ in rows_of(documents):
