@@ -127,12 +127,16 @@ def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(np.concatenate([*values, np.zeros(0)]))
 
 
-def long_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, key, line) of the lines of at least ``MIN_CHARS`` characters, in
-    lower case and without outer white space; ``key`` is a hash of the line."""
+def filled_lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, line_no, key, line) of the lines that are not empty, in lower case and without
+    outer spaces; ``key`` is a hash of the line."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.select("doc_id", "line_no", F.lower(F.trim("line")).alias("line"))
-    return lines.where(F.char_length("line") >= MIN_CHARS).select("doc_id", "line_no", F.xxhash64("line").alias("key"), "line")
+    return lines.where("line != ''").select("doc_id", "line_no", F.xxhash64("line").alias("key"), "line")
+
+
+def is_long() -> Column:
+    return F.char_length("line") >= MIN_CHARS
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -152,41 +156,54 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     return pairs.where(similarity("line_a", "line_b") >= SIMILARITY).select("a", "b")
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """The lines of ``documents`` (doc_id, text) that repeat an earlier line, by document and
-    line number: ``doc_id``, ``line_no`` (from 0), ``kept_doc_id`` and ``kept_line_no``.
-
-    Lines of fewer than ``MIN_CHARS`` characters never count as repeated, nor do lines of rows
-    without an id.  Rows of equal id are the same document and give their results each.  NULL
-    text has no lines, and other columns are ignored."""
-    lines = long_lines(documents.where(F.col("doc_id").isNotNull()))
-    groups = connected_components(similar_lines(lines)).toDF("key", "component")
-    placed = lines.select("doc_id", "line_no", "key").join(groups, "key", "left")
-    placed = placed.select("doc_id", "line_no", F.coalesce("component", "key").alias("component"))
+def repeats(documents: DataFrame) -> DataFrame:
+    """The columns of ``repeated_lines``, and ``long``: whether the line has ``MIN_CHARS`` characters."""
+    lines = filled_lines(documents.where(F.col("doc_id").isNotNull()))
+    groups = connected_components(similar_lines(lines.where(is_long()))).toDF("key", "component")
+    placed = lines.select("doc_id", "line_no", "key", is_long().alias("long")).join(groups, "key", "left")
+    placed = placed.select("doc_id", "line_no", "long", F.coalesce("component", "key").alias("component"))
     kept = placed.groupBy("component").agg(
         F.min(F.struct("doc_id", "line_no")).alias("kept"), F.count(F.lit(1)).alias("n")
     )
     return (
         placed.join(kept.where("n > 1"), "component")
         .where(F.struct("doc_id", "line_no") != F.col("kept"))
-        .select("doc_id", "line_no", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"))
+        .select(
+            "doc_id", "line_no", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"), "long"
+        )
     )
 
 
+def repeated_lines(documents: DataFrame) -> DataFrame:
+    """The lines of ``documents`` (doc_id, text) that repeat an earlier line, by document and
+    line number: ``doc_id``, ``line_no`` (from 0), ``kept_doc_id`` and ``kept_line_no``.
+
+    Lines of fewer than ``MIN_CHARS`` characters repeat only lines equal to them.  Empty lines
+    never count as repeated, nor do lines of rows without an id.  Rows of equal id are the same
+    document and give their results each.  NULL text has no lines, and other columns are ignored."""
+    return repeats(documents).drop("long")
+
+
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without their repeated lines, with all their columns; ``n_chars``, if there,
-    is counted anew.  A document that consists of repeated lines alone goes."""
-    repeated = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line_no").alias("__repeated"))
+    is counted anew.  A document that consists of repeated lines alone goes.
 
-    def without(lines: Column, repeated: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), repeated)
-        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-
-    text = F.transform(F.array(F.split("text", "\n")), lambda lines: without(lines, F.col("__repeated")))[0]
-    changed = documents.join(repeated, "doc_id", "left").withColumn(
-        "text", F.when(F.col("__repeated").isNull(), F.col("text")).otherwise(text)
+    In other documents repeated lines of fewer than ``MIN_CHARS`` characters stay: headings,
+    names and brackets are part of the text around them."""
+    repeated = repeats(documents).groupBy("doc_id").agg(
+        F.collect_set("line_no").alias("__repeated"), F.collect_set(F.when(F.col("long"), F.col("line_no"))).alias("__long")
     )
-    changed = changed.where(F.col("__repeated").isNull() | (F.trim("text") != ""))
+
+    def without(repeated: str) -> Column:
+        def left(lines: Column) -> Column:
+            places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(repeated))
+            return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+        return F.transform(F.array(F.split("text", "\n")), left)[0]
+
+    changed = documents.join(repeated, "doc_id", "left")
+    changed = changed.where(F.col("__repeated").isNull() | (F.trim(without("__repeated"), F.lit(" \n")) != ""))
+    changed = changed.withColumn("text", F.when(F.size("__long") > 0, without("__long")).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
     return changed.select(*documents.columns)

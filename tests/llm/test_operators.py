@@ -95,20 +95,33 @@ def test_corpus_drops_copies_with_some_text_added(spark):
 
 
 def test_repeated_lines(documents):
-    lines = {}
+    lines, short = {}, set()
     for doc_id, text, *_ in rows_of(documents):
-        for i, line in enumerate((text or "").split("\n") if text is not None else []):
-            if len(line.strip(" ")) >= line_dedup.MIN_CHARS:
-                line = line.strip(" ").lower()
+        for i, line in enumerate((text or "").split("\n")):
+            line = line.strip(" ").lower()
+            if len(line) >= line_dedup.MIN_CHARS:
                 lines[doc_id, i] = {line[k : k + 8] for k in range(len(line) - 7)}
+            elif line:
+                lines[doc_id, i] = {line}
+                short.add((doc_id, i))
     top = groups(lines, lambda a, b: len(lines[a] & lines[b]) >= 0.8 * len(lines[a] | lines[b]))
     expected = {place: kept for place, kept in top.items() if place != kept}
     found = {(d, i): (kd, ki) for d, i, kd, ki in rows_of(line_dedup.repeated_lines(documents))}
     assert found == expected
     left = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(documents).collect()}
     for doc_id, text, *_ in rows_of(documents):
-        remaining = [line for i, line in enumerate((text or "").split("\n")) if (doc_id, i) not in expected]
-        assert (left.get(doc_id) or "") == "\n".join(remaining)
+        places = dict(enumerate((text or "").split("\n")))
+        whole_copy = all((doc_id, i) in expected for i, line in places.items() if line.strip(" "))
+        remaining = [line for i, line in places.items() if (doc_id, i) not in expected or (doc_id, i) in short]
+        assert (left.get(doc_id) or "") == ("" if whole_copy else "\n".join(remaining))
+
+
+def test_a_copy_with_short_lines_goes_whole(spark):
+    long = [prose(k, 12) for k in range(3)]
+    texts = ["\n".join([long[0], "", "The end."]), "\n".join([long[0], "", "the end."]), "\n".join([long[1], "The end."]), "The end"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert dict(rows_of(line_dedup.drop_repeated_lines(table))) == {i: texts[i] for i in (0, 2, 3)}
+    assert {row[:2] for row in rows_of(line_dedup.repeated_lines(table))} == {(1, 0), (1, 2), (2, 1)}
 
 
 @pytest.mark.parametrize("least", [1, 40])
