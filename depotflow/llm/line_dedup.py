@@ -3,30 +3,35 @@
 Lines are sets of character shingles.  One hash per shingle, dealt into ``BANDS`` times
 ``ROWS`` bins of which the smallest is kept, is a MinHash signature; lines that agree in
 all rows of a band are compared, each with the first one and with the one before it.
-Pairs with a true Jaccard similarity of at least ``SIMILARITY`` are links, and a
+Pairs with a true Jaccard similarity of at least ``PERCENT`` percent are links, and a
 distributed union-find joins links into groups, of which the first line stays.
 
+Where a band brings together more lines than that compares, and they are not all in one
+group yet, the lines are searched again by their rarest shingles.  That search misses no
+pair of different groups, however many lines share a long passage.
+
 At the least similarity one pair in six hundred is missed, at 0.9 none in a million.
 Lines are told apart by a 64-bit hash of their normalised text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import DoubleType
 
 from depotflow.llm.components import connected_components
+from depotflow.llm.similarity_join import described, links_between_groups
 from depotflow.llm.sorted_arrays import distinct
 from depotflow.llm.stored import stored, stored_ids
 
 MIN_CHARS = 24
 SHINGLE_CHARS = 8
-SIMILARITY = 0.8
+PERCENT = 80
 BANDS, ROWS = 16, 5
 BLOCK_LINES, BLOCK_CHARS = 4096, 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -95,10 +100,17 @@ def blocks(texts: list[str]) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def bands(lines: pd.Series) -> pd.Series:
-    texts = lines.tolist()
-    return pd.Series([hashes for part in blocks(texts) for hashes in band_hashes(texts[part])], dtype=object)
+def band_rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(band, key) for each band of each line (key, line).  Equal lines of a batch give one set of
+    rows, so that a very common line does not fill its bands."""
+    for batch in batches:
+        batch = batch.drop_duplicates("key")
+        texts = batch["line"].tolist()
+        hashes = [band_hashes(texts[part]).ravel() for part in blocks(texts)]
+        yield pd.DataFrame({
+            "band": np.concatenate([*hashes, np.zeros(0, np.int64)]),
+            "key": np.repeat(batch["key"].to_numpy(np.int64), BANDS),
+        })
 
 
 def shingle_sets(lines: list[str]) -> np.ndarray:
@@ -120,6 +132,12 @@ def jaccard(a: list[str], b: list[str]) -> np.ndarray:
     return shared / np.maximum(size_a + size_b - shared, 1)
 
 
+def line_shingles(line: str | None) -> np.ndarray:
+    """Sorted distinct hashes of the shingles of one line."""
+    chars, _ = characters([line or ""])
+    return distinct(shingle_hashes(chars)) if len(chars) >= SHINGLE_CHARS else np.zeros(0, np.uint64)
+
+
 @F.pandas_udf(DoubleType())
 def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     first, second = a.tolist(), b.tolist()
@@ -140,20 +158,37 @@ def is_long() -> Column:
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Links (a, b) between the keys of different lines that are similar."""
-    banded = lines.select("key", F.explode(bands("line")).alias("band"))
+    """Links (a, b) between the keys of different lines that are similar, enough to join all of a group."""
+    banded = lines.select("key", "line").mapInPandas(band_rows, "band long, key long")
     bucket = Window.partitionBy("band").orderBy("key")
-    near = banded.select("key", F.first("key").over(bucket).alias("first"), F.lag("key").over(bucket).alias("before"))
-    candidates = stored(
-        near.select("key", F.explode(F.array("first", "before")).alias("other"))
-        .where("key != other")
-        .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
-        .distinct()
+    near = banded.select(
+        "key", "band", F.row_number().over(bucket).alias("place"),
+        F.first("key").over(bucket).alias("first"), F.lag("key").over(bucket).alias("before"),
     )
-    wanted = stored_ids(candidates.select(F.explode(F.array("a", "b")).alias("key")))
-    texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line")))
+    met = near.select("band", "place", "key", F.explode(F.array("first", "before")).alias("other")).where("key != other")
+    # in a band of three lines all pairs are compared, so only larger ones are needed again
+    met = stored(met.withColumn("band", F.when(F.col("place") > 2, F.col("band"))))
+    candidates = stored(met.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
+    texts = stored(texts_of(lines, candidates.select(F.explode(F.array("a", "b")).alias("key"))))
     pairs = candidates.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    return pairs.where(similarity("line_a", "line_b") >= SIMILARITY).select("a", "b")
+    links = stored(pairs.where(similarity("line_a", "line_b") >= PERCENT / 100).select("a", "b"))
+
+    groups = connected_components(links).toDF("key", "component")
+    crowded = met.where("band is not null").select("band", "place", F.explode(F.array("key", "other")).alias("key"))
+    crowded = crowded.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    mixed = crowded.groupBy("band").agg(
+        F.max("place").alias("lines"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    mixed = mixed.where("lines > 3 and low != high").select("band")
+    again = stored(texts_of(texts.toDF("key", "line"), crowded.join(mixed, "band", "left_semi").select("key")).toDF("doc_id", "text"))
+    nodes = stored(described(again, line_shingles, PERCENT))
+    met = nodes.select(F.posexplode("first_a").alias("at", "shingle"), "doc_id", "n_shingles")
+    return links.union(links_between_groups(met, nodes, groups.toDF("doc_id", "component"), again, line_shingles, PERCENT))
+
+
+def texts_of(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, line) once for each of ``keys``."""
+    return lines.select("key", "line").join(stored_ids(keys), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
 
 
 def repeats(documents: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,25 @@ def test_repeated_lines(documents):
         assert (left.get(doc_id) or "") == ("" if whole_copy else "\n".join(remaining))
 
 
+def test_similar_lines_are_found_among_many_on_one_template(spark):
+    draw = random.Random(5)
+
+    def letters(n):
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    template, rows = letters(216), []
+    for k in range(1500):
+        own = letters(40)
+        rows += [(2 * k, template + own), (2 * k + 1, template + own[:20] + letters(20))]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(row.doc_id, row.kept_doc_id) for row in found.collect()} == {(2 * k + 1, 2 * k) for k in range(1500)}
+
+
+def test_a_very_common_line_fills_no_band():
+    lines = pd.DataFrame({"key": [7] * 1000 + [8], "line": [prose(1, 9)] * 1000 + [prose(2, 9)]})
+    assert sum(map(len, line_dedup.band_rows([lines]))) == 2 * line_dedup.BANDS
+
+
 def test_a_copy_with_short_lines_goes_whole(spark):
     long = [prose(k, 12) for k in range(3)]
     texts = ["\n".join([long[0], "", "The end."]), "\n".join([long[0], "", "the end."]), "\n".join([long[1], "The end."]), "The end"]
