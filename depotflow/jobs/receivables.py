@@ -336,8 +336,11 @@ AGE_BUCKETS = (("days_0_30", 0, 30), ("days_31_60", 31, 60), ("days_61_90", 61,
 def receivables_aging(t: Tables, as_of: str | dt.date = "2024-12-18") -> DataFrame:
     """Outstanding receivable per store split by the age of the unpaid charges.
 
-    Dated ledger rows up to ``as_of`` count (opening ``yyyyMM00`` rows carry
-    balances, not charges, and are left out).  A day's charges are the sum of
+    Dated ledger rows up to ``as_of`` count, and an opening ``yyyyMM00`` balance
+    that comes before all other rows of its store: debt from before the ledger
+    starts.  It is the store's oldest charge, made by the day before that month
+    (or a credit if negative).  Later openings repeat what the rows before them
+    add up to and are left out.  A day's charges are the sum of
     the charge kinds; credits are the payment kinds plus any day whose charges
     net below zero.  Credits settle the oldest charges first, so a day's charge
     is outstanding for ``min(charge, max(0, running charges - credits))``; its
@@ -357,9 +360,22 @@ def receivables_aging(t: Tables, as_of: str | dt.date = "2024-12-18") -> DataFra
             expr = s if expr is None else expr + s
         return expr
 
-    ledger = t.ar_ledger.where(is_valid_date_key("condate") & (F.col("condate") <= date_key(day)))
+    is_opening = is_day_zero_key("condate")
+    ledger = t.ar_ledger.where((is_valid_date_key("condate") | is_opening) & (F.col("condate") <= date_key(day)))
     daily = ledger.groupBy(code("chain_no").alias("chain_no"), F.col("condate")).agg(
-        total(charge_cols).alias("charged"), total(PAYMENTS).alias("paid")
+        total(charge_cols).alias("charged"),
+        total(PAYMENTS).alias("paid"),
+        F.coalesce(F.sum(F.col("chaamt") - F.col("daeamt")), F.lit(0)).alias("brought_forward"),
+    )
+    place = F.row_number().over(Window.partitionBy("chain_no").orderBy("condate"))
+    daily = daily.withColumn("place", place).where(~is_opening | (F.col("place") == 1)).select(
+        "chain_no",
+        "condate",
+        F.when(is_opening, F.date_sub(parse_date_key(F.concat(F.substring("condate", 1, 6), F.lit("01"))), 1))
+        .otherwise(parse_date_key("condate"))
+        .alias("charged_on"),
+        F.when(is_opening, F.col("brought_forward")).otherwise(F.col("charged")).alias("charged"),
+        F.when(is_opening, F.lit(0)).otherwise(F.col("paid")).alias("paid"),
     )
     charge = F.greatest(F.col("charged"), F.lit(0))
     credit = F.col("paid") + F.greatest(-F.col("charged"), F.lit(0))
@@ -367,7 +383,7 @@ def receivables_aging(t: Tables, as_of: str | dt.date = "2024-12-18") -> DataFra
     running = per_store.orderBy("condate").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     settled = daily.select(
         "chain_no",
-        F.datediff(F.lit(day), parse_date_key("condate")).alias("age"),
+        F.datediff(F.lit(day), F.col("charged_on")).alias("age"),
         charge.alias("charge"),
         F.sum(charge).over(running).alias("running_charge"),
         F.sum(credit).over(per_store).alias("credits"),

@@ -289,9 +289,16 @@ def _aging_brute_force(rows, as_of):
     """Settle each store's credits against its charges oldest first, one day at a time."""
     charge_cols = ("foodlineamt", "royaltyamt", "posamt", "advamt", "etcamt", "callamt")
     pay_cols = ("cashamt", "cardamt", "ticketamt")
-    days = {}
+    days, openings, first_keys = {}, {}, {}
     for r in rows:
         key = r["condate"]
+        if key and len(key) == 8 and key.isdigit() and key[6:] == "00" and key <= as_of.strftime("%Y%m%d"):
+            store = r["chain_no"].rstrip() if r["chain_no"] is not None else None
+            sides = r.get("chaamt"), r.get("daeamt")
+            amount = D(0) if None in sides else D(str(sides[0])) - D(str(sides[1]))
+            openings[store, key] = openings.get((store, key), D(0)) + amount
+            first_keys[store] = min(first_keys.get(store, key), key)
+            continue
         try:
             when = dt.datetime.strptime(key, "%Y%m%d").date() if key and len(key) == 8 and key.isdigit() else None
         except ValueError:
@@ -302,6 +309,10 @@ def _aging_brute_force(rows, as_of):
         day = days.setdefault(store, {}).setdefault(when, [D(0), D(0)])
         day[0] += sum((D(str(r[c])) for c in charge_cols if r.get(c) is not None), D(0))
         day[1] += sum((D(str(r[c])) for c in pay_cols if r.get(c) is not None), D(0))
+    for store, key in first_keys.items():
+        opened = dt.datetime.strptime(key[:6], "%Y%m").date()
+        if all(when >= opened for when in days.get(store, ())):
+            days.setdefault(store, {})[opened - dt.timedelta(days=1)] = [openings[store, key], D(0)]
     out = {}
     for store, by_day in days.items():
         credit = sum(p + max(-c, D(0)) for c, p in by_day.values())
@@ -358,6 +369,31 @@ def test_receivables_aging_settles_oldest_charges_first(spark):
     assert got == _aging_brute_force(rows, dt.date(2024, 12, 18))
 
 
+def test_receivables_aging_settles_debt_from_before_the_ledger_first(spark):
+    rows = [
+        {"condate": "20240900", "chain_no": "A", "chaamt": 100, "daeamt": 20},
+        {"condate": "20241000", "chain_no": "A", "chaamt": 130, "daeamt": 0},
+        {"condate": "20240910", "chain_no": "A", "foodlineamt": 50},
+        {"condate": "20241210", "chain_no": "A", "cashamt": 60},
+        {"condate": "20241200", "chain_no": "B", "chaamt": 0, "daeamt": 30},
+        {"condate": "20241201", "chain_no": "B", "foodlineamt": 40},
+        {"condate": "20241000", "chain_no": "C", "chaamt": 70, "daeamt": 0},
+        # a store with rows before its first opening
+        {"condate": "20241101", "chain_no": "D", "foodlineamt": 5},
+        {"condate": "20241200", "chain_no": "D", "chaamt": 5, "daeamt": 0},
+    ]
+    t = tables(spark, store_account=[_store(s) for s in "ABCD"], ar_ledger=rows)
+    got = _aging_rows(receivables.receivables_aging(t, "2024-12-18"))
+    z = D("0.00")
+    assert got == {
+        "A": (z, z, z, D("70.00"), D("70.00"), z),
+        "B": (D("10.00"), z, z, z, D("10.00"), z),
+        "C": (z, z, D("70.00"), z, D("70.00"), z),
+        "D": (z, D("5.00"), z, z, D("5.00"), z),
+    }
+    assert got == _aging_brute_force(rows, dt.date(2024, 12, 18))
+
+
 def test_receivables_aging_matches_brute_force(spark, sf001):
     t = Tables.from_parquet(spark, sf001)
     rows = [r.asDict() for r in t.ar_ledger.collect()]
