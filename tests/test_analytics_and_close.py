@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from depotflow.functions.dates import is_valid_date_key
 from depotflow.jobs import analytics, master, quality
 from depotflow.operators.quality import EmptyExtractError
 from depotflow.plans import daily_close
@@ -58,9 +59,10 @@ def test_segments_and_anomalies_cover_every_row(t001):
     assert seg.select("chain_no").distinct().count() == seg.count() > 0
     assert seg.where(F.col("segment").isNull()).count() == 0
     scores = analytics.shipment_anomaly_scores(t001)
-    from depotflow.functions.dates import is_valid_date_key
-
-    assert scores.count() == t001.delivery_line.where(is_valid_date_key("out_date")).count()
+    assert scores.count() == t001.delivery_line.count()
+    undated = scores.where(~F.coalesce(is_valid_date_key("out_date"), F.lit(False)))
+    assert undated.count() > 0
+    assert undated.where("delay_days is not null or delay_z != 0 or anomaly_score is null").count() == 0
 
 
 def test_daily_close_runs_every_job(t001, tmp_path):
