@@ -2,8 +2,8 @@
 
 A text that zstandard shrinks far more than prose repeats itself; one it can hardly
 shrink is random or encoded data.  What prose reaches depends on its length, so the
-limits do too (``WHOLE_TEXT_LIMITS``).  A text of several fixed-size chunks is also
-judged chunk by chunk, which finds long junk between normal passages.
+limits do too (``WHOLE_TEXT_LIMITS``).  A text longer than a fixed-size chunk is also
+judged chunk by chunk, to its end, which finds long junk beside normal passages.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 WHOLE_TEXT_LIMITS = ((128, 0.42, 1.10), (512, 0.33, 0.85), (2048, 0.27, 0.75), (16384, 0.22, 0.72))
 CHUNK_BYTES = 4096
 CHUNK_LIMITS = (0.22, 0.75)
-MOST_BAD_CHUNKS = 0.25  # share of a text's full chunks that may break CHUNK_LIMITS
+MOST_BAD_CHUNKS = 0.25  # share of a text's bytes in chunks that break their limits
 LEVEL = 3
 
 MIN_WORDS = 20
@@ -60,20 +60,30 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def within_limits(ratio: float, size: int) -> bool:
+    """Whether prose of ``size`` bytes reaches this ratio; any does in fewer than the least bytes."""
+    for least, low, high in reversed(WHOLE_TEXT_LIMITS):
+        if size >= least:
+            return low <= ratio <= high
+    return True
+
+
 def compression_verdict(data: bytes, compress: zstandard.ZstdCompressor) -> tuple[float | None, bool]:
     """(ratio of the whole text, whether text and chunks are within their limits)."""
     if not data:
         return None, True
     ratio = len(compress.compress(data)) / len(data)
-    for least, low, high in reversed(WHOLE_TEXT_LIMITS):
-        if len(data) >= least:
-            if not low <= ratio <= high:
-                return ratio, False
-            break
+    if not within_limits(ratio, len(data)):
+        return ratio, False
+    if len(data) < CHUNK_BYTES:
+        return ratio, True
     starts = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
     low, high = (limit * CHUNK_BYTES for limit in CHUNK_LIMITS)
-    bad = sum(not low <= len(compress.compress(data[i : i + CHUNK_BYTES])) <= high for i in starts)
-    return ratio, bad <= MOST_BAD_CHUNKS * len(starts)
+    bad = CHUNK_BYTES * sum(not low <= len(compress.compress(data[i : i + CHUNK_BYTES])) <= high for i in starts)
+    rest = data[len(starts) * CHUNK_BYTES :]
+    if rest and not within_limits(len(compress.compress(rest)) / len(rest), len(rest)):
+        bad += len(rest)
+    return ratio, bad <= MOST_BAD_CHUNKS * len(data)
 
 
 def text_stats(text: str | None, compress: zstandard.ZstdCompressor) -> tuple:

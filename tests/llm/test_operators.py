@@ -234,6 +234,17 @@ def test_quality_counts_and_verdicts(documents):
     assert text_quality.keep_good_text(documents).columns == documents.columns
 
 
+def test_junk_is_found_at_either_end_of_a_text():
+    compress = text_quality.zstandard.ZstdCompressor(level=text_quality.LEVEL)
+    draw = random.Random(3)
+    text = " ".join("".join(draw.choices("etaoinshrdlu", (12, 9, 8, 8, 7, 7, 6, 6, 6, 4, 4, 3), k=draw.randint(2, 9))) for _ in range(900))
+    text = text[:4200].encode()
+    junk = base64.b64encode(draw.randbytes(2820))  # made up for the test
+    assert text_quality.compression_verdict(text + text[::-1][:3000], compress)[1]
+    assert not text_quality.compression_verdict(junk + text, compress)[1]
+    assert not text_quality.compression_verdict(text + junk, compress)[1]
+
+
 def test_packing_holds_every_token_once(documents):
     from tokenizers import Tokenizer
 
