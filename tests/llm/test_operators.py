@@ -284,6 +284,17 @@ def test_shared_lines_go_unless_the_page_marks_them_as_its_text(spark):
     assert found == expected
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    html = "<div>Our site</div><p>Story {0}</p><p>Call us</p>"
+    pages = [(10 * i + k, f"http://a.example/{i}?visit={k}", html.format(i)) for i in range(4) for k in range(3)]
+    pages += [(90 + k, "http://b.example/", html.format("b")) for k in range(2)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    expected = {page_id: f"Story {page_id // 10}" for page_id, *_ in pages[:12]} | dict.fromkeys((90, 91), "Our site Story b Call us")
+    for parts in (1, 5):
+        found = page_text.extract_pages(table.repartition(parts))
+        assert {row.page_id: row.text for row in found.collect()} == expected
+
+
 def test_shards_grow_by_moving_rows_into_the_new_one_only(documents):
     rows = sharding.shard_rows(documents, "doc_id", 3).collect()
     assert Counter(r.shard for r in rows).keys() <= {0, 1, 2}
