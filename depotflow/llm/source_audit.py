@@ -11,9 +11,7 @@ parallel; prices are whole numbers, so their sums do not depend on the order.
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -22,48 +20,35 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.stored import stored
 
-TERM = re.compile("[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
+TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_DOCUMENTS = 3
 MOST_TERMS_LISTED = 200
 
 SCALE = 1_000_000_000
-HELD_TERMS = 1 << 18  # distinct terms counted in a task before they are passed on
 BLOCK_TERMS = 1 << 14
 BLOCK_COUNTS = 1 << 20  # terms times groups in a block
 GROUPS_A_TASK = 256
 
 
-def count_terms(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(lang, source, term, n, docs) for the texts of a task: occurrences and documents."""
-    lower = str.maketrans(UPPER, LOWER)
-    n: defaultdict[tuple, Counter] = defaultdict(Counter)
-    docs: defaultdict[tuple, Counter] = defaultdict(Counter)
-
-    def counted() -> Iterator[pd.DataFrame]:
-        for (lang, source), times in n.items():
-            if not times:
-                continue
-            found = docs[lang, source]
-            yield pd.DataFrame({
-                "lang": [lang] * len(times), "source": [source] * len(times), "term": list(times),
-                "n": list(times.values()), "docs": [found[term] for term in times],
-            })
-
-    held = 0
-    for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-            terms, times = TERM.findall(text.translate(lower)), n[lang, source]
-            held -= len(times)
-            times.update(terms)
-            docs[lang, source].update(set(terms))
-            held += len(times)
-            if held >= HELD_TERMS:
-                yield from counted()
-                n.clear()
-                docs.clear()
-                held = 0
-    yield from counted()
+def _with(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)`` with ``value`` computed once, however often the result reads it."""
+    return F.transform(F.array(value), result)[0]
+
+
+def term_counts(text: Column) -> Column:
+    """(term, n) for each distinct term of a text: in order, equal terms are runs, and each run is counted
+    by the distance to the next one."""
+
+    def counted(terms: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(terms) - 1)
+        starts = F.filter(places, lambda i: (i == 0) | (F.get(terms, i) != F.get(terms, i - 1)))
+        return _with(starts, lambda starts: F.transform(starts, lambda start, i: F.struct(
+            F.get(terms, start).alias("term"), (F.coalesce(F.get(starts, i + 1), F.size(terms)) - start).alias("n")
+        )))
+
+    terms = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(TERM), 0)
+    return _with(F.sort_array(terms), lambda terms: F.when(F.size(terms) > 0, counted(terms)))
 
 
 class SharedTrees:
@@ -146,8 +131,8 @@ def share(count: Column, total: Column, terms: Column) -> Column:
 def kept_terms(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """(lang, source, term, n, lang_n, first) for the terms that at least ``least_documents`` documents of a
     language hold: occurrences in the group and in the language; ``first`` marks one row of each term."""
-    counts = documents.mapInPandas(count_terms, "lang string, source string, term string, n long, docs long")
-    counts = counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    counts = documents.select("lang", "source", F.explode(term_counts(F.col("text"))).alias("of")).select("lang", "source", "of.*")
+    counts = counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("docs"))
     term = Window.partitionBy("lang", "term")
     counts = counts.select(
         "lang", "source", "term", "n", F.sum("n").over(term).alias("lang_n"), F.sum("docs").over(term).alias("lang_docs"),
