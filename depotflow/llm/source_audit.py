@@ -11,44 +11,60 @@ parallel; prices are whole numbers, so their sums do not depend on the order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.stored import stored
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# terms are runs of ASCII letters and of all other characters from U+0080; A-Z in lower case
+TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 LEAST_DOCUMENTS = 3
 MOST_TERMS_LISTED = 200
 
 SCALE = 1_000_000_000
+COUNTS = "lang string, source string, term binary, n long, docs long"
+HELD_TERMS = 1 << 20  # distinct terms counted in a task before they are passed on
+ROWS_AT_ONCE = 1 << 16
 BLOCK_TERMS = 1 << 14
 BLOCK_COUNTS = 1 << 20  # terms times groups in a block
 GROUPS_A_TASK = 256
 
 
-def _with(value: Column, result: Callable[[Column], Column]) -> Column:
-    """``result(value)`` with ``value`` computed once, however often the result reads it."""
-    return F.transform(F.array(value), result)[0]
-
-
-def term_counts(text: Column) -> Column:
-    """(term, n) for each distinct term of a text: in order, equal terms are runs, and each run is counted
-    by the distance to the next one."""
-
-    def counted(terms: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(terms) - 1)
-        starts = F.filter(places, lambda i: (i == 0) | (F.get(terms, i) != F.get(terms, i - 1)))
-        return _with(starts, lambda starts: F.transform(starts, lambda start, i: F.struct(
-            F.get(terms, start).alias("term"), (F.coalesce(F.get(starts, i + 1), F.size(terms)) - start).alias("n")
-        )))
-
-    terms = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(TERM), 0)
-    return _with(F.sort_array(terms), lambda terms: F.when(F.size(terms) > 0, counted(terms)))
+def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``COUNTS`` of the texts of a task: occurrences and documents of each term, in UTF-8."""
+    n: defaultdict[tuple, Counter] = defaultdict(Counter)
+    docs: defaultdict[tuple, Counter] = defaultdict(Counter)
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for group, times in n.items():
+            for start in range(0, len(times), ROWS_AT_ONCE):
+                terms = list(islice(times, start, start + ROWS_AT_ONCE))
+                columns = [pa.repeat(pa.scalar(name, pa.string()), len(terms)) for name in group]
+                columns += [pa.array(terms, pa.binary())]
+                columns += [pa.array(map(count.__getitem__, terms), pa.int64()) for count in (times, docs[group])]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
+
+    held = 0
+    for batch in batches:
+        for lang, source, text in zip(*(batch[name].to_pylist() for name in ("lang", "source", "text"))):
+            terms, times = text.translate(TERM_BYTES).split(), n[lang, source]
+            held -= len(times)
+            times.update(terms)
+            docs[lang, source].update(set(terms))
+            held += len(times)
+            if held >= HELD_TERMS:
+                yield from counted()
+                n.clear()
+                docs.clear()
+                held = 0
+    yield from counted()
 
 
 class SharedTrees:
@@ -131,8 +147,9 @@ def share(count: Column, total: Column, terms: Column) -> Column:
 def kept_terms(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """(lang, source, term, n, lang_n, first) for the terms that at least ``least_documents`` documents of a
     language hold: occurrences in the group and in the language; ``first`` marks one row of each term."""
-    counts = documents.select("lang", "source", F.explode(term_counts(F.col("text"))).alias("of")).select("lang", "source", "of.*")
-    counts = counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("docs"))
+    counts = documents.select("lang", "source", F.col("text").cast("binary")).mapInArrow(count_terms, COUNTS)
+    counts = counts.groupBy("lang", "source", F.col("term").cast("string").alias("term"))
+    counts = counts.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     term = Window.partitionBy("lang", "term")
     counts = counts.select(
         "lang", "source", "term", "n", F.sum("n").over(term).alias("lang_n"), F.sum("docs").over(term).alias("lang_docs"),
