@@ -102,7 +102,7 @@ def receivables_stream_balance(spark: SparkSession, source_dir: str) -> DataFram
         spark, StreamSource.table_file(source_dir, "ar_ledger"), f"{target}/_checkpoint", f"{target}/table"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{target}/table")
+    return sinks.read_current(spark, f"{target}/table")
 
 
 # Sales ---------------------------------------------------------------------------
@@ -164,7 +164,7 @@ def delivery_stream_daily_net(spark: SparkSession, source_dir: str) -> DataFrame
         spark, sources, f"{target}/_checkpoint", f"{target}/table", f"{target}/late"
     ):
         query.awaitTermination()
-    return spark.read.parquet(f"{target}/table")
+    return sinks.read_current(spark, f"{target}/table")
 
 
 # Shipments and web orders ------------------------------------------------------------
@@ -200,7 +200,7 @@ def shipments_costed(spark: SparkSession, source_dir: str) -> DataFrame:
     profit_jobs.item_profit_month_refresh(t, profit_path, ym="202412")
     target = sinks.table_path(spark, "shipments_costed")
     shipment_jobs.load_shipments_costed(t, profit_path, target, sinks.table_path(spark, "shipments_costed_rejected"))
-    return spark.read.parquet(target).select(*shipment_jobs.COSTED_COLUMNS)
+    return sinks.read_current(spark, target).select(*shipment_jobs.COSTED_COLUMNS)
 
 
 def shipments_costed_own_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def stock_stream_position(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = {n: StreamSource.table_file(source_dir, n) for n in ("stock_move", "delivery_line", "return_line")}
     query = streams.stock_stream_position(spark, sources, f"{target}/_checkpoint", f"{target}/table")
     query.awaitTermination()
-    return spark.read.parquet(f"{target}/table")
+    return sinks.read_current(spark, f"{target}/table")
 
 
 def slow_moving_stock(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Writing reporting tables.
 
 Targets are Parquet folders.  Every write replaces a whole table, replaces one
-slice (a partition folder), or appends; results are fully computed and
-materialised before a replace starts, so a failed job never leaves a target
-half written.
+slice (a partition folder), or appends.
+
+A table that is replaced as a whole lies in versions, ``<table>/v000001-...`` and so on.
+Each replace writes a new version beside the others, and Spark marks it complete as
+its last step.  Readers take the last complete version, so a write that stops at any
+point changes nothing they see.  Old versions stay, for readers that still use them and
+as a way back; remove them by the store's own retention rules.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ CSV_AS_STORED = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+VERSION = re.compile(r"v(\d{6,})-\w+")
+COMPLETE = "_SUCCESS"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate and output tables.
@@ -57,27 +64,71 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Full refresh: replace the whole table in one write (all partitions at once).
+def _hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) of Hadoop's API, which reaches every store that Spark reaches."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the version folders of a table, complete or not, in order."""
+    files, folder = _hadoop_path(spark, path)
+    if not files.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(folder) if status.isDirectory()]
+    return sorted(name for name in names if VERSION.fullmatch(name))
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """Folder for the next version of a table.  It counts once ``complete_version`` or the end of a Spark
+    write has marked it."""
+    last = _versions(spark, path)[-1:]
+    number = int(VERSION.fullmatch(last[0])[1]) + 1 if last else 1
+    return f"{path}/v{number:06d}-{run_id()}"
+
+
+def complete_version(spark: SparkSession, folder: str) -> None:
+    """Make a version the current one.  Spark does this itself at the end of a write."""
+    files, marker = _hadoop_path(spark, f"{folder}/{COMPLETE}")
+    files.create(marker, True).close()
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the last complete version; ``path`` itself for a table without versions."""
+    for name in reversed(_versions(spark, path)):
+        files, marker = _hadoop_path(spark, f"{path}/{name}/{COMPLETE}")
+        if files.exists(marker):
+            return f"{path}/{name}"
+    return path
+
+
+def remove_version(spark: SparkSession, folder: str) -> None:
+    """Delete a version.  Only for a version that the caller made in the same run."""
+    files, made = _hadoop_path(spark, folder)
+    files.delete(made, True)
+
+
+def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> str:
+    """Full refresh: replace the whole table by a new version and return its folder.  Until all rows
+    are written, readers see the old table; ``df`` itself may read it.
 
     With ``partition_by`` the rows are first range-partitioned on that column
     and a hash of the whole row, so a small slice is written by one task as one
     file (not one small file per task and slice), while a slice holding a large
     share of the rows is spread over as many tasks as its size needs."""
+    folder = new_version(df.sparkSession, path)
     if partition_by:
         spread = F.xxhash64(*[F.col(c) for c in df.columns])
-        (
-            df.repartitionByRange(F.col(partition_by), spread)
-            .write.mode("overwrite")
-            .partitionBy(partition_by)
-            .parquet(path)
-        )
+        writer = df.repartitionByRange(F.col(partition_by), spread).write.partitionBy(partition_by)
     else:
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write
+    # the marker is what readers look for, so it is written whatever the session's setting
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    return folder
 
 
 def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").parquet(current_version(df.sparkSession, path))
 
 
 def replace_slice(df: DataFrame, path: str, column: str, value: str) -> int:
@@ -89,6 +140,7 @@ def replace_slice(df: DataFrame, path: str, column: str, value: str) -> int:
     run leaves the previous slice in place.  An empty result clears the slice,
     and a rerun with the same rows gives the same table.
     """
+    path = current_version(df.sparkSession, path)
     rows = df.where(df[column] == value)
     written = Observation(f"slice_{column}")
     (
@@ -111,16 +163,22 @@ def read_table(
 ) -> DataFrame:
     """Read a reporting table back with its declared schema (partition values stay
     text, e.g. '202411' is not turned into a number)."""
+    path = current_version(spark, path)
     reader = spark.read.schema(schema)
     if partition_by:
         reader = reader.option("basePath", path)
     return reader.parquet(path).select(*schema.fieldNames())
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The last complete version of a table, with the schema of its files."""
+    return spark.read.parquet(current_version(spark, path))
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, or no rows if there is none yet; any other failure is raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(current_version(spark, path))
     except AnalysisException as problem:
         if problem.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -130,9 +188,11 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def filesystem_of(path: str):
     """(Arrow file system, path inside it) for a folder given as a plain path,
     a ``file:`` URI, or a URI Arrow's file systems understand (``s3://``,
-    ``hdfs://``, ``gs://``)."""
+    ``hdfs://``, ``gs://``).  Hadoop's name for S3, ``s3a://``, is taken too."""
     from pyarrow import fs
 
+    path = re.sub("^s3[an]://", "s3://", path)
+
     if path.startswith("file:"):
         return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
     if "://" in path:

@@ -55,8 +55,14 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 
 def _overwrite_each_batch(target: str):
+    """Replace the table after each batch.  A stream makes many versions, so it removes those it made
+    itself but for the last two: a reader may still be at the one before."""
+    made: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        made.append(sinks.overwrite_table(batch, target))
+        if len(made) > 2:
+            sinks.remove_version(batch.sparkSession, made.pop(0))
 
     return write
 

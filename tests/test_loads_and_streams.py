@@ -56,14 +56,14 @@ def test_partitioned_overwrite_spreads_a_hot_slice(spark, tmp_path):
     previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        sinks.overwrite_table(df, target, partition_by="ym")
+        written = sinks.overwrite_table(df, target, partition_by="ym")
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
-    files = {d: [f for f in os.listdir(f"{target}/{d}") if f.endswith(".parquet")] for d in os.listdir(target)
+    files = {d: [f for f in os.listdir(f"{written}/{d}") if f.endswith(".parquet")] for d in os.listdir(written)
              if d.startswith("ym=")}
     assert len(files["ym=hot"]) > 1
     assert max(len(v) for k, v in files.items() if k != "ym=hot") <= 2
-    back = spark.read.parquet(target)
+    back = sinks.read_current(spark, target)
     assert _bag(back.select("ym", "id")) == _bag(df)
 
 
@@ -113,7 +113,7 @@ def test_stream_balance_survives_restart(spark, sf001, tmp_path):
     streams.receivables_stream_balance(spark, str(source), ck, target, files_per_batch=1).awaitTermination()
     ledger = spark.read.parquet(f"{sf001}/ar_ledger.parquet")
     expected = streams.finish_receivables_balance(streams.receivables_balance_aggregate(ledger))
-    assert _bag(spark.read.parquet(target)) == _bag(expected)
+    assert _bag(sinks.read_current(spark, target)) == _bag(expected)
 
 
 def test_stream_stock_position_equals_batch(spark, sf001, tmp_path):
@@ -129,7 +129,7 @@ def test_stream_stock_position_equals_batch(spark, sf001, tmp_path):
     streams.stock_stream_position(spark, sources, str(tmp_path / "ck"), target, files_per_batch=1).awaitTermination()
     t = Tables.from_parquet(spark, sf001)
     expected = streams.stock_position_aggregate(stock_ledger(t))
-    assert _bag(spark.read.parquet(target)) == _bag(expected)
+    assert _bag(sinks.read_current(spark, target)) == _bag(expected)
 
 
 def test_order_upsert_equals_latest_per_line(spark, sf001, tmp_path):
@@ -161,7 +161,7 @@ def test_daily_net_stream_counts_late_rows(spark, sf001, tmp_path):
     dl = spark.read.parquet(f"{sf001}/delivery_line.parquet")
     rl = spark.read.parquet(f"{sf001}/return_line.parquet")
     rows = streams.daily_net_rows(dl, rl)
-    assert _bag(spark.read.parquet(target)) == _bag(streams.daily_net_aggregate(rows))
+    assert _bag(sinks.read_current(spark, target)) == _bag(streams.daily_net_aggregate(rows))
     assert spark.read.parquet(late).count() == rows.where(~F.col("on_time")).count() > 0
 
 
@@ -172,3 +172,25 @@ def test_balance_from_written_opening_table(spark, t001, tmp_path):
     receivables.load_receivables_opening(t001, opening)
     written = receivables.load_receivables_balance(t001, opening, str(tmp_path / "balance"))
     assert _bag(written) == _bag(receivables_balance(t001))
+
+
+def test_a_replace_that_stops_half_way_changes_nothing(spark, tmp_path):
+    target = str(tmp_path / "table")
+    old = spark.range(10).withColumn("ym", F.lit("202411"))
+    sinks.overwrite_table(old, target)
+    broken = spark.range(0, 1000, 1, 20).select(
+        F.when(F.col("id") < 900, F.col("id")).otherwise(F.raise_error(F.lit("made-up failure"))).cast("long").alias("id"),
+        F.lit("202412").alias("ym"),
+    )
+    for partition in (None, "ym"):
+        with pytest.raises(Exception, match="made-up failure"):
+            sinks.overwrite_table(broken, target, partition)
+        assert _bag(sinks.read_current(spark, target)) == _bag(old)
+    # a table may be replaced by what is computed from itself
+    doubled = sinks.read_current(spark, target).withColumn("id", F.col("id") * 2)
+    sinks.overwrite_table(doubled, target)
+    assert _bag(sinks.read_current(spark, target)) == _bag(old.withColumn("id", F.col("id") * 2))
+    # slices are replaced and rows appended in the version that readers see
+    sinks.overwrite_table(old, target, "ym")
+    sinks.replace_slice(old.limit(3), target, "ym", "202411")
+    assert sinks.read_table(spark, target, old.schema, "ym").count() == 3

@@ -73,7 +73,7 @@ def test_streams_read_a_folder_of_parts_like_a_file(spark):
     source = streams.StreamSource.table_file(folder, "ar_ledger")
     query = streams.receivables_stream_balance(spark, source, f"{folder}/progress", f"{folder}/balance")
     query.awaitTermination()
-    assert spark.read.parquet(f"{folder}/balance").count() == 3
+    assert sinks.read_current(spark, f"{folder}/balance").count() == 3
 
 
 def test_parent_walk_has_no_limit_on_a_cycle(spark):
