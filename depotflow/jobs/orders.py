@@ -14,8 +14,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from depotflow import sinks
 from depotflow.functions.codes import case_label, code
-from depotflow.functions.dates import is_valid_date_key
-from depotflow.functions.numbers import line_amount
+from depotflow.functions.dates import is_valid_date_key, ym_of_valid_key
+from depotflow.functions.numbers import line_amount, round_half_up
 from depotflow.functions.text import repair_text
 from depotflow.operators import dims
 from depotflow.operators.current import current_order_lines
@@ -69,6 +69,38 @@ def contract_price(contract_is_model: F.Column, package_model, model, package_ch
     return F.when(contract_is_model, model_value).otherwise(chain_value)
 
 
+def contract_price_check(t: Tables) -> DataFrame:
+    """Deliveries billed above and below the contract price, per store and month.
+
+    Bills are in whole won, so a line is wrong from a difference of one won.  A line without a
+    price (unknown store or item, or a missing measure) is counted apart."""
+    store = t.store_account.select(code("chain_no").alias("chain_no"), F.coalesce(code("contract_no") == "2", F.lit(False)).alias("is_model"))
+    item = t.item_master.select(
+        code("item_no").alias("item_no"),
+        *[
+            contract_price(F.lit(is_model), F.col("package_model_price"), F.col("model_price"), F.col("package_chain_price"), F.col("chain_price")).alias(name)
+            for name, is_model in (("model", True), ("chain", False))
+        ],
+    )
+    lines = t.delivery_line.select(
+        code("customer").alias("chain_no"), code("item_no").alias("item_no"), ym_of_valid_key("out_date").alias("ym"), "out_qty", "sub_amt"
+    ).where("ym is not null")
+    price = F.when(F.col("is_model"), F.col("model")).when(~F.col("is_model"), F.col("chain"))
+    difference = F.col("sub_amt") - F.col("out_qty") * price
+    checked = lines.join(store, "chain_no", "left").join(item, "item_no", "left").select("chain_no", "ym", difference.alias("d"))
+    over, under = F.col("d") >= 1, F.col("d") <= -1
+    sums = checked.groupBy("chain_no", "ym").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("d").isNull()).alias("unpriced_lines"),
+        F.count_if(over).alias("over_lines"), F.sum(F.when(over, F.col("d"))).alias("over"),
+        F.count_if(under).alias("under_lines"), F.sum(F.when(under, F.col("d"))).alias("under"),
+    )
+    return sums.select(
+        "chain_no", "ym", "lines", "unpriced_lines",
+        "over_lines", round_half_up(F.coalesce("over", F.lit(0)), 2).alias("over_amt"),
+        "under_lines", round_half_up(F.coalesce("under", F.lit(0)), 2).alias("under_amt"),
+    )
+
+
 def order_sheet_priced(t: Tables, day: str = "20241218") -> DataFrame:
     """The day's order sheet at each store's contract price and tax."""
     lines = current_lines_of_day(t, day).withColumn("store_key", code("chain_no")).withColumn(

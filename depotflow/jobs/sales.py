@@ -9,11 +9,13 @@ aggregation absorbs hot stores and items) and only then join the dimensions.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions.codes import code
+from depotflow import sinks
+from depotflow.functions.codes import code, present
 from depotflow.functions.dates import (
     month_of_key_in_range,
     month_range_keys,
@@ -333,3 +335,50 @@ def item_margin_by_store_month(t: Tables) -> DataFrame:
         margin.alias("gross_margin"),
         ratio_or_null(margin, F.col("net_sub_amt")).alias("margin_rate"),
     )
+
+
+def sales_restatement_history(t: Tables) -> DataFrame:
+    """How the net sales of each store and month grew as rows arrived: per month in which rows became known,
+    their number, their amount, and the amount known by then.
+
+    A row is known from the UTC month of its load time, or from its own month if it was loaded before."""
+    def known(lines: DataFrame, store: str, date: str, sign: int) -> DataFrame:
+        return lines.where(present("item_no")).select(
+            code(store).alias("chain_no"), ym_of_valid_key(date).alias("ym"),
+            F.date_format("reg_dt", "yyyyMM").alias("loaded_ym"), (sign * F.col("sub_amt")).alias("amt"),
+        ).where("ym is not null")
+
+    rows = known(t.delivery_line, "customer", "out_date", 1).union(known(t.return_line, "chain", "ret_date", -1))
+    changes = rows.groupBy("chain_no", "ym", F.greatest("ym", "loaded_ym").alias("known_ym")).agg(
+        F.count(F.lit(1)).alias("new_rows"), F.coalesce(F.sum("amt"), F.lit(0)).alias("change")
+    )
+    so_far = Window.partitionBy("chain_no", "ym").orderBy("known_ym").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.select(
+        "chain_no", "ym", "known_ym", "new_rows", dec(F.col("change"), 2).alias("change_amt"),
+        dec(F.sum("change").over(so_far), 2).alias("known_amt"),
+    )
+
+
+def items_bought_together(t: Tables, min_share: str = "0.001") -> DataFrame:
+    """Pairs of items that share at least ``min_share`` of all delivery slips, with how often each implies
+    the other and how much more often they meet than by chance.
+
+    An item on fewer slips than that is in no such pair, so rare items go before pairs are made; the few that
+    are left bound the pairs of a slip."""
+    slips = t.delivery_line.where(present("item_no")).select("out_no", code("item_no").alias("item_no")).distinct()
+    slips = sinks.materialise(slips)
+    total = slips.select("out_no").distinct().count()
+    enough = F.lit(Decimal(min_share) * total)
+    items = slips.groupBy("item_no").agg(F.count(F.lit(1)).alias("slips")).where(F.col("slips") >= enough)
+    items = sinks.materialise(items)
+    carts = slips.join(items, "item_no", "left_semi").groupBy("out_no").agg(F.sort_array(F.collect_list("item_no")).alias("items"))
+    first = carts.select("items", F.posexplode("items").alias("at", "item_a"))
+    pairs = first.select("item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+    pairs = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("both_slips")).where(F.col("both_slips") >= enough)
+    for side in ("a", "b"):
+        pairs = pairs.join(items.select(F.col("item_no").alias(f"item_{side}"), F.col("slips").alias(f"{side}_slips")), f"item_{side}")
+    both, a, b = (F.col(c).cast("double") for c in ("both_slips", "a_slips", "b_slips"))
+    return pairs.select(
+        "item_a", "item_b", "both_slips", "a_slips", "b_slips",
+        (both / a).alias("a_to_b"), (both / b).alias("b_to_a"), (both * total / (a * b)).alias("lift"),
+    )

@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from depotflow import sinks
 from depotflow.jobs import labour as labour_jobs
 from depotflow.jobs import master as master_jobs
+from depotflow.jobs import matching as matching_jobs
 from depotflow.jobs import orders as order_jobs
 from depotflow.jobs import profit as profit_jobs
 from depotflow.jobs import quality as quality_jobs
+from depotflow.jobs import recall as recall_jobs
 from depotflow.jobs import receivables as receivable_jobs
 from depotflow.jobs import sales as sales_jobs
 from depotflow.jobs import shipments as shipment_jobs
 from depotflow.jobs import stock as stock_jobs
 from depotflow.operators.relational import quarantine_rows
+from depotflow.sources import queries
 from depotflow.sources.tables import Tables
 from depotflow.streaming import jobs as streams
 from depotflow.streaming.jobs import StreamSource
@@ -477,3 +480,50 @@ def web_orders_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def item_margin_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_jobs.item_margin_by_store_month(_tables(spark, source_dir))
+
+
+# Checks, traces and plans over movements ------------------------------------------------
+
+DELIVERIES_OF_A_WAREHOUSE = """
+SELECT customer, COUNT(*) AS lines, CAST(COALESCE(SUM(out_qty), 0) AS DECIMAL(18,3)) AS qty,
+  CAST(COALESCE(SUM(tot_amt), 0) AS DECIMAL(18,2)) AS tot_amt
+FROM deliveries WHERE out_whouse = :whouse_no AND out_date BETWEEN :start AND :end GROUP BY customer
+"""
+DELIVERIES = """
+SELECT rtrim(customer) AS customer, rtrim(out_whouse) AS out_whouse, out_date, out_qty, tot_amt FROM delivery_line
+"""
+
+
+def parameterised_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    values = {"whouse_no": "5000", "start": "20241201", "end": "20241218"}
+    return queries.parameterised_query(
+        _tables(spark, source_dir), DELIVERIES_OF_A_WAREHOUSE, values, {"deliveries": DELIVERIES}
+    )
+
+
+def contract_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_jobs.contract_price_check(_tables(spark, source_dir))
+
+
+def order_delivery_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matching_jobs.order_delivery_match(_tables(spark, source_dir))
+
+
+def stock_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matching_jobs.stock_age(_tables(spark, source_dir))
+
+
+def stock_rebalancing_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matching_jobs.stock_rebalancing_plan(_tables(spark, source_dir))
+
+
+def recall_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recall_jobs.recall_trace(_tables(spark, source_dir))
+
+
+def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_jobs.items_bought_together(_tables(spark, source_dir))
+
+
+def sales_restatement_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_jobs.sales_restatement_history(_tables(spark, source_dir))

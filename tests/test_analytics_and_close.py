@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from depotflow.functions.dates import is_valid_date_key
@@ -41,6 +42,8 @@ def test_forecast_beats_naive_mean(t001):
 
 
 def test_return_model_beats_constant_rate(t001):
+    # the model is scored in a session that has observed a query before
+    t001.spark.range(3).observe(Observation("rows"), F.count(F.lit(1)).alias("n")).collect()
     scored = analytics.return_probability_model(t001)
     units = analytics.return_units(t001)
     rate = units.where(F.col("ym").between("202401", "202409")).agg(F.avg("label")).first()[0]
