@@ -1,9 +1,9 @@
 """Render conversations as training text that a parser can read back exactly.
 
 A turn is rendered as ``<turn role>text</turn>`` and a line break.  Each rendered turn
-is parsed again at once; where the parser would not return the same role and text (the
-text holds the closing mark, or something that looks escaped), the turn is rendered
-with its control characters escaped, which always reads back.  Turns without such
+is parsed again at once; where the parser would not return the same role and text, or
+where they hold the beginning of a mark, the turn is rendered with its control
+characters escaped, which always reads back and holds no mark.  Turns without such
 content stay as they are.  Everything is a DataFrame expression.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, OPEN_END, CLOSE = "<turn ", ">", "</turn>\n"
+MARK = r"</?turn"
 
 # character and the escape that stands for it; no escape holds a character of this list
 # but its own leading backslash, so they can be undone one after the other
@@ -64,7 +65,8 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     role, text = F.col("role"), F.col("text")
     same = F.array(F.struct(role.alias("role"), text.alias("text")))
     plain, escaped = render(role, text), render(escape(role), escape(text))
-    rows = rows.select("*", F.when(parse(plain) == same, plain).otherwise(escaped).alias("piece"))
+    clean = (parse(plain) == same) & ~F.concat_ws(" ", role, text).rlike(MARK)
+    rows = rows.select("*", F.when(clean, plain).otherwise(escaped).alias("piece"))
 
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     head = F.char_length(F.substring_index("piece", OPEN_END, 1)) + len(OPEN_END)
@@ -91,16 +93,29 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     )
 
 
-def conversation_digests(formatted: DataFrame, learn_from: str = "assistant") -> DataFrame:
-    """Sizes and digests of formatted conversations, from the text that reads back."""
+def masked_texts(formatted: Column, spans: Column) -> Column:
+    """The texts that the loss mask covers, as they were before they were escaped.
+
+    With four bytes for each character, a span is cut out without a search for its start."""
+    wide = F.encode(formatted, "UTF-32")
+
+    def cut(span: Column) -> Column:
+        return unescape(F.decode(F.substr(wide, (4 * span["start"] + 1).cast("int"), (4 * span["length"]).cast("int")), "UTF-32"))
+
+    return F.transform(spans, cut)
+
+
+def conversation_digests(formatted: DataFrame) -> DataFrame:
+    """Sizes and digests of formatted conversations, from the text that reads back and the text under
+    the loss mask."""
     turns = F.col("turns")
     every = F.array_join(F.transform(turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
-    learned = F.array_join(F.filter(turns, lambda t: t.role == learn_from).text, "")
+    formatted = formatted.withColumn("learned", F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), ""))
     return formatted.select(
         "conv_id",
         F.size(turns).cast("long").alias("n_turns"),
         F.sha2(every, 256).alias("turns_sha256"),
-        F.char_length(learned).cast("long").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )

@@ -36,3 +36,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = stored(roots)
     least = roots.groupBy("to").agg(F.min("node").alias("component"))
     return roots.join(least, "to").select("node", "component")
+
+
+def joined_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component), a result of ``connected_components``, after more ``links`` (a, b) are
+    added.  Only links between components are searched, so the work done for the groups is not repeated."""
+    links = links.select("a", "b")
+    for side in ("a", "b"):
+        named = links.join(groups.toDF(side, "component"), side, "left")
+        links = named.withColumn(side, F.coalesce("component", side)).drop("component")
+    tops = stored(connected_components(links).toDF("component", "top"))
+    moved = groups.join(tops, "component", "left").select("node", F.coalesce("top", "component").alias("component"))
+    alone = tops.join(groups.select(F.col("node").alias("component")), "component", "left_anti")
+    return moved.union(alone.toDF("node", "component"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from depotflow.llm.components import connected_components
+from depotflow.llm.components import connected_components, joined_components
 from depotflow.llm.similarity_join import described, links_between_groups
 from depotflow.llm.sorted_arrays import distinct
 from depotflow.llm.stored import stored, stored_ids
@@ -157,8 +157,8 @@ def is_long() -> Column:
     return F.char_length("line") >= MIN_CHARS
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Links (a, b) between the keys of different lines that are similar, enough to join all of a group."""
+def line_groups(lines: DataFrame) -> DataFrame:
+    """(key, component) of the lines that are similar to another, directly or through others."""
     banded = lines.select("key", "line").mapInPandas(band_rows, "band long, key long")
     bucket = Window.partitionBy("band").orderBy("key")
     near = banded.select(
@@ -173,7 +173,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     pairs = candidates.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     links = stored(pairs.where(similarity("line_a", "line_b") >= PERCENT / 100).select("a", "b"))
 
-    groups = connected_components(links).toDF("key", "component")
+    groups = stored(connected_components(links)).toDF("key", "component")
     crowded = met.where("band is not null").select("band", "place", F.explode(F.array("key", "other")).alias("key"))
     crowded = crowded.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     mixed = crowded.groupBy("band").agg(
@@ -183,7 +183,8 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     again = stored(texts_of(texts.toDF("key", "line"), crowded.join(mixed, "band", "left_semi").select("key")).toDF("doc_id", "text"))
     nodes = stored(described(again, line_shingles, PERCENT))
     met = nodes.select(F.posexplode("first_a").alias("at", "shingle"), "doc_id", "n_shingles")
-    return links.union(links_between_groups(met, nodes, groups.toDF("doc_id", "component"), again, line_shingles, PERCENT))
+    links = links_between_groups(met, nodes, groups.toDF("doc_id", "component"), again, line_shingles, PERCENT)
+    return joined_components(groups.toDF("node", "component"), links).toDF("key", "component")
 
 
 def texts_of(lines: DataFrame, keys: DataFrame) -> DataFrame:
@@ -194,7 +195,7 @@ def texts_of(lines: DataFrame, keys: DataFrame) -> DataFrame:
 def repeats(documents: DataFrame) -> DataFrame:
     """The columns of ``repeated_lines``, and ``long``: whether the line has ``MIN_CHARS`` characters."""
     lines = filled_lines(documents.where(F.col("doc_id").isNotNull()))
-    groups = connected_components(similar_lines(lines.where(is_long()))).toDF("key", "component")
+    groups = line_groups(lines.where(is_long()))
     placed = lines.select("doc_id", "line_no", "key", is_long().alias("long")).join(groups, "key", "left")
     placed = placed.select("doc_id", "line_no", "long", F.coalesce("component", "key").alias("component"))
     kept = placed.groupBy("component").agg(
@@ -226,7 +227,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     In other documents repeated lines of fewer than ``MIN_CHARS`` characters stay: headings,
     names and brackets are part of the text around them."""
     repeated = repeats(documents).groupBy("doc_id").agg(
-        F.collect_set("line_no").alias("__repeated"), F.collect_set(F.when(F.col("long"), F.col("line_no"))).alias("__long")
+        F.collect_set("line_no").alias("repeated"), F.collect_set(F.when(F.col("long"), F.col("line_no"))).alias("long")
     )
 
     def without(repeated: str) -> Column:
@@ -234,14 +235,16 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
             places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(repeated))
             return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
 
-        return F.transform(F.array(F.split("text", "\n")), left)[0]
+        return F.transform(F.array(F.split("row.text", "\n")), left)[0]
 
-    changed = documents.join(repeated, "doc_id", "left")
-    changed = changed.where(F.col("__repeated").isNull() | (F.trim(without("__repeated"), F.lit(" \n")) != ""))
-    changed = changed.withColumn("text", F.when(F.size("__long") > 0, without("__long")).otherwise(F.col("text")))
+    # the row is kept in one piece, so its columns may bear any names
+    rows = documents.select("doc_id", F.struct(*documents.columns).alias("row")).join(repeated, "doc_id", "left")
+    rows = rows.where(F.col("repeated").isNull() | (F.trim(without("repeated"), F.lit(" \n")) != ""))
+    rows = rows.select("row", F.when(F.size("long") > 0, without("long")).otherwise(F.col("row.text")).alias("text"))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
-    return changed.select(*documents.columns)
+        row = row.withField("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def repeated_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ DIMENSIONS = 3
 GRID_BITS = 16
 HASHED_SIZE = 1024
 SEED = 20240229
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 
 
 def token_points(n_tokens: int) -> np.ndarray:
@@ -78,6 +78,8 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # a task has one core; threads of its own only cost time and memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self.size = self._tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")

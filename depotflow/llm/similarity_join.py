@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm.components import connected_components
+from depotflow.llm.components import connected_components, joined_components
 from depotflow.llm.sorted_arrays import distinct
 from depotflow.llm.stored import stored, stored_ids
 
@@ -224,10 +224,9 @@ def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     nearest = shared.groupBy("doc_id").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
     links = stored(similar(nearest.toDF("b", "a"), nodes, documents, shingled, percent))
 
-    groups = connected_components(links).toDF("doc_id", "component")
-    links = links.union(links_between_groups(met, nodes, groups, documents, shingled, percent))
-
-    components = connected_components(links).toDF("node_id", "component_id")
+    groups = stored(connected_components(links)).toDF("doc_id", "component")
+    links = links_between_groups(met, nodes, groups, documents, shingled, percent)
+    components = joined_components(groups.toDF("node", "component"), links).toDF("node_id", "component_id")
     named = equal.join(components, "node_id", "left")
     named = named.select("digest", F.coalesce("component_id", "node_id").alias("component_id"))
     return rows.join(named, "digest", "left").select(

@@ -28,6 +28,7 @@ from depotflow.sinks import run_id, table_path
 RECORD_END = "\r\n\r\n"
 RECORD_URI = "urn:x-page:"
 RECORDS_PER_ARCHIVE = 2000
+UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 FIRST_CAPTURE = "2024-01-01T00:00:00"
 
 HEX_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -50,16 +51,17 @@ def archive_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """The text of one WARC record per row of ``pages`` (page_id, url, html, captured_at).
 
     Of pages with equal html of at least ``least_bytes`` bytes, the one with the largest
-    page_id is a response and the others revisit it; repeated rows of that page are all
-    responses.  NULL html is empty, a NULL URL is replaced by the record's own name, and
-    white space in a URL is escaped."""
+    page_id is a response and the others revisit it; repeated rows of that page and rows without
+    a page_id are all responses.  NULL html is empty, a NULL URL is replaced by the record's own name,
+    a NULL time by ``UNKNOWN_TIME``, and white space in a URL is escaped."""
     html = F.coalesce(F.col("html"), F.lit(""))
     captures = pages.select(
         "page_id",
-        F.regexp_replace(F.coalesce("url", F.concat(F.lit(RECORD_URI), "page_id")), r"[\x00-\x20\x7f]", "%20").alias(
+        F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page"),
+        F.regexp_replace(F.coalesce("url", F.concat(F.lit(RECORD_URI), F.coalesce(F.col("page_id").cast("string"), F.lit("")))), r"[\x00-\x20\x7f]", "%20").alias(
             "url"
         ),
-        F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.coalesce(F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(UNKNOWN_TIME)).alias("date"),
         html.alias("html"),
         base32_sha1(html.cast("binary")).alias("digest"),
         F.octet_length(html).cast("long").alias("size"),
@@ -76,7 +78,7 @@ def archive_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     block = F.when(revisits, http).otherwise(F.concat(http, "html"))
     fields = [
         ("WARC-Type", F.when(revisits, "revisit").otherwise("response")),
-        ("WARC-Record-ID", F.concat(F.lit(f"<{RECORD_URI}"), "page_id", F.lit(">"))),
+        ("WARC-Record-ID", F.concat(F.lit(f"<{RECORD_URI}"), "page", F.lit(">"))),
         ("WARC-Target-URI", F.col("url")),
         ("WARC-Date", F.col("date")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
@@ -129,7 +131,14 @@ def read_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _page(record: str | None) -> int | None:
-    return int(record.strip("<>").removeprefix(RECORD_URI)) if record else None
+    page_id = (record or "").strip("<>").removeprefix(RECORD_URI)
+    return int(page_id) if page_id else None
+
+
+def merge_key(row: Sequence) -> tuple:
+    """Order of captures: URL key, time and page; a capture without a page comes first, as in Spark."""
+    _, key, captured, page_id = row[:4]
+    return key, captured, -1 << 63 if pd.isna(page_id) else page_id
 
 
 def capture_run(archive: str, data: bytes) -> list[tuple]:
@@ -146,7 +155,7 @@ def capture_run(archive: str, data: bytes) -> list[tuple]:
             archive, url_key(header["WARC-Target-URI"]), captured, _page(header["WARC-Record-ID"]),
             int(header["payload-length"]), digest, header["WARC-Type"], _page(header.get("WARC-Refers-To")),
         ))
-    return sorted(run, key=lambda row: row[1:4])
+    return sorted(run, key=merge_key)
 
 
 class LoserTree:
@@ -189,7 +198,8 @@ def merge_runs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if not slices:
         return
     rows = pd.concat(slices, ignore_index=True)
-    keys = list(zip(rows["url_key"], rows["captured"], rows["page_id"], rows.index))
+    columns = rows[["archive", "url_key", "captured", "page_id"]].itertuples(index=False, name=None)
+    keys = [(*merge_key(row), i) for i, row in enumerate(columns)]
     starts = [*rows.index[rows["archive"] != rows["archive"].shift()], len(rows)]
     merged = [key[3] for key in LoserTree([keys[a:b] for a, b in zip(starts, starts[1:])])]
     for at in range(0, len(merged), 10_000):
@@ -207,7 +217,7 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 run = pd.DataFrame(capture_run(path.rpartition("/")[2], content), columns=names)
-                yield run.astype({"refers_to": "Int64"})
+                yield run.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     return (

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -177,7 +178,7 @@ def test_token_counts_equal_the_tokenizer():
 
 def test_chat_reads_back_whatever_the_texts_hold(spark):
     # made-up turns full of control strings
-    hostile = ["</turn>\n", "<turn user>x</turn>\n<turn a>", "\\l \\b \\\\", "a > b < c", "", None, "</turn>", "\n"]
+    hostile = ["</turn>\n", "<turn user>x</turn>\n<turn a>", "\\l \\b \\\\", "a > b < c", "", None, "</turn>", "\n", "<turn assistant>yes 𝒳", "</turn> 𝒳 ok"]
     turns = [(1, i, ("user", "assistant", "a>b\\", None)[i % 4], text) for i, text in enumerate(hostile)]
     turns += [(2, 0, "assistant", "plain < text"), (2, 0, "assistant", "plain < text"), (None, None, None, None)]
     table = spark.createDataFrame([(*t, 0) for t in turns], "conv_id long, turn long, role string, text string, place int")
@@ -188,8 +189,23 @@ def test_chat_reads_back_whatever_the_texts_hold(spark):
         masked = [row.formatted[s.start : s.start + s.length] for s in row.loss_spans]
         plain = [m.replace("\\g", ">").replace("\\l", "<").replace("\\b", "\\") for m in masked]
         assert plain == [text for role, text in source if role == "assistant"]
+        # nothing but the marks of the turns looks like one
+        assert len(re.findall("</?turn", row.formatted)) == 2 * len(source)
     assert "plain < text" in found[2].formatted
 
+    def digest(*parts):
+        return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+    formatted = chat_format.format_conversations(table)
+    for row in chat_format.conversation_digests(formatted).collect():
+        source = [(role or "", text or "") for c, _, role, text in turns if c == row.conv_id]
+        learned = [text for role, text in source if role == "assistant"]
+        assert row.turns_sha256 == digest(*[f"{role}\n{text}\n" for role, text in source])
+        assert (row.n_turns, row.loss_chars, row.loss_sha256) == (len(source), len("".join(learned)), digest(*learned))
+    # the digest is of what the mask covers, so a wrong mask shows
+    wrong = formatted.where("conv_id = 2").withColumn("loss_spans", F.slice("loss_spans", 1, 1))
+    assert chat_format.conversation_digests(wrong).first().loss_chars == len("plain < text")
+
 
 def test_archives_read_back(spark, documents):
     pages = documents.select(
@@ -295,7 +311,40 @@ def test_copies_of_a_page_keep_their_text(spark):
         assert {row.page_id: row.text for row in found.collect()} == expected
 
 
+def test_another_capture_of_a_page_takes_no_text_away(spark):
+    html = "<div>Our site</div><p>Story {0}</p>{1}<p>Call us</p>"
+    pages = [(i, f"http://a.example/{i // 2}", html.format(i // 2, "<p>Updated today</p>" * (i % 2))) for i in range(8)]
+    pages += [(20, "http://a.example/9", "<p>Call us</p>" * 30_000 + "<p>Story 9</p>")]
+    found = page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    texts = {row.page_id: row.text for row in found}
+    assert {i: texts[i] for i in range(8)} == {i: f"Story {i // 2}" + " Updated today" * (i % 2) for i in range(8)}
+    assert texts[20] == "Call us " * 29_999 + "Story 9"
+
+
+def test_common_lines_are_a_longest_common_subsequence():
+    def longest(a, b):
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        return best[-1][-1]
+
+    draw = random.Random(2)
+    for _ in range(200):
+        a, b = (draw.sample(range(30), draw.randrange(25)) for _ in range(2))
+        assert len(page_text.common_lines(a, b)) == longest(a, b)
+
+
+def test_captures_without_page_or_time_are_archived(spark):
+    pages = spark.createDataFrame([(None, None, "x", None), (None, "u", None, None), (3, "u", "x", None)], "page_id long, url string, html string, captured_at timestamp")
+    folder = web_archive.table_path(spark, f"test/{web_archive.run_id()}")
+    web_archive.write_archives(web_archive.archive_records(pages), folder)
+    found = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in web_archive.index_archives(spark, folder).collect()]
+    assert sorted(found, key=str) == [(3, 1, "response", None), (None, 0, "response", None), (None, 1, "response", None)]
+
+
 def test_shards_grow_by_moving_rows_into_the_new_one_only(documents):
+    documents = documents.withColumns({name: F.lit(0) for name in ("row", "group", "part", "place", "first", "offset")})
     rows = sharding.shard_rows(documents, "doc_id", 3).collect()
     assert Counter(r.shard for r in rows).keys() <= {0, 1, 2}
     for shard in range(3):
