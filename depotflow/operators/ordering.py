@@ -27,9 +27,6 @@ from pyspark.sql import functions as F
 
 from depotflow import sinks
 
-_PART = "__part"
-_POS = "__pos"
-
 
 def index_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "index") -> DataFrame:
     """``df`` with a 0-based ``name`` column: the row's place inside its group of
@@ -38,23 +35,19 @@ def index_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     exact repeats get consecutive numbers in an arbitrary order."""
     cols = [*keys, *order]
     ranged = sinks.materialise(df.repartitionByRange(*cols).sortWithinPartitions(*cols))
-    placed = ranged.select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_POS))
-    spans = placed.groupBy(_PART, *keys).agg(
-        F.min(_POS).alias("__first"), F.count(F.lit(1)).alias("__n")
+    # the row is kept in one piece, so its columns may bear any names
+    placed = ranged.select(
+        F.struct(*df.columns).alias("row"), F.struct(*keys).alias("group"),
+        F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"),
     )
-    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    # the offset side's columns get their own names, so the join needs no
-    # qualified references to two frames of one lineage
+    spans = placed.groupBy("part", "group").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select(
-        F.col(_PART).alias("__o_part"), *[F.col(k).alias(f"__k_{k}") for k in keys], "__first",
-        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"),
-    )
-    cond = [F.col(_PART) == F.col("__o_part")] + [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys]
-    joined = placed.join(offsets, cond, "inner")
-    return joined.select(
-        *df.columns,
-        (F.col("__before") + F.col(_POS) - F.col("__first")).alias(name),
+        F.col("part").alias("of_part"), F.col("group").alias("of_group"),
+        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("offset"),
     )
+    same = (F.col("part") == F.col("of_part")) & F.col("group").eqNullSafe(F.col("of_group"))
+    return placed.join(offsets, same).select("row.*", (F.col("place") + F.col("offset")).alias(name))
 
 
 def assign_pieces(df: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, name: str = "piece") -> DataFrame:
