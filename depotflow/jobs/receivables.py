@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,6 +24,7 @@ from depotflow.functions.dates import (
     month_open_key,
     shift_ym,
     to_date,
+    ym_of_valid_key,
 )
 from depotflow.functions.numbers import dec
 from depotflow.operators import dims
@@ -407,3 +408,23 @@ def receivables_aging(t: Tables, as_of: str | dt.date = "2024-12-18") -> DataFra
     return sums.join(names, "chain_no", "left").select(
         "chain_no", "chain_name", *[dec(F.col(c), 2).alias(c) for c in money]
     )
+
+
+def food_charge_reconciliation(t: Tables) -> DataFrame:
+    """Food charges in the ledger against goods delivered less returns, per store and month, with the
+    difference summed up so far: charges posted a month late even out there."""
+    def monthly(rows: DataFrame, store: str, date: str, delivered: Column, charged: Column) -> DataFrame:
+        rows = rows.select(code(store).alias("chain_no"), ym_of_valid_key(date).alias("ym"), delivered.alias("delivered"), charged.alias("charged"))
+        return rows.where("ym is not null")
+
+    none = F.lit(None).cast(MONEY)
+    rows = monthly(t.delivery_line, "customer", "out_date", F.col("tot_amt"), none)
+    rows = rows.union(monthly(t.return_line, "chain", "ret_date", -F.col("tot_amt"), none))
+    rows = rows.union(monthly(t.ar_ledger, "chain_no", "condate", none, F.col("foodlineamt")))
+    sums = rows.groupBy("chain_no", "ym").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("delivered", "charged")])
+    difference = F.col("charged") - F.col("delivered")
+    so_far = Window.partitionBy("chain_no").orderBy("ym").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sums.select(
+        "chain_no", "ym", dec(F.col("delivered"), 2).alias("delivered_amt"), dec(F.col("charged"), 2).alias("charged_amt"),
+        dec(difference, 2).alias("difference"), dec(F.sum(difference).over(so_far), 2).alias("running_difference"),
+    )

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from depotflow import sinks
 from depotflow.functions.codes import code, present
 from depotflow.functions.dates import (
+    is_valid_date_key,
     month_of_key_in_range,
     month_range_keys,
+    parse_date_key,
     to_date,
     ym_of_valid_key,
 )
-from depotflow.functions.numbers import dec, ratio_or_null, round_half_up
+from depotflow.functions.numbers import dec, div_half_up, ratio_or_null, round_half_up
 from depotflow.operators import dims
 from depotflow.operators.legs import shipment_legs
 from depotflow.sources.schemas import MONEY
@@ -382,3 +384,30 @@ def items_bought_together(t: Tables, min_share: str = "0.001") -> DataFrame:
         "item_a", "item_b", "both_slips", "a_slips", "b_slips",
         (both / a).alias("a_to_b"), (both / b).alias("b_to_a"), (both * total / (a * b)).alias("lift"),
     )
+
+
+def item_price_history(t: Tables) -> DataFrame:
+    """The periods over which each item was billed at one price, on the price list for model contracts and on
+    the one for all other stores.
+
+    A day's price is the one on most of its lines, the higher one on a tie; days without deliveries keep the
+    price before them.  ``lines`` counts all lines of a period's days."""
+    is_model = t.store_account.where(code("contract_no") == "2").select(code("chain_no").alias("chain_no"), F.lit("model").alias("model"))
+    lines = t.delivery_line.where(is_valid_date_key("out_date") & present("item_no") & F.col("sub_amt").isNotNull() & (F.col("out_qty") > 0))
+    lines = lines.select("out_no", "out_seq", "customer", "item_no", "out_date", "sub_amt", "out_qty").dropDuplicates(["out_no", "out_seq"])
+    priced = lines.select(
+        code("customer").alias("chain_no"), code("item_no").alias("item_no"), parse_date_key("out_date").alias("day"),
+        div_half_up(F.col("sub_amt"), F.col("out_qty"), 0).alias("price"),
+    ).join(is_model, "chain_no", "left")
+    key = ["item_no", F.coalesce("model", F.lit("chain")).alias("price_list")]
+    per_price = priced.groupBy(*key, "day", "price").agg(F.count(F.lit(1)).alias("n"))
+    days = per_price.groupBy("item_no", "price_list", "day").agg(F.max(F.struct("n", "price"))["price"].alias("price"), F.sum("n").alias("n"))
+
+    by_day = Window.partitionBy("item_no", "price_list").orderBy("day")
+    starts = ~F.col("price").eqNullSafe(F.lag("price").over(by_day))
+    numbered = days.withColumn("starts", starts).withColumn("period", F.count_if("starts").over(by_day))
+    periods = numbered.groupBy("item_no", "price_list", "period").agg(
+        F.min("day").alias("valid_from"), F.first("price").alias("price"), F.sum("n").alias("lines")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("item_no", "price_list").orderBy("valid_from"))
+    return periods.select("item_no", "price_list", "valid_from", F.date_sub(following, 1).alias("valid_to"), dec(F.col("price"), 2).alias("price"), "lines")

@@ -527,3 +527,11 @@ def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_restatement_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_jobs.sales_restatement_history(_tables(spark, source_dir))
+
+
+def item_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_jobs.item_price_history(_tables(spark, source_dir))
+
+
+def food_charge_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receivable_jobs.food_charge_reconciliation(_tables(spark, source_dir))

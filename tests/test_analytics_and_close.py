@@ -68,6 +68,15 @@ def test_segments_and_anomalies_cover_every_row(t001):
     assert undated.where("delay_days is not null or delay_z != 0 or anomaly_score is null").count() == 0
 
 
+def test_stores_share_the_stock_of_their_warehouse(t001):
+    suggested = analytics.store_item_replenishment_suggestion(t001)
+    shared = suggested.groupBy("whouse_no", "item_no").agg(
+        F.sum("suggested_qty").alias("given"), F.max("available_stock").alias("available"), F.min("suggested_qty").alias("least")
+    )
+    assert shared.where("given > greatest(coalesce(available, 0), 0) or least < 0").count() == 0
+    assert shared.where("given > 0").count() > 0
+
+
 def test_daily_close_runs_every_job(t001, tmp_path):
     result = {r.job: (r.status, r.rows_written) for r in daily_close.daily_close_run(t001, str(tmp_path), "2024-12-18").collect()}
     assert set(result) == {j.name for j in daily_close.DAILY_JOBS}
