@@ -27,7 +27,7 @@ from pyspark.sql.types import DoubleType
 from depotflow.llm.components import connected_components, joined_components
 from depotflow.llm.similarity_join import described, links_between_groups
 from depotflow.llm.sorted_arrays import distinct
-from depotflow.llm.stored import stored, stored_ids
+from depotflow.llm.stored import stored, stored_ids, working_tables
 
 MIN_CHARS = 24
 SHINGLE_CHARS = 8
@@ -159,32 +159,34 @@ def is_long() -> Column:
 
 def line_groups(lines: DataFrame) -> DataFrame:
     """(key, component) of the lines that are similar to another, directly or through others."""
-    banded = lines.select("key", "line").mapInPandas(band_rows, "band long, key long")
-    bucket = Window.partitionBy("band").orderBy("key")
-    near = banded.select(
-        "key", "band", F.row_number().over(bucket).alias("place"),
-        F.first("key").over(bucket).alias("first"), F.lag("key").over(bucket).alias("before"),
-    )
-    met = near.select("band", "place", "key", F.explode(F.array("first", "before")).alias("other")).where("key != other")
-    # in a band of three lines all pairs are compared, so only larger ones are needed again
-    met = stored(met.withColumn("band", F.when(F.col("place") > 2, F.col("band"))))
-    candidates = stored(met.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
-    texts = stored(texts_of(lines, candidates.select(F.explode(F.array("a", "b")).alias("key"))))
-    pairs = candidates.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    links = stored(pairs.where(similarity("line_a", "line_b") >= PERCENT / 100).select("a", "b"))
-
-    groups = stored(connected_components(links)).toDF("key", "component")
-    crowded = met.where("band is not null").select("band", "place", F.explode(F.array("key", "other")).alias("key"))
-    crowded = crowded.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    mixed = crowded.groupBy("band").agg(
-        F.max("place").alias("lines"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    mixed = mixed.where("lines > 3 and low != high").select("band")
-    again = stored(texts_of(texts.toDF("key", "line"), crowded.join(mixed, "band", "left_semi").select("key")).toDF("doc_id", "text"))
-    nodes = stored(described(again, line_shingles, PERCENT))
-    met = nodes.select(F.posexplode("first_a").alias("at", "shingle"), "doc_id", "n_shingles")
-    links = links_between_groups(met, nodes, groups.toDF("doc_id", "component"), again, line_shingles, PERCENT)
-    return joined_components(groups.toDF("node", "component"), links).toDF("key", "component")
+    with working_tables() as keep:
+        banded = lines.select("key", "line").mapInPandas(band_rows, "band long, key long")
+        bucket = Window.partitionBy("band").orderBy("key")
+        near = banded.select(
+            "key", "band", F.row_number().over(bucket).alias("place"),
+            F.first("key").over(bucket).alias("first"), F.lag("key").over(bucket).alias("before"),
+        )
+        met = near.select("band", "place", "key", F.explode(F.array("first", "before")).alias("other")).where("key != other")
+        # in a band of three lines all pairs are compared, so only larger ones are needed again
+        met = keep(met.withColumn("band", F.when(F.col("place") > 2, F.col("band"))))
+        candidates = keep(met.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
+        texts = keep(texts_of(lines, candidates.select(F.explode(F.array("a", "b")).alias("key"))))
+        pairs = candidates.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+        links = keep(pairs.where(similarity("line_a", "line_b") >= PERCENT / 100).select("a", "b"))
+
+        groups = connected_components(links).toDF("key", "component")
+        crowded = met.where("band is not null").select("band", "place", F.explode(F.array("key", "other")).alias("key"))
+        crowded = crowded.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        mixed = crowded.groupBy("band").agg(
+            F.max("place").alias("lines"), F.min("component").alias("low"), F.max("component").alias("high")
+        )
+        mixed = mixed.where("lines > 3 and low != high").select("band")
+        unsettled = crowded.join(mixed, "band", "left_semi").select("key")
+        again = keep(texts_of(texts, unsettled).toDF("doc_id", "text"))
+        nodes = keep(described(again, line_shingles, PERCENT))
+        met = nodes.select(F.posexplode("first_a").alias("at", "shingle"), "doc_id", "n_shingles")
+        links = links_between_groups(met, nodes, groups.toDF("doc_id", "component"), again, line_shingles, PERCENT)
+        return stored(joined_components(groups.toDF("node", "component"), links).toDF("key", "component"))
 
 
 def texts_of(lines: DataFrame, keys: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.components import connected_components, joined_components
 from depotflow.llm.sorted_arrays import distinct
-from depotflow.llm.stored import stored, stored_ids
+from depotflow.llm.stored import stored, stored_ids, working_tables
 
 SHINGLE_WORDS = 3
 PERCENT = 90
@@ -154,19 +154,21 @@ def similar(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, shingled:
 
     Up to the place where the shorter of two lists of first shingles ends, both lists are complete,
     so the shingles found there in one list only are a part of the sets' difference."""
-    second = nodes.select("doc_id", "n_shingles", "first_b")
-    listed = pairs.join(second.toDF("a", "n_a", "of_a"), "a").join(second.toDF("b", "n_b", "of_b"), "b")
-    end = F.least(F.element_at("of_a", -1), F.element_at("of_b", -1))
-    listed = listed.withColumn("end", end).withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-    seen = F.expr("size(filter(of_a, place -> place <= end)) + size(filter(of_b, place -> place <= end))")
-    close = few_apart(seen - 2 * F.col("common"), F.col("n_a") + F.col("n_b"), percent)
-    pairs = stored(listed.where((F.col("common") > 0) & close).select("a", "b"))
-
-    sets = stored(sets_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), shingled))
-    whole = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    both, common = F.size("set_a") + F.size("set_b"), F.size(F.array_intersect("set_a", "set_b"))
-    compared = whole.select("a", "b", both.alias("both"), common.alias("common"))
-    return compared.where(few_apart(F.col("both") - 2 * F.col("common"), F.col("both"), percent)).select("a", "b")
+    with working_tables() as keep:
+        second = nodes.select("doc_id", "n_shingles", "first_b")
+        listed = pairs.join(second.toDF("a", "n_a", "of_a"), "a").join(second.toDF("b", "n_b", "of_b"), "b")
+        end = F.least(F.element_at("of_a", -1), F.element_at("of_b", -1))
+        listed = listed.withColumn("end", end).withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+        seen = F.expr("size(filter(of_a, place -> place <= end)) + size(filter(of_b, place -> place <= end))")
+        close = few_apart(seen - 2 * F.col("common"), F.col("n_a") + F.col("n_b"), percent)
+        pairs = keep(listed.where((F.col("common") > 0) & close).select("a", "b"))
+
+        sets = keep(sets_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), shingled))
+        whole = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        both, common = F.size("set_a") + F.size("set_b"), F.size(F.array_intersect("set_a", "set_b"))
+        compared = whole.select("a", "b", both.alias("both"), common.alias("common"))
+        close = few_apart(F.col("both") - 2 * F.col("common"), F.col("both"), percent)
+        return stored(compared.where(close).select("a", "b"))
 
 
 def meeting(firsts: DataFrame, percent: int) -> DataFrame:
@@ -195,12 +197,13 @@ def links_between_groups(
 
     ``nodes`` are rows of ``described``; ``met`` has their first shingles in the first order, at
     least those that two nodes share."""
-    columns = ["shingle", "at", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")]
-    pairs = stored(meeting(met.join(groups, "doc_id", "left").select(*columns), percent))
-    paired = stored_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    again = nodes.join(paired, "doc_id", "left_semi").join(groups, "doc_id", "left")
-    again = again.select("*", F.posexplode("first_b").alias("at", "shingle")).select(*columns)
-    return similar(pairs.join(meeting(again, percent), ["a", "b"], "left_semi"), nodes, documents, shingled, percent)
+    with working_tables() as keep:
+        columns = ["shingle", "at", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")]
+        pairs = keep(meeting(met.join(groups, "doc_id", "left").select(*columns), percent))
+        paired = stored_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+        again = nodes.join(paired, "doc_id", "left_semi").join(groups, "doc_id", "left")
+        again = again.select("*", F.posexplode("first_b").alias("at", "shingle")).select(*columns)
+        return similar(pairs.join(meeting(again, percent), ["a", "b"], "left_semi"), nodes, documents, shingled, percent)
 
 
 def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -210,30 +213,30 @@ def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     similarity of at least ``percent`` percent; a component is named by its smallest doc_id.
     Texts without words (NULL too) link with nothing.  doc_id must be unique and not NULL: a
     row without an id has no component.  Other columns are ignored."""
-    shingled = partial(shingle_set, length=shingle_words)
-    rows = stored(described(documents, shingled, percent))
-    filled = rows.where("n_shingles > 0 and doc_id is not null")
-    equal = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("node_id"), F.count(F.lit(1)).alias("n")))
-    copies = filled.select("digest", "doc_id").join(equal.where("n > 1"), "digest").where("doc_id != node_id")
-    nodes = filled.join(stored_ids(copies.select("doc_id")), "doc_id", "left_anti")
-
-    met = nodes.select(F.posexplode("first_a").alias("at", "shingle"), "doc_id", "n_shingles")
-    leaders = met.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n"))
-    met = stored(met.join(leaders.where("n > 1").drop("n"), "shingle"))
-    shared = met.where("doc_id != leader").groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("n"))
-    nearest = shared.groupBy("doc_id").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
-    links = stored(similar(nearest.toDF("b", "a"), nodes, documents, shingled, percent))
-
-    groups = stored(connected_components(links)).toDF("doc_id", "component")
-    links = links_between_groups(met, nodes, groups, documents, shingled, percent)
-    components = joined_components(groups.toDF("node", "component"), links).toDF("node_id", "component_id")
-    named = equal.join(components, "node_id", "left")
-    named = named.select("digest", F.coalesce("component_id", "node_id").alias("component_id"))
-    return rows.join(named, "digest", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-    )
+    with working_tables() as keep:
+        shingled = partial(shingle_set, length=shingle_words)
+        rows = keep(described(documents, shingled, percent))
+        filled = rows.where("n_shingles > 0 and doc_id is not null")
+        equal = keep(filled.groupBy("digest").agg(F.min("doc_id").alias("node_id"), F.count(F.lit(1)).alias("n")))
+        copies = filled.select("digest", "doc_id").join(equal.where("n > 1"), "digest").where("doc_id != node_id")
+        nodes = filled.join(stored_ids(copies.select("doc_id")), "doc_id", "left_anti")
+
+        met = nodes.select(F.posexplode("first_a").alias("at", "shingle"), "doc_id", "n_shingles")
+        leaders = met.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n"))
+        met = keep(met.join(leaders.where("n > 1").drop("n"), "shingle"))
+        shared = met.where("doc_id != leader").groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("n"))
+        nearest = shared.groupBy("doc_id").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
+        links = similar(nearest.toDF("b", "a"), nodes, documents, shingled, percent)
+
+        groups = connected_components(links).toDF("doc_id", "component")
+        links = links_between_groups(met, nodes, groups, documents, shingled, percent)
+        components = joined_components(groups.toDF("node", "component"), links).toDF("node_id", "component_id")
+        named = equal.join(components, "node_id", "left")
+        named = named.select("digest", F.coalesce("component_id", "node_id").alias("component_id"))
+        component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+        return stored(
+            rows.join(named, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+        )
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.sinks import run_id, table_path
@@ -10,17 +13,44 @@ from depotflow.sinks import run_id, table_path
 BROADCAST_ROWS = 1_000_000  # of one number each: some 40 MB as a hash table
 
 
-def stored(df: DataFrame) -> DataFrame:
+def _place(spark: SparkSession, folder: str) -> tuple:
+    """The file system of a folder and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
     """``df`` computed once and read back.  A table keeps nothing of the plan that made it, so
     loops can go on for any number of rounds.  Spark deletes it when the driver ends."""
     spark = df.sparkSession
-    folder = table_path(spark, f"intermediate/{run_id()}")
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    folder = folder or table_path(spark, f"intermediate/{run_id()}")
+    files, path = _place(spark, folder)
+    files.deleteOnExit(path)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a frame until the end of the block.
+
+    Large tables then take space only while they are needed.  What the block returns must
+    be ``stored`` itself, as its plan can no longer read them."""
+    made: list[tuple[SparkSession, str]] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        folder = table_path(df.sparkSession, f"intermediate/{run_id()}")
+        made.append((df.sparkSession, folder))
+        return stored(df, folder)
+
+    try:
+        yield keep
+    finally:
+        for spark, folder in made:
+            files, path = _place(spark, folder)
+            files.delete(path, True)
+
+
 def stored_ids(ids: DataFrame) -> DataFrame:
     """The distinct rows of a one-column frame of numbers, stored.  Up to ``BROADCAST_ROWS`` of
     them are sent to every task, so that a large table need not be shuffled to be filtered by

@@ -111,7 +111,7 @@ def judge_urls(urls: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame
     # the two slashes tell an address from a URL, so that no URL is taken for its own address
     address = F.concat(F.lit("//"), usual_address(F.col("url")))
     edges = links.union(known.select("url", address).where(address != "//"))
-    components = stored(connected_components(edges.toDF("a", "b")).toDF("url", "component"))
+    components = connected_components(edges.toDF("a", "b")).toDF("url", "component")
     blocked = ruled.where("verdict = 'block'").join(components, "url").select("component").distinct()
     aliases = components.join(blocked, "component").select("url", F.lit("block").alias("passed_on"))
     return (
