@@ -161,6 +161,22 @@ def test_benchmark_items_are_found_wherever_they_stand(spark, least):
     assert decontamination.find_benchmark_items(documents.limit(0), benchmark.limit(0)).count() == 0
 
 
+def test_items_of_few_words_are_found_as_whole_sequences(spark):
+    texts = {1: "Red kites, above the quiet harbour today", 2: "kites red", 3: "the quiet", 4: "", 5: None, 6: "the very quiet sea"}
+    items = {"a": "red kites", "b": "The quiet!", "c": "sea", "d": "above the quiet harbour", "e": "", "f": None,
+             "g": "kites above the quiet harbour"}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
+
+    def words(text):
+        return " " + " ".join(re.findall(r"\w+", (text or "").lower())) + " "
+
+    expected = {(d, i) for d, text in texts.items() for i, item in items.items() if words(item).strip() and words(item) in words(text)}
+    found = decontamination.find_benchmark_items(documents, benchmark).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == expected and len(found) == len(expected)
+    assert {row.doc_id for row in decontamination.drop_contaminated(documents, benchmark).collect()} == {2, 3, 4, 5, 6}
+
+
 def test_token_counts_equal_the_tokenizer():
     from tokenizers import Tokenizer, models, pre_tokenizers
 
