@@ -141,3 +141,84 @@ def stock_rebalancing_plan(t: Tables, as_of: str | dt.date = "2024-12-18") -> Da
         "item_no", F.col("left.whouse_no").alias("from_whouse"), F.col("right.whouse_no").alias("to_whouse"),
         dec(F.col("qty"), 3).alias("move_qty"),
     )
+
+
+def _stacked_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Which days' deliveries the returns of each day use up, the last delivered first.
+
+    ``days`` has ``keys``, ``day``, ``delivered`` and ``returned``.  Returns ``keys``, ``return_date``, ``day``
+    (of the delivery) and ``start`` and ``end``, the stretch used of that day's quantity.
+
+    What is delivered and not yet returned is a pile: a day's delivery lies on top of it and a day's
+    returns take from the top.  Only totals of days are piled up, so the pile of a group
+    has at most one entry for each day, however many lines there are."""
+    pile = f"array<struct<day: date, low: {TOTAL}, high: {TOTAL}>>"
+    taken = f"array<struct<return_date: date, day: date, start: {TOTAL}, end: {TOTAL}>>"
+
+    def next_day(state: Column, today: Column) -> Column:
+        height = F.coalesce(F.get(state["pile"], F.size(state["pile"]) - 1)["high"], F.lit(0).cast(TOTAL))
+        top = (height + today["delivered"]).cast(TOTAL)
+        rest = F.greatest((top - today["returned"]).cast(TOTAL), F.lit(0).cast(TOTAL))
+        arrived = F.struct(today["day"].alias("day"), height.alias("low"), top.alias("high"))
+        higher = F.concat(state["pile"], F.when(today["delivered"] > 0, F.array(arrived)).otherwise(F.array().cast(pile)))
+        used = F.transform(
+            F.filter(higher, lambda part: part["high"] > rest),
+            lambda part: F.struct(
+                today["day"].alias("return_date"), part["day"].alias("day"),
+                (F.greatest(part["low"], rest) - part["low"]).cast(TOTAL).alias("start"),
+                (part["high"] - part["low"]).cast(TOTAL).alias("end"),
+            ),
+        )
+        left = F.transform(
+            F.filter(higher, lambda part: part["low"] < rest),
+            lambda part: F.struct(part["day"].alias("day"), part["low"].alias("low"), F.least(part["high"], rest).alias("high")),
+        )
+        return F.struct(left.alias("pile"), F.concat(state["taken"], used).alias("taken"))
+
+    nothing = F.struct(F.array().cast(pile).alias("pile"), F.array().cast(taken).alias("taken"))
+    in_order = F.sort_array(F.collect_list(F.struct("day", "delivered", "returned")))
+    piled = days.groupBy(*keys).agg(in_order.alias("days"), F.max("returned").alias("most")).where("most > 0")
+    return piled.select(*keys, F.inline(F.aggregate("days", nothing, next_day, lambda state: state["taken"])))
+
+
+def return_credit_trace(t: Tables) -> DataFrame:
+    """The deliveries that returned goods came from, with the price credited and the price paid.
+
+    Per store and item, a day's returns use up delivered quantity that was not returned yet, the last
+    delivered first (lines of one day arrive in order of slip and line number).  Returned quantity that no
+    delivery covers has no delivery line.  Rows without a valid date, an item, a net
+    amount or a quantity above 0 are left out; a repeated delivery line counts once."""
+    keys = ["chain_no", "item_no"]
+    by_day = [*keys, "day"]
+    lines = t.delivery_line.where(is_valid_date_key("out_date") & present("item_no") & (F.col("out_qty") > 0) & F.col("sub_amt").isNotNull())
+    lines = lines.dropDuplicates(["out_no", "out_seq"]).select(
+        code("customer").alias("chain_no"), code("item_no").alias("item_no"), parse_date_key("out_date").alias("day"),
+        "out_no", "out_seq", "out_qty", "sub_amt",
+    )
+    credits = t.return_line.where(is_valid_date_key("ret_date") & present("item_no") & (F.col("ret_qty") > 0) & F.col("sub_amt").isNotNull())
+    credits = credits.groupBy(
+        code("chain").alias("chain_no"), code("item_no").alias("item_no"), parse_date_key("ret_date").alias("day")
+    ).agg(F.sum("ret_qty").cast(TOTAL).alias("returned"), F.sum("sub_amt").alias("credit"))
+
+    delivered = lines.groupBy(*by_day).agg(F.sum("out_qty").cast(TOTAL).alias("delivered"))
+    days = delivered.join(credits.drop("credit"), by_day, "full").fillna(0, ["delivered", "returned"])
+    used = _stacked_days(days, keys)
+
+    paid = F.struct("out_no", "out_seq", (F.col("sub_amt").cast("double") / F.col("out_qty").cast("double")).alias("paid_price"))
+    lines = lines.withColumn("end", running_end("out_qty", by_day, ["out_no", "out_seq"])).select(
+        *by_day, paid.alias("row"), (F.col("end") - F.col("out_qty")).cast(TOTAL).alias("start"), "end"
+    )
+    # only days of which something came back are cut into lines
+    lines = lines.join(used.select(*by_day).distinct(), by_day, "left_semi")
+    traced = overlaps(lines, used.select(*by_day, F.struct("return_date").alias("row"), "start", "end"), by_day)
+    traced = traced.select(*keys, "right.return_date", "left.out_no", "left.out_seq", "left.paid_price", "qty")
+
+    credits = credits.withColumnRenamed("day", "return_date")
+    covered = used.groupBy(*keys, "return_date").agg(F.sum(F.col("end") - F.col("start")).alias("covered"))
+    open_qty = F.col("returned") - F.coalesce("covered", F.lit(0))
+    unknown = credits.join(covered, [*keys, "return_date"], "left").select(*keys, "return_date", open_qty.alias("qty")).where("qty > 0")
+    found = traced.unionByName(unknown, allowMissingColumns=True).join(credits, [*keys, "return_date"])
+    return found.select(
+        *keys, "return_date", "out_no", "out_seq", dec(F.col("qty"), 3).alias("returned_qty"),
+        (F.col("credit").cast("double") / F.col("returned").cast("double")).alias("credit_price"), "paid_price",
+    )

@@ -9,10 +9,12 @@ folder (see ``depotflow.sinks.shared_dir``) and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow import sinks
+from depotflow.jobs import copies, costing
 from depotflow.jobs import labour as labour_jobs
 from depotflow.jobs import master as master_jobs
 from depotflow.jobs import matching as matching_jobs
@@ -535,3 +537,20 @@ def item_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def food_charge_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return receivable_jobs.food_charge_reconciliation(_tables(spark, source_dir))
+
+
+def average_cost_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    return costing.average_cost_close(_tables(spark, source_dir))
+
+
+def return_credit_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matching_jobs.return_credit_trace(_tables(spark, source_dir))
+
+
+def table_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return copies.table_comparison(_tables(spark, source_dir))
+
+
+def shareable_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A copy that stands alone: its secret is forgotten."""
+    return copies.shareable_copy(_tables(spark, source_dir), _fresh(spark, "shareable_copy"), secrets.token_bytes(32))
