@@ -42,9 +42,9 @@ def overlaps(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
     one to start at or before it, if it has not ended there."""
     points = []
     for name, side in (("left", left), ("right", right)):
-        side = side.where(F.col("start") < F.col("end"))
-        points.append(side.select(*keys, F.col("start").alias("at"), F.struct("row", "end").alias(name)))
-        points.append(side.select(*keys, F.col("end").alias("at")))
+        row = F.struct("row", "end")
+        opened, closed = F.struct(F.col("start").alias("at"), row.alias(name)), F.struct(F.col("end").alias("at"), F.when(F.lit(False), row).alias(name))
+        points.append(side.where(F.col("start") < F.col("end")).select(*keys, F.inline(F.array(opened, closed))))
     cuts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), points)
     place = Window.partitionBy(*keys).orderBy("at")
     pieces = cuts.select(
@@ -147,7 +147,8 @@ def _stacked_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Which days' deliveries the returns of each day use up, the last delivered first.
 
     ``days`` has ``keys``, ``day``, ``delivered`` and ``returned``.  Returns ``keys``, ``return_date``, ``day``
-    (of the delivery) and ``start`` and ``end``, the stretch used of that day's quantity.
+    (of the delivery) and ``start`` and ``end``, the stretch used of that day's quantity.  What no delivery
+    covers has no ``day``.
 
     What is delivered and not yet returned is a pile: a day's delivery lies on top of it and a day's
     returns take from the top.  Only totals of days are piled up, so the pile of a group
@@ -158,7 +159,8 @@ def _stacked_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     def next_day(state: Column, today: Column) -> Column:
         height = F.coalesce(F.get(state["pile"], F.size(state["pile"]) - 1)["high"], F.lit(0).cast(TOTAL))
         top = (height + today["delivered"]).cast(TOTAL)
-        rest = F.greatest((top - today["returned"]).cast(TOTAL), F.lit(0).cast(TOTAL))
+        below = (top - today["returned"]).cast(TOTAL)
+        rest = F.greatest(below, F.lit(0).cast(TOTAL))
         arrived = F.struct(today["day"].alias("day"), height.alias("low"), top.alias("high"))
         higher = F.concat(state["pile"], F.when(today["delivered"] > 0, F.array(arrived)).otherwise(F.array().cast(pile)))
         used = F.transform(
@@ -173,11 +175,16 @@ def _stacked_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.filter(higher, lambda part: part["low"] < rest),
             lambda part: F.struct(part["day"].alias("day"), part["low"].alias("low"), F.least(part["high"], rest).alias("high")),
         )
-        return F.struct(left.alias("pile"), F.concat(state["taken"], used).alias("taken"))
+        missing = F.struct(
+            today["day"].alias("return_date"), F.lit(None).cast("date").alias("day"),
+            F.lit(0).cast(TOTAL).alias("start"), (-below).cast(TOTAL).alias("end"),
+        )
+        uncovered = F.when(below < 0, F.array(missing)).otherwise(F.array().cast(taken))
+        return F.struct(left.alias("pile"), F.concat(state["taken"], used, uncovered).alias("taken"))
 
     nothing = F.struct(F.array().cast(pile).alias("pile"), F.array().cast(taken).alias("taken"))
     in_order = F.sort_array(F.collect_list(F.struct("day", "delivered", "returned")))
-    piled = days.groupBy(*keys).agg(in_order.alias("days"), F.max("returned").alias("most")).where("most > 0")
+    piled = days.groupBy(*keys).agg(in_order.alias("days"))
     return piled.select(*keys, F.inline(F.aggregate("days", nothing, next_day, lambda state: state["taken"])))
 
 
@@ -190,16 +197,17 @@ def return_credit_trace(t: Tables) -> DataFrame:
     amount or a quantity above 0 are left out; a repeated delivery line counts once."""
     keys = ["chain_no", "item_no"]
     by_day = [*keys, "day"]
-    lines = t.delivery_line.where(is_valid_date_key("out_date") & present("item_no") & (F.col("out_qty") > 0) & F.col("sub_amt").isNotNull())
-    lines = lines.dropDuplicates(["out_no", "out_seq"]).select(
-        code("customer").alias("chain_no"), code("item_no").alias("item_no"), parse_date_key("out_date").alias("day"),
-        "out_no", "out_seq", "out_qty", "sub_amt",
-    )
     credits = t.return_line.where(is_valid_date_key("ret_date") & present("item_no") & (F.col("ret_qty") > 0) & F.col("sub_amt").isNotNull())
     credits = credits.groupBy(
         code("chain").alias("chain_no"), code("item_no").alias("item_no"), parse_date_key("ret_date").alias("day")
     ).agg(F.sum("ret_qty").cast(TOTAL).alias("returned"), F.sum("sub_amt").alias("credit"))
 
+    lines = t.delivery_line.where(is_valid_date_key("out_date") & (F.col("out_qty") > 0) & F.col("sub_amt").isNotNull()).select(
+        code("customer").alias("chain_no"), code("item_no").alias("item_no"), parse_date_key("out_date").alias("day"),
+        "out_no", "out_seq", "out_qty", "sub_amt",
+    )
+    # most items of a store never come back, so their deliveries go no further than this
+    lines = lines.join(credits.select(*keys).distinct(), keys, "left_semi").dropDuplicates(["out_no", "out_seq"])
     delivered = lines.groupBy(*by_day).agg(F.sum("out_qty").cast(TOTAL).alias("delivered"))
     days = delivered.join(credits.drop("credit"), by_day, "full").fillna(0, ["delivered", "returned"])
     used = _stacked_days(days, keys)
@@ -208,17 +216,11 @@ def return_credit_trace(t: Tables) -> DataFrame:
     lines = lines.withColumn("end", running_end("out_qty", by_day, ["out_no", "out_seq"])).select(
         *by_day, paid.alias("row"), (F.col("end") - F.col("out_qty")).cast(TOTAL).alias("start"), "end"
     )
-    # only days of which something came back are cut into lines
-    lines = lines.join(used.select(*by_day).distinct(), by_day, "left_semi")
-    traced = overlaps(lines, used.select(*by_day, F.struct("return_date").alias("row"), "start", "end"), by_day)
-    traced = traced.select(*keys, "right.return_date", "left.out_no", "left.out_seq", "left.paid_price", "qty")
-
-    credits = credits.withColumnRenamed("day", "return_date")
-    covered = used.groupBy(*keys, "return_date").agg(F.sum(F.col("end") - F.col("start")).alias("covered"))
-    open_qty = F.col("returned") - F.coalesce("covered", F.lit(0))
-    unknown = credits.join(covered, [*keys, "return_date"], "left").select(*keys, "return_date", open_qty.alias("qty")).where("qty > 0")
-    found = traced.unionByName(unknown, allowMissingColumns=True).join(credits, [*keys, "return_date"])
-    return found.select(
+    covered = used.where("day is not null").select(*by_day, F.struct("return_date").alias("row"), "start", "end")
+    traced = overlaps(lines, covered, by_day).select(*keys, "right.return_date", "left.out_no", "left.out_seq", "left.paid_price", "qty")
+    unknown = used.where("day is null").select(*keys, "return_date", F.col("end").alias("qty"))
+    found = traced.unionByName(unknown, allowMissingColumns=True)
+    return found.join(credits.withColumnRenamed("day", "return_date"), [*keys, "return_date"]).select(
         *keys, "return_date", "out_no", "out_seq", dec(F.col("qty"), 3).alias("returned_qty"),
         (F.col("credit").cast("double") / F.col("returned").cast("double")).alias("credit_price"), "paid_price",
     )
