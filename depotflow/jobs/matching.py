@@ -157,11 +157,10 @@ def _stacked_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     taken = f"array<struct<return_date: date, day: date, start: {TOTAL}, end: {TOTAL}>>"
 
     def next_day(state: Column, today: Column) -> Column:
-        height = F.coalesce(F.get(state["pile"], F.size(state["pile"]) - 1)["high"], F.lit(0).cast(TOTAL))
-        top = (height + today["delivered"]).cast(TOTAL)
+        top = (state["height"] + today["delivered"]).cast(TOTAL)
         below = (top - today["returned"]).cast(TOTAL)
         rest = F.greatest(below, F.lit(0).cast(TOTAL))
-        arrived = F.struct(today["day"].alias("day"), height.alias("low"), top.alias("high"))
+        arrived = F.struct(today["day"].alias("day"), state["height"].alias("low"), top.alias("high"))
         higher = F.concat(state["pile"], F.when(today["delivered"] > 0, F.array(arrived)).otherwise(F.array().cast(pile)))
         used = F.transform(
             F.filter(higher, lambda part: part["high"] > rest),
@@ -180,9 +179,13 @@ def _stacked_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.lit(0).cast(TOTAL).alias("start"), (-below).cast(TOTAL).alias("end"),
         )
         uncovered = F.when(below < 0, F.array(missing)).otherwise(F.array().cast(taken))
-        return F.struct(left.alias("pile"), F.concat(state["taken"], used, uncovered).alias("taken"))
+        back = today["returned"] > 0
+        return F.struct(
+            rest.alias("height"), F.when(back, left).otherwise(higher).alias("pile"),
+            F.when(back, F.concat(state["taken"], used, uncovered)).otherwise(state["taken"]).alias("taken"),
+        )
 
-    nothing = F.struct(F.array().cast(pile).alias("pile"), F.array().cast(taken).alias("taken"))
+    nothing = F.struct(F.lit(0).cast(TOTAL).alias("height"), F.array().cast(pile).alias("pile"), F.array().cast(taken).alias("taken"))
     in_order = F.sort_array(F.collect_list(F.struct("day", "delivered", "returned")))
     piled = days.groupBy(*keys).agg(in_order.alias("days"))
     return piled.select(*keys, F.inline(F.aggregate("days", nothing, next_day, lambda state: state["taken"])))
