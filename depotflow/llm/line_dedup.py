@@ -8,7 +8,8 @@ distributed union-find joins links into groups, of which the first line stays.
 
 Where a band brings together more lines than that compares, and they are not all in one
 group yet, the lines are searched again by their rarest shingles.  That search misses no
-pair of different groups, however many lines share a long passage.
+pair of different groups, however many lines share a long passage.  Small sketches of the sets
+rule out most pairs that only share a passage before they are formed.
 
 At the least similarity one pair in six hundred is missed, at 0.9 none in a million.
 Lines are told apart by a 64-bit hash of their normalised text.
@@ -33,6 +34,7 @@ MIN_CHARS = 24
 SHINGLE_CHARS = 8
 PERCENT = 80
 BANDS, ROWS = 16, 5
+SKETCH_WORDS = 8  # 512 bits tell most lines on one template apart before they are paired
 BLOCK_LINES, BLOCK_CHARS = 4096, 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 EMPTY = np.uint64((1 << 45) - 1)
@@ -183,8 +185,8 @@ def line_groups(lines: DataFrame) -> DataFrame:
         mixed = mixed.where("lines > 3 and low != high").select("band")
         unsettled = crowded.join(mixed, "band", "left_semi").select("key")
         again = keep(texts_of(texts, unsettled).toDF("doc_id", "text"))
-        nodes = keep(described(again, line_shingles, PERCENT))
-        met = nodes.select(F.posexplode("first_a").alias("at", "shingle"), "doc_id", "n_shingles")
+        nodes = keep(described(again, line_shingles, PERCENT, SKETCH_WORDS))
+        met = nodes.select(F.posexplode("first_a").alias("at", "shingle"), "doc_id", "n_shingles", "sketch")
         links = links_between_groups(met, nodes, groups.toDF("doc_id", "component"), again, line_shingles, PERCENT)
         return stored(joined_components(groups.toDF("node", "component"), links).toDF("key", "component"))
 

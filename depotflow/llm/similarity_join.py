@@ -39,6 +39,7 @@ BLOCK_SHINGLES = 1 << 21
 MOST_FREQUENT = 1 << 18
 
 WORD_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 
 
@@ -116,8 +117,19 @@ def first_shingles(shingles: np.ndarray, percent: int, frequent: np.ndarray, pow
     return [np.sort(place)[:needed].view(np.int64) for place in places]
 
 
-def described(documents: DataFrame, shingled: Shingler, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, first_a, first_b): what the search needs of each text."""
+def parity_sketch(shingles: np.ndarray, words: int) -> np.ndarray:
+    """``words`` numbers of 64 bits, each bit telling whether an odd number of shingles falls on it.
+
+    A shingle in one of two sets only turns one bit, so the sketches of two sets never differ in more bits
+    than the sets differ in shingles."""
+    bits = _mixed(shingles, MULTIPLIER) % np.uint64(64 * words)
+    odd = np.bincount(bits.astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def described(documents: DataFrame, shingled: Shingler, percent: int, sketch_words: int = 0) -> DataFrame:
+    """(doc_id, n_shingles, digest, first_a, first_b): what the search needs of each text; with
+    ``sketch_words`` also ``sketch``, a struct of that many numbers."""
     known = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, shingled))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,11 +142,15 @@ def described(documents: DataFrame, shingled: Shingler, percent: int) -> DataFra
                 "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                 "first_a": [first[0] for first in firsts],
                 "first_b": [first[1] for first in firsts],
+                **({"sketch": [parity_sketch(shingles, sketch_words) for shingles in sets]} if sketch_words else {}),
             })
 
     kind = dict(documents.dtypes)["doc_id"]
     schema = f"doc_id {kind}, n_shingles long, digest binary, first_a array<long>, first_b array<long>"
-    return documents.select("doc_id", "text").mapInPandas(describe, schema)
+    if not sketch_words:
+        return documents.select("doc_id", "text").mapInPandas(describe, schema)
+    rows = documents.select("doc_id", "text").mapInPandas(describe, f"{schema}, sketch array<long>")
+    return rows.withColumn("sketch", F.struct(*[F.get("sketch", F.lit(i)).alias(f"w{i}") for i in range(sketch_words)]))
 
 
 def sets_of(documents: DataFrame, wanted: DataFrame, shingled: Shingler) -> DataFrame:
@@ -176,15 +192,23 @@ def meeting(firsts: DataFrame, percent: int) -> DataFrame:
 
     ``firsts`` has a row for each first shingle: (shingle, at, doc_id, n_shingles, component), with
     ``at`` of the document's shingles before it.  None of those is in the other set if this is the
-    first common shingle, so one of the two documents must have it in the first half of its list."""
+    first common shingle, so one of the two documents must have it in the first half of its list.
+    If there is a column ``sketch``, pairs whose sketches differ too much are ruled out as well."""
     mixed = firsts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     firsts = firsts.join(mixed.where("low != high").select("shingle"), "shingle", "left_semi")
     early = firsts.where(few_apart(F.col("at"), F.col("n_shingles"), percent))
-    pairs = early.toDF("shingle", "at_a", "a", "n_a", "in_a").join(
-        firsts.toDF("shingle", "at_b", "b", "n_b", "in_b"), "shingle"
-    )
+    sides = [["shingle", *[f"{name}_{side}" for name in firsts.columns[1:]]] for side in ("a", "b")]
+    pairs = early.toDF(*sides[0]).join(firsts.toDF(*sides[1]), "shingle")
+    pairs = pairs.withColumnsRenamed({
+        f"{name}_{side}": f"{short}{side}" for side in ("a", "b")
+        for name, short in {"doc_id": "", "n_shingles": "n_", "component": "in_"}.items()
+    })
     alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     close = few_apart(F.col("at_a") + F.col("at_b"), F.col("n_a") + F.col("n_b"), percent)
+    if "sketch" in firsts.columns:
+        words = firsts.schema["sketch"].dataType.names
+        turned = sum(F.bit_count(F.col(f"sketch_a.{word}").bitwiseXOR(F.col(f"sketch_b.{word}"))) for word in words)
+        close &= few_apart(turned, F.col("n_a") + F.col("n_b"), percent)
     pairs = pairs.where((F.col("in_a") != F.col("in_b")) & alike & close)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -199,6 +223,7 @@ def links_between_groups(
     least those that two nodes share."""
     with working_tables() as keep:
         columns = ["shingle", "at", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")]
+        columns += ["sketch"] if "sketch" in met.columns else []
         pairs = keep(meeting(met.join(groups, "doc_id", "left").select(*columns), percent))
         paired = stored_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
         again = nodes.join(paired, "doc_id", "left_semi").join(groups, "doc_id", "left")
