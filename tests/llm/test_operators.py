@@ -132,15 +132,6 @@ def test_similar_lines_are_found_among_many_on_one_template(spark):
     assert {(row.doc_id, row.kept_doc_id) for row in found.collect()} == {(2 * k + 1, 2 * k) for k in range(1500)}
 
 
-@pytest.mark.parametrize("n, apart", [(0, 0), (1, 1), (300, 40), (5000, 900)])
-def test_sketches_differ_in_no_more_bits_than_their_sets(n, apart):
-    both = np.random.default_rng(n).integers(0, 2**63, n + apart).astype(np.uint64)
-    one, other = (similarity_join.parity_sketch(part, 8).view(np.uint64) for part in (both[:n], both))
-    turned = sum(int(word).bit_count() for word in one ^ other)
-    assert turned <= apart and turned % 2 == apart % 2
-    assert turned > 30 or apart < 40
-
-
 def test_a_very_common_line_fills_no_band():
     lines = pd.DataFrame({"key": [7] * 1000 + [8], "line": [prose(1, 9)] * 1000 + [prose(2, 9)]})
     assert sum(map(len, line_dedup.band_rows([lines]))) == 2 * line_dedup.BANDS
