@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -16,6 +17,7 @@ import corpus_pipeline
 from depotflow.llm import chat_format, decontamination, line_dedup, packing, page_text, sharding, similarity_join
 from depotflow.llm import text_quality, token_counts, web_archive
 from depotflow.llm.components import connected_components
+from depotflow.llm.stored import stored
 
 WORDS = [a + b + c for a in ("ba", "ke", "lu", "mo") for b in ("ri", "sta", "no", "Ée") for c in ("", "n", "tis", "dor")]
 
@@ -132,6 +134,21 @@ def test_similar_lines_are_found_among_many_on_one_template(spark):
     assert {(row.doc_id, row.kept_doc_id) for row in found.collect()} == {(2 * k + 1, 2 * k) for k in range(1500)}
 
 
+def test_stored_tables_leave_no_shuffled_data_behind(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffled()
+    table = stored(spark.range(10_000).groupBy((F.col("id") % 100).alias("rest")).count())
+    for _ in range(50):  # files are deleted in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= before
+    assert table.count() == 100
+
+
 def test_a_very_common_line_fills_no_band():
     lines = pd.DataFrame({"key": [7] * 1000 + [8], "line": [prose(1, 9)] * 1000 + [prose(2, 9)]})
     assert sum(map(len, line_dedup.band_rows([lines]))) == 2 * line_dedup.BANDS
