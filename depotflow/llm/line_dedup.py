@@ -8,7 +8,8 @@ distributed union-find joins links into groups, of which the first line stays.
 
 Where a band brings together more lines than that compares, and they are not all in one
 group yet, the lines are searched again by their rarest shingles.  That search misses no
-pair of different groups, however many lines share a long passage.
+pair of different groups, however many lines share a long passage.  Short sketches of the sets
+rule out most of its pairs before their texts are compared.
 
 At the least similarity one pair in six hundred is missed, at 0.9 none in a million.
 Lines are told apart by a 64-bit hash of their normalised text.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from depotflow.llm.components import connected_components, joined_components
-from depotflow.llm.similarity_join import described, links_between_groups
+from depotflow.llm.similarity_join import described, few_apart, pairs_between_groups
 from depotflow.llm.sorted_arrays import distinct
 from depotflow.llm.stored import stored, stored_ids, working_tables
 
@@ -33,6 +34,7 @@ MIN_CHARS = 24
 SHINGLE_CHARS = 8
 PERCENT = 80
 BANDS, ROWS = 16, 5
+SKETCH_BITS = 1024
 BLOCK_LINES, BLOCK_CHARS = 4096, 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 EMPTY = np.uint64((1 << 45) - 1)
@@ -138,6 +140,22 @@ def line_shingles(line: str | None) -> np.ndarray:
     return distinct(shingle_hashes(chars)) if len(chars) >= SHINGLE_CHARS else np.zeros(0, np.uint64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of ``SKETCH_BITS`` bins has an odd number of the shingles, as bits of 64-bit numbers.
+
+    A shingle that only one of two sets has changes one bit, so sketches never differ in more
+    bits than the sets in shingles."""
+    bins = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((bins & 1).astype(bool)).view(np.int64)
+
+
+def sketched(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(key, size, sketch) of the set of shingles of each line (key, line)."""
+    for batch in batches:
+        sets = [line_shingles(line) for line in batch["line"]]
+        yield pd.DataFrame({"key": batch["key"], "size": list(map(len, sets)), "sketch": list(map(sketch, sets))})
+
+
 @F.pandas_udf(DoubleType())
 def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     first, second = a.tolist(), b.tolist()
@@ -171,8 +189,7 @@ def line_groups(lines: DataFrame) -> DataFrame:
         met = keep(met.withColumn("band", F.when(F.col("place") > 2, F.col("band"))))
         candidates = keep(met.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
         texts = keep(texts_of(lines, candidates.select(F.explode(F.array("a", "b")).alias("key"))))
-        pairs = candidates.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-        links = keep(pairs.where(similarity("line_a", "line_b") >= PERCENT / 100).select("a", "b"))
+        links = keep(similar_lines(candidates, texts))
 
         groups = connected_components(links).toDF("key", "component")
         crowded = met.where("band is not null").select("band", "place", F.explode(F.array("key", "other")).alias("key"))
@@ -182,13 +199,28 @@ def line_groups(lines: DataFrame) -> DataFrame:
         )
         mixed = mixed.where("lines > 3 and low != high").select("band")
         unsettled = crowded.join(mixed, "band", "left_semi").select("key")
-        again = keep(texts_of(texts, unsettled).toDF("doc_id", "text"))
-        nodes = keep(described(again, line_shingles, PERCENT))
-        met = nodes.select(F.posexplode("first_a").alias("at", "shingle"), "doc_id", "n_shingles")
-        links = links_between_groups(met, nodes, groups.toDF("doc_id", "component"), again, line_shingles, PERCENT)
+        again = keep(texts_of(texts, unsettled))
+        nodes = described(again.toDF("doc_id", "text"), line_shingles, PERCENT)
+        met = keep(nodes.select(F.posexplode("first_a").alias("at", "shingle"), "doc_id", "n_shingles"))
+        pairs = keep(pairs_between_groups(met, groups.toDF("doc_id", "component"), PERCENT))
+        sketches = keep(again.mapInPandas(sketched, "key long, size long, sketch array<long>"))
+        links = similar_lines(keep(not_ruled_out(pairs, sketches)), again)
         return stored(joined_components(groups.toDF("node", "component"), links).toDF("key", "component"))
 
 
+def not_ruled_out(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) of lines that can be similar by their ``sketches`` (key, size, sketch)."""
+    both = pairs.join(sketches.toDF("a", "size_a", "of_a"), "a").join(sketches.toDF("b", "size_b", "of_b"), "b")
+    apart = sum(F.bit_count(F.get("of_a", F.lit(i)).bitwiseXOR(F.get("of_b", F.lit(i)))) for i in range(SKETCH_BITS // 64))
+    return both.where(few_apart(apart, F.col("size_a") + F.col("size_b"), PERCENT)).select("a", "b")
+
+
+def similar_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of keys whose ``texts`` (key, line) are similar."""
+    pairs = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    return pairs.where(similarity("line_a", "line_b") >= PERCENT / 100).select("a", "b")
+
+
 def texts_of(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """(key, line) once for each of ``keys``."""
     return lines.select("key", "line").join(stored_ids(keys), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))

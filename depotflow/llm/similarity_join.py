@@ -189,6 +189,14 @@ def meeting(firsts: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def pairs_between_groups(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ``meeting`` for first shingles (shingle, at, doc_id, n_shingles) of nodes that
+    ``groups`` (doc_id, component) has in different components or not at all."""
+    component = F.coalesce("component", "doc_id").alias("component")
+    firsts = met.join(groups, "doc_id", "left").select("shingle", "at", "doc_id", "n_shingles", component)
+    return meeting(firsts, percent)
+
+
 def links_between_groups(
     met: DataFrame, nodes: DataFrame, groups: DataFrame, documents: DataFrame, shingled: Shingler, percent: int
 ) -> DataFrame:
@@ -198,12 +206,12 @@ def links_between_groups(
     ``nodes`` are rows of ``described``; ``met`` has their first shingles in the first order, at
     least those that two nodes share."""
     with working_tables() as keep:
-        columns = ["shingle", "at", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")]
-        pairs = keep(meeting(met.join(groups, "doc_id", "left").select(*columns), percent))
+        pairs = keep(pairs_between_groups(met, groups, percent))
         paired = stored_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-        again = nodes.join(paired, "doc_id", "left_semi").join(groups, "doc_id", "left")
-        again = again.select("*", F.posexplode("first_b").alias("at", "shingle")).select(*columns)
-        return similar(pairs.join(meeting(again, percent), ["a", "b"], "left_semi"), nodes, documents, shingled, percent)
+        again = nodes.join(paired, "doc_id", "left_semi")
+        again = again.select(F.posexplode("first_b").alias("at", "shingle"), "doc_id", "n_shingles")
+        both = pairs.join(pairs_between_groups(again, groups, percent), ["a", "b"], "left_semi")
+        return similar(both, nodes, documents, shingled, percent)
 
 
 def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -134,6 +134,22 @@ def test_similar_lines_are_found_among_many_on_one_template(spark):
     assert {(row.doc_id, row.kept_doc_id) for row in found.collect()} == {(2 * k + 1, 2 * k) for k in range(1500)}
 
 
+def test_sketches_rule_out_no_similar_lines(spark):
+    base = prose(3, 60)
+    lines = [base] + [edited(base, random.Random(k).sample(range(60), k)) for k in range(1, 12)] + ["", "short"]
+    sets = [set(line_dedup.line_shingles(line).tolist()) for line in lines]
+    sketches = [line_dedup.sketch(line_dedup.line_shingles(line)) for line in lines]
+    pairs = [(a, b) for a in range(12) for b in range(a + 1, 12)]
+    for a, b in pairs:
+        assert sum(int(x).bit_count() for x in (sketches[a] ^ sketches[b]).view(np.uint64)) <= len(sets[a] ^ sets[b])
+    table = pd.concat(line_dedup.sketched([pd.DataFrame({"key": range(len(lines)), "line": lines})]))
+    table = spark.createDataFrame([(row.key, row.size_, row.sketch.tolist()) for row in table.rename(columns={"size": "size_"}).itertuples()],
+                                  "key long, size long, sketch array<long>")
+    left = set(rows_of(line_dedup.not_ruled_out(spark.createDataFrame(pairs, "a long, b long"), table)))
+    alike = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert alike and alike <= left and len(left) < len(pairs) / 2
+
+
 def test_stored_tables_leave_no_shuffled_data_behind(spark):
     def shuffled():
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
