@@ -370,6 +370,17 @@ def test_another_capture_of_a_page_takes_no_text_away(spark):
     assert texts[20] == "Call us " * 29_999 + "Story 9"
 
 
+def test_articles_that_neighbours_have_too_are_no_story(spark):
+    teaser = "<article><h2>Most read</h2><p>Ten tips</p></article>"
+    story = "<main><h1>News</h1><article><p>Story {0}</p><p>All rights reserved.</p></article>{1}</main><p>Call us</p>"
+    pages = [(i, f"http://a.example/{i}", story.format(i, teaser)) for i in range(4)]
+    pages += [(10 + i, f"http://b.example/{i}", f"<article><p>Same story</p><p>{'Again' * (i == 3)}</p></article>") for i in range(4)]
+    found = page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    expected = {i: f"News Story {i} All rights reserved." for i in range(4)}
+    expected |= {10: "Same story", 11: "Same story", 12: "Same story", 13: "Same story Again"}
+    assert {row.page_id: row.text for row in found} == expected
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     def longest(a, b):
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
