@@ -15,13 +15,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm.stored import stored
 
-
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -31,6 +32,9 @@ GRID_BITS = 16
 HASHED_SIZE = 1024
 SEED = 20240229
 REMEMBERED_WORDS = 1 << 19
+RUN_WORDS = 100
+MARK = "\x01"  # one token, and not white space
+SENTENCE_ENDS = ".,;:!?"
 
 
 def token_points(n_tokens: int) -> np.ndarray:
@@ -72,8 +76,9 @@ def hilbert_key(points: np.ndarray, bits: int = GRID_BITS) -> np.ndarray:
 class WordTokenizer:
     """Token ids of texts as the bytes of little-endian numbers, two bytes each if they fit.
 
-    The tokenizer never joins text across a space or line break, so each word is encoded once
-    and remembered; the memory is emptied when it is full."""
+    The tokenizer never joins text across a space or line break, nor a letter and the end of a sentence
+    after it.  So each word is encoded once, without such an end, and remembered; when the memory is
+    full, only words that were met again stay."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -83,17 +88,61 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self.size = self._tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+        (self._mark,) = self._tokenizer.encode(MARK, add_special_tokens=False).ids
         self._known: dict[str, bytes] = {}
+        self._again: set[str] = set()  # known words that later texts held too
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self._known})
+        lines = pc.replace_substring(pa.array([text or "" for text in texts], pa.string()), "\n", " ")
+        split = pc.split_pattern(lines, " ")
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers = numbered.indices.to_numpy()
+        self._learn(set(words))
+        encoded = [self._known[word] for word in words]
+
+        ids = np.frombuffer(b"".join(encoded), self.kind)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.kind.itemsize
+        starts, lengths = np.cumsum(sizes) - sizes, sizes[numbers]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = ids[np.repeat(starts[numbers] - ends[:-1], lengths) + np.arange(ends[-1])]
+        ends = ends[split.offsets.to_numpy()]
+        return [ids[start:end].tobytes() for start, end in zip(ends[:-1], ends[1:], strict=True)]
+
+    def _learn(self, words: set[str]) -> None:
+        new = words.difference(self._known)
+        self._again |= words.difference(new)
+        if len(self._known) + len(new) > REMEMBERED_WORDS:
+            self._known = {word: self._known[word] for word in self._again}
+            self._again.clear()
         if len(self._known) + len(new) > REMEMBERED_WORDS:
             self._known.clear()
-            new = list({word for words in split for word in words})
-        encoded = self._tokenizer.encode_batch(new, add_special_tokens=False)
-        self._known.update((word, np.array(e.ids, self.kind).tobytes()) for word, e in zip(new, encoded))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            new = words
+        self._remember(new)
+
+    def _remember(self, words: set[str]) -> None:
+        known = self._known
+        ended = [(word, stem) for word in words if (stem := word.rstrip(SENTENCE_ENDS)) != word and stem[-1:].lower().isalpha()]
+        whole = words.difference([word for word, _ in ended])
+        whole.update([stem for _, stem in ended], [word[len(stem) :] for word, stem in ended])
+        self._encode_words(whole.difference(known))
+        known.update([(word, known[stem] + known[word[len(stem) :]]) for word, stem in ended])
+
+    def _encode_words(self, words: set[str]) -> None:
+        """Many words go to the tokenizer as one text, with a mark between them; those that hold the mark go alone."""
+        alone = [word for word in words if MARK in word]
+        others = list(words.difference(alone))
+        runs = [others[i : i + RUN_WORDS] for i in range(0, len(others), RUN_WORDS)]
+        size = self.kind.itemsize
+        for run, ids in zip(runs, self._ids([f" {MARK} ".join(run) for run in runs]), strict=True):
+            data = ids.tobytes()
+            ends = [*(np.flatnonzero(ids == self._mark) * size).tolist(), len(data)]
+            starts = [0, *[end + size for end in ends[:-1]]]
+            self._known.update(zip(run, map(data.__getitem__, map(slice, starts, ends)), strict=True))
+        self._known.update(zip(alone, [ids.tobytes() for ids in self._ids(alone)], strict=True))
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.array(e.ids, self.kind) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
 
 @lru_cache(maxsize=1)

@@ -328,6 +328,26 @@ def test_packing_holds_every_token_once(documents):
         assert np.frombuffer(texts[doc_id], "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
 
 
+def test_words_are_tokenized_once_and_as_in_the_whole_text(monkeypatch):
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    whole, sent = words._tokenizer, []
+
+    class Recorder:
+        def __getattr__(self, name):
+            return lambda texts, **options: sent.extend(texts) or getattr(whole, name)(texts, **options)
+
+    words._tokenizer = Recorder()
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 40)
+    # invented text with marks, control characters and letters that change when they are normalised
+    odd = "it's, don't. x<|endoftext|>. \x01 a\x01b \x01. ... ?!a! J\u030c, \u0301x, \u0130, \u0130. a\tb\r\n c  12. \u6f22\u3002"
+    texts = ["sun", "sun, moon. sun", "sun! moon", None, "", odd, "sun; " + odd, *(f"w{i}, w{i}." for i in range(90)), "sun"]
+    for part in (texts[:3], texts[3:7], *([text] for text in texts[7:]), texts[:9]):
+        for text, ids in zip(part, words.encode(part), strict=True):
+            assert np.frombuffer(ids, words.kind).tolist() == whole.encode(text or "", add_special_tokens=False).ids
+        if part == texts[:3]:
+            assert " ".join(sent).split().count("sun") == 1 and not any("sun," in text for text in sent)
+
+
 def test_hilbert_curve_visits_every_cell_by_single_steps():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = packing.hilbert_key(cells, bits=3)
