@@ -10,8 +10,10 @@ sequence of each task is short, so padding stays below one sequence per task.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.stored import stored
 
+if TYPE_CHECKING:
+    from tokenizers import Encoding
+
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -32,6 +37,7 @@ GRID_BITS = 16
 HASHED_SIZE = 1024
 SEED = 20240229
 REMEMBERED_WORDS = 1 << 19
+BATCH_TEXTS = 1000
 RUN_WORDS = 100
 MARK = "\x01"  # one token, and not white space
 SENTENCE_ENDS = ".,;:!?"
@@ -73,6 +79,11 @@ def hilbert_key(points: np.ndarray, bits: int = GRID_BITS) -> np.ndarray:
     return key
 
 
+def ends_in_letter(word: str) -> bool:
+    """Whether the last letter is still one, without accents of its own, when the tokenizer has normalised it."""
+    return unicodedata.normalize("NFC", word[-1:]).lower().isalpha()
+
+
 class WordTokenizer:
     """Token ids of texts as the bytes of little-endian numbers, two bytes each if they fit.
 
@@ -89,6 +100,9 @@ class WordTokenizer:
         self.size = self._tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         (self._mark,) = self._tokenizer.encode(MARK, add_special_tokens=False).ids
+        suffix = self._tokenizer.model.end_of_word_suffix
+        self._last = np.zeros(self.size, bool)  # whether each token ends a word
+        self._last[[i for token, i in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}
         self._again: set[str] = set()  # known words that later texts held too
 
@@ -122,27 +136,41 @@ class WordTokenizer:
 
     def _remember(self, words: set[str]) -> None:
         known = self._known
-        ended = [(word, stem) for word in words if (stem := word.rstrip(SENTENCE_ENDS)) != word and stem[-1:].lower().isalpha()]
+        ended = [(word, stem) for word in words if (stem := word.rstrip(SENTENCE_ENDS)) != word and ends_in_letter(stem)]
         whole = words.difference([word for word, _ in ended])
         whole.update([stem for _, stem in ended], [word[len(stem) :] for word, stem in ended])
         self._encode_words(whole.difference(known))
         known.update([(word, known[stem] + known[word[len(stem) :]]) for word, stem in ended])
 
     def _encode_words(self, words: set[str]) -> None:
-        """Many words go to the tokenizer as one text, with a mark between them; those that hold the mark go alone."""
-        alone = [word for word in words if MARK in word]
-        others = list(words.difference(alone))
-        runs = [others[i : i + RUN_WORDS] for i in range(0, len(others), RUN_WORDS)]
-        size = self.kind.itemsize
-        for run, ids in zip(runs, self._ids([f" {MARK} ".join(run) for run in runs]), strict=True):
-            data = ids.tobytes()
-            ends = [*(np.flatnonzero(ids == self._mark) * size).tolist(), len(data)]
-            starts = [0, *[end + size for end in ends[:-1]]]
-            self._known.update(zip(run, map(data.__getitem__, map(slice, starts, ends)), strict=True))
-        self._known.update(zip(alone, [ids.tobytes() for ids in self._ids(alone)], strict=True))
-
-    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        return (np.array(e.ids, self.kind) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        """Many words go to the tokenizer as one text.  Those of letters are told apart by the tokens that end a word;
+        others can be several words to it and have a mark between them.  Words that hold the mark go alone."""
+        letters = [word for word in words if word.isalpha()]
+        others = words.difference(letters)
+        alone = [word for word in others if MARK in word]
+        for run, encoded in self._encode_runs(letters, " "):
+            ids = np.array(encoded.ids, self.kind)
+            ends = np.flatnonzero(self._last[ids]) + 1
+            if len(ends) == len(run):
+                self._split(run, ids, ends[:-1], 0)
+            else:  # some letters are taken apart when they are normalised
+                alone += run
+        for run, encoded in self._encode_runs(list(others.difference(alone)), f" {MARK} "):
+            ids = np.array(encoded.ids, self.kind)
+            self._split(run, ids, np.flatnonzero(ids == self._mark), 1)
+        encoded = self._tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        self._known.update(zip(alone, [np.array(e.ids, self.kind).tobytes() for e in encoded], strict=True))
+
+    def _encode_runs(self, words: list[str], between: str) -> Iterator[tuple[list[str], Encoding]]:
+        runs = [words[i : i + RUN_WORDS] for i in range(0, len(words), RUN_WORDS)]
+        texts = [between.join(run) for run in runs]
+        return zip(runs, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True)
+
+    def _split(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        """Remember the ids of ``words``, which end at ``ends``, with ``gap`` other ids after each."""
+        data, size = ids.tobytes(), self.kind.itemsize
+        starts, ends = [0, *((ends + gap) * size).tolist()], [*(ends * size).tolist(), len(data)]
+        self._known.update(zip(words, map(data.__getitem__, map(slice, starts, ends)), strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -156,8 +184,8 @@ def curve_order(batches: Iterable[pd.DataFrame], tokenizer_path: str, end_token:
     tokenizer, table = _tools(tokenizer_path)
     kind, end = tokenizer.kind, np.array([end_token], tokenizer.kind).tobytes()
     for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.iloc[at : at + 500]
+        for at in range(0, len(batch), BATCH_TEXTS):
+            part = batch.iloc[at : at + BATCH_TEXTS]
             tokens = tokenizer.encode(part["text"])
             points = np.array([table[np.frombuffer(ids, kind)].sum(axis=0) for ids in tokens]).reshape(-1, DIMENSIONS)
             length = np.linalg.norm(points, axis=1, keepdims=True)

@@ -339,7 +339,7 @@ def test_words_are_tokenized_once_and_as_in_the_whole_text(monkeypatch):
     words._tokenizer = Recorder()
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 40)
     # invented text with marks, control characters and letters that change when they are normalised
-    odd = "it's, don't. x<|endoftext|>. \x01 a\x01b \x01. ... ?!a! J\u030c, \u0301x, \u0130, \u0130. a\tb\r\n c  12. \u6f22\u3002"
+    odd = "it's, don't. x<|endoftext|>. \x01 a\x01b \x01. ... ?!a! J\u030c, \u0301x, \u0130, \u0130. \u0958a c\u0958, a\tb\r\n c  12. \u6f22\u3002"
     texts = ["sun", "sun, moon. sun", "sun! moon", None, "", odd, "sun; " + odd, *(f"w{i}, w{i}." for i in range(90)), "sun"]
     for part in (texts[:3], texts[3:7], *([text] for text in texts[7:]), texts[:9]):
         for text, ids in zip(part, words.encode(part), strict=True):
