@@ -3,8 +3,9 @@
 Two sets with a high Jaccard similarity must share one of their first few shingles in
 *every* fixed order of all shingles, and only few shingles of either set may come before it.
 Two orders are used, each shuffled by its own hash, with shingles that are frequent in the
-collection last, so that common passages bring no documents together.  Candidates are the pairs
-that meet in both orders; what their first shingles show of their difference rules
+collection last, so that common passages bring no documents together.  Before those come the
+shingles that variants of one text share, so that each variant is looked up by what it has of
+its own.  Candidates are the pairs that meet in both orders; what their first shingles show of their difference rules
 out most of them before whole sets are compared.
 
 Documents with equal sets are one node.  Groups of near copies are joined in two steps, so
@@ -38,6 +39,14 @@ FREQUENT_SHARE = 0.002
 BLOCK_SHINGLES = 1 << 21
 MOST_FREQUENT = 1 << 18
 
+# Texts with one of their least shingles in common are taken for variants of one text.  What they
+# share is marked in a table of bits of a fixed size.  This too changes only the speed: a shingle
+# that is marked by chance comes later in the order, for all documents alike.
+LEAST_SHINGLES = 8
+MARK_BITS = 27
+MAP_BITS = 15  # of Spark's bitmaps
+NO_MARKS = np.zeros(0, np.uint8)
+
 WORD_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 ORDERS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 
@@ -102,23 +111,63 @@ def few_apart(apart: Column, both: Column, percent: int) -> Column:
     return (100 + percent) * apart <= (100 - percent) * both
 
 
-def first_shingles(shingles: np.ndarray, percent: int, frequent: np.ndarray, powers: np.ndarray) -> list[np.ndarray]:
+def shared_by_variants(documents: DataFrame, shingled: Shingler) -> np.ndarray:
+    """A table of ``2 ** MARK_BITS`` bits that marks the shingles which variants of one text share.
+
+    Of all texts that have a certain least shingle, two different ones stand for the rest."""
+    kind = dict(documents.dtypes)["doc_id"]
+
+    def least(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingled(text) for text in batch["text"]]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"],
+                "digest": [xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1 for shingles in sets],
+                "least": [shingles[:LEAST_SHINGLES].view(np.int64) for shingles in sets],
+            })
+
+    with working_tables() as keep:
+        texts = documents.select("doc_id", "text").where("doc_id is not null")
+        texts = texts.mapInPandas(least, f"doc_id {kind}, digest long, least array<long>")
+        texts = texts.select(F.explode("least").alias("shingle"), F.struct("digest", "doc_id").alias("text"))
+        ends = texts.groupBy("shingle").agg(F.min("text").alias("low"), F.max("text").alias("high"), F.count(F.lit(1)).alias("n"))
+        ends = ends.where("n > 2 and low.digest != high.digest").select(F.explode(F.array("low", "high")).alias("text"))
+        chosen = ends.groupBy("text.digest").agg(F.min("text.doc_id").alias("doc_id")).select("doc_id")
+        shingles = sets_of(documents, chosen, shingled).select(F.explode("shingles").alias("shingle"))
+        shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        bit = F.shiftrightunsigned("shingle", 64 - MARK_BITS)
+        maps = shared.groupBy(F.shiftright(bit, MAP_BITS).alias("part")).agg(
+            F.bitmap_construct_agg(bit % (1 << MAP_BITS)).alias("bits")
+        )
+        marks = np.zeros((1 << MARK_BITS - MAP_BITS, 1 << MAP_BITS - 3), np.uint8)
+        for part, bits in keep(maps).toLocalIterator():
+            marks[part] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def first_shingles(
+    shingles: np.ndarray, percent: int, frequent: np.ndarray, powers: np.ndarray, marks: np.ndarray = NO_MARKS
+) -> list[np.ndarray]:
     """For each order, the shingles that any set similar enough to this one must meet.
 
-    A shingle is given by its place in the order: frequency first, then the order's hash."""
+    A shingle is given by its place in the order: frequency first, then the order's hash.
+    Shingles in ``marks`` come between rare and frequent ones."""
     n = len(shingles)
     needed = n - (percent * n + 99) // 100 + 1 if n else 0
     frequency = np.zeros(n, np.uint64)
+    if len(marks):
+        bit = shingles >> np.uint64(64 - MARK_BITS)
+        frequency = (marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(np.uint64)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        frequency = np.where(frequent[at] == shingles, powers[at], np.uint64(0))
+        frequency = np.where(frequent[at] == shingles, powers[at], frequency)
     places = [frequency << np.uint64(57) | _mixed(shingles, factor) >> np.uint64(7) for factor in ORDERS]
     return [np.sort(place)[:needed].view(np.int64) for place in places]
 
 
-def described(documents: DataFrame, shingled: Shingler, percent: int) -> DataFrame:
+def described(documents: DataFrame, shingled: Shingler, percent: int, marks: np.ndarray = NO_MARKS) -> DataFrame:
     """(doc_id, n_shingles, digest, first_a, first_b): what the search needs of each text."""
-    known = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, shingled))
+    known = documents.sparkSession.sparkContext.broadcast((*frequent_shingles(documents, shingled), marks))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -223,7 +272,7 @@ def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     row without an id has no component.  Other columns are ignored."""
     with working_tables() as keep:
         shingled = partial(shingle_set, length=shingle_words)
-        rows = keep(described(documents, shingled, percent))
+        rows = keep(described(documents, shingled, percent, shared_by_variants(documents, shingled)))
         filled = rows.where("n_shingles > 0 and doc_id is not null")
         equal = keep(filled.groupBy("digest").agg(F.min("doc_id").alias("node_id"), F.count(F.lit(1)).alias("n")))
         copies = filled.select("digest", "doc_id").join(equal.where("n > 1"), "digest").where("doc_id != node_id")

@@ -91,6 +91,27 @@ def test_similar_documents_are_linked_as_by_trying_all_pairs(documents, n, perce
     assert {row.doc_id for row in kept.collect()} == set(expected.values())
 
 
+def test_variants_of_one_text_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # as in a large collection, where what forty texts share is not frequent
+    monkeypatch.setattr(similarity_join, "frequent_shingles", lambda *_: (np.zeros(0, np.uint64), np.zeros(0, np.uint64)))
+    meeting, met = similarity_join.meeting, []
+
+    def counted(firsts, percent):
+        pairs = meeting(firsts, percent)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similarity_join, "meeting", counted)
+    base, rows = prose(1, 300).split(" "), []
+    for k in range(40):
+        places = random.Random(k).sample(range(300), 20)
+        rows.append((k, " ".join(f"own{k}x{i}" if i in places else word for i, word in enumerate(base))))
+    rows.append((40, rows[7][1] + " end"))
+    found = similarity_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.doc_id: row.component_id for row in found.collect()} == {k: k for k in range(40)} | {40: 7}
+    assert met[0] < 40
+
+
 def test_corpus_drops_copies_with_some_text_added(spark):
     text = prose(1, 200)
     rows = [(1, text), (2, text + " " + prose(2, 40)), (3, edited(text, [50, 100, 150])), (4, text + " " + prose(3, 100))]
