@@ -225,16 +225,17 @@ def meeting(firsts: DataFrame, percent: int) -> DataFrame:
 
     ``firsts`` has a row for each first shingle: (shingle, at, doc_id, n_shingles, component), with
     ``at`` of the document's shingles before it.  None of those is in the other set if this is the
-    first common shingle, so one of the two documents must have it in the first half of its list."""
+    first common shingle, so one of the two documents must have it in the first half of its list, and
+    no more shingles are common than either set has from there on."""
     mixed = firsts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     firsts = firsts.join(mixed.where("low != high").select("shingle"), "shingle", "left_semi")
     early = firsts.where(few_apart(F.col("at"), F.col("n_shingles"), percent))
     pairs = early.toDF("shingle", "at_a", "a", "n_a", "in_a").join(
         firsts.toDF("shingle", "at_b", "b", "n_b", "in_b"), "shingle"
     )
-    alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    close = few_apart(F.col("at_a") + F.col("at_b"), F.col("n_a") + F.col("n_b"), percent)
-    pairs = pairs.where((F.col("in_a") != F.col("in_b")) & alike & close)
+    most_common = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    close = (100 + percent) * most_common >= percent * (F.col("n_a") + F.col("n_b"))
+    pairs = pairs.where((F.col("in_a") != F.col("in_b")) & close)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

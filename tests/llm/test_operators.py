@@ -112,6 +112,13 @@ def test_variants_of_one_text_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert met[0] < 40
 
 
+def test_documents_with_too_much_text_of_their_own_do_not_meet(spark):
+    # of 148 shingles each, two similar documents have 141 in common
+    rows = [(1, 0, 10, 148, 10), (1, 7, 11, 148, 11), (1, 8, 12, 148, 12)]
+    firsts = spark.createDataFrame(rows, "shingle long, at int, doc_id long, n_shingles long, component long")
+    assert rows_of(similarity_join.meeting(firsts, 90)) == [(10, 11)]
+
+
 def test_corpus_drops_copies_with_some_text_added(spark):
     text = prose(1, 200)
     rows = [(1, text), (2, text + " " + prose(2, 40)), (3, edited(text, [50, 100, 150])), (4, text + " " + prose(3, 100))]
