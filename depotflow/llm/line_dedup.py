@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from depotflow.llm.components import connected_components, joined_components
-from depotflow.llm.similarity_join import described, few_apart, pairs_between_groups
+from depotflow.llm.similarity_join import described, few_apart, pairs_between_groups, shared_by_variants
 from depotflow.llm.sorted_arrays import distinct
 from depotflow.llm.stored import stored, stored_ids, working_tables
 
@@ -200,7 +200,8 @@ def line_groups(lines: DataFrame) -> DataFrame:
         mixed = mixed.where("lines > 3 and low != high").select("band")
         unsettled = crowded.join(mixed, "band", "left_semi").select("key")
         again = keep(texts_of(texts, unsettled))
-        nodes = described(again.toDF("doc_id", "text"), line_shingles, PERCENT)
+        named = again.toDF("doc_id", "text")
+        nodes = described(named, line_shingles, PERCENT, shared_by_variants(named, line_shingles))
         met = keep(nodes.select(F.posexplode("first_a").alias("at", "shingle"), "doc_id", "n_shingles"))
         pairs = keep(pairs_between_groups(met, groups.toDF("doc_id", "component"), PERCENT))
         sketches = keep(again.mapInPandas(sketched, "key long, size long, sketch array<long>"))

@@ -162,6 +162,24 @@ def test_similar_lines_are_found_among_many_on_one_template(spark):
     assert {(row.doc_id, row.kept_doc_id) for row in found.collect()} == {(2 * k + 1, 2 * k) for k in range(1500)}
 
 
+def test_lines_on_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # as in a large collection, where what sixty lines share is not frequent
+    monkeypatch.setattr(similarity_join, "frequent_shingles", lambda *_: (np.zeros(0, np.uint64), np.zeros(0, np.uint64)))
+    between, met = line_dedup.pairs_between_groups, []
+
+    def counted(*given):
+        pairs = between(*given)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "pairs_between_groups", counted)
+    draw = random.Random(6)
+    template, *own = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in [216] + [40] * 60]
+    rows = [(k, template + end) for k, end in enumerate(own)]
+    assert rows_of(line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))) == []
+    assert met[0] < 60
+
+
 def test_sketches_rule_out_no_similar_lines(spark):
     base = prose(3, 60)
     lines = [base] + [edited(base, random.Random(k).sample(range(60), k)) for k in range(1, 12)] + ["", "short"]
