Queue matching: send rows to their group before cutting them in two

Symptom: return_credit_trace writes about 5 times its input to the shuffle; one exchange carried 1.8 million cut points made from 0.9 million rows.
Evidence: overlaps() turns each row into its start and end point, and Spark placed the exchange for the window after that step.
Fix: overlaps() repartitions both sides by the group keys before cutting. Spark drops the step where a side already lies that way, as delivery lines do here.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1578 -> 1182 s, shuffle 4.56 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.27 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 506 -> 506 MB; at 6 GB of input CPU 8542 -> 5739 s, shuffle 31.90 -> 16.36 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 1.61 GB, longest task 73 -> 63 s, peak JVM execution memory of a task 706 -> 605 MB; with hot keys, at 1 GB of input CPU 1321 -> 1232 s, shuffle 4.06 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.27 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 539 -> 539 MB.

@@ -44,7 +44,9 @@ def overlaps(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
     for name, side in (("left", left), ("right", right)):
         row = F.struct("row", "end")
         opened, closed = F.struct(F.col("start").alias("at"), row.alias(name)), F.struct(F.col("end").alias("at"), F.when(F.lit(False), row).alias(name))
-        points.append(side.where(F.col("start") < F.col("end")).select(*keys, F.inline(F.array(opened, closed))))
+        # cutting makes two rows of one, so rows go to the place of their group before that
+        dealt = side.where(F.col("start") < F.col("end")).repartition(*keys)
+        points.append(dealt.select(*keys, F.inline(F.array(opened, closed))))
     cuts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), points)
     place = Window.partitionBy(*keys).orderBy("at")
     pieces = cuts.select(

@@ -164,6 +164,24 @@ def test_a_store_that_returns_often_is_traced_alike(spark):
     assert return_credit_trace(tables(spark)).collect() == []
 
 
+def test_odd_rows_of_a_returns_trace(spark):
+    sent = {"out_no": "D1", "out_seq": 1, "customer": "A1", "item_no": "I", "out_date": "20240105", "out_qty": 5, "sub_amt": 10}
+    back = {"chain": "A1 ", "item_no": "I", "ret_date": "20240106", "ret_qty": 4, "sub_amt": 8}
+    t = tables(
+        spark,
+        delivery_line=[
+            sent, sent, {**sent, "out_no": None}, {**sent, "out_no": None}, {**sent, "out_seq": 2, "customer": None},
+            {**sent, "out_seq": 3, "item_no": " "}, {**sent, "out_seq": 4, "out_date": "20240132"}, {**sent, "out_seq": 5, "out_qty": None},
+            {**sent, "out_seq": 6, "sub_amt": None},
+        ],
+        return_line=[back, back, {**back, "ret_qty": 3}, {**back, "chain": None}, {**back, "item_no": None}, {**back, "ret_date": None}],
+    )
+    key, price = ("A1", "I", dt.date(2024, 1, 6)), 24 / 11
+    assert sorted((tuple(row) for row in return_credit_trace(t).collect()), key=str) == sorted(
+        [(*key, "D1", 1, 5, price, 2), (*key, None, 1, 5, price, 2), (*key, None, None, 1, price, None)], key=str
+    )
+
+
 def differences(df):
     return sorted((tuple(row) for row in df.collect()), key=str)
 

@@ -3,7 +3,7 @@ job promises it, joins are hash joins, and no row-at-a-time Python runs."""
 
 import pytest
 
-from depotflow.jobs import labour, orders, profit, sales, shipments, stock
+from depotflow.jobs import labour, matching, orders, profit, sales, shipments, stock
 from depotflow.sources.tables import Tables
 
 
@@ -46,3 +46,11 @@ def test_stock_position_scans_each_source_once(t001):
     text = plan(stock.stock_position_extract(t001))
     for table in ("stock_move", "delivery_line", "return_line", "opening_stock"):
         assert text.count(f"{table}.parquet") == 1, table
+
+
+def test_rows_are_shuffled_before_they_are_cut(spark):
+    side = spark.range(9).selectExpr(
+        "id % 3 as store", "struct(id) as row", "cast(id as decimal(38,3)) as start", "cast(id + 2 as decimal(38,3)) as end"
+    )
+    text = plan(matching.overlaps(side, side.where("row.id > 4"), ["store"]))
+    assert text.index("Generate inline") < text.index("Exchange hashpartitioning(store")
