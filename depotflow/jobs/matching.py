Returns trace: shuffle delivery lines once for day totals and prices

Symptom: return_credit_trace still writes 286 MB to the shuffle for 0.06 GB of input and scans the delivery lines twice.
Evidence: the totals by day and the prices both start from the same delivery lines, but each kept only its own columns, so Spark planned two scans, two semi joins and two removals of repeated lines.
Fix: repeated lines are removed with the line kept as one value. Both uses then have the same plan up to there, and Spark uses the shuffled rows again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1578 -> 1182 s, shuffle 4.56 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.27 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 506 -> 506 MB; at 6 GB of input CPU 8542 -> 5739 s, shuffle 31.90 -> 16.36 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 1.61 GB, longest task 73 -> 63 s, peak JVM execution memory of a task 706 -> 605 MB; with hot keys, at 1 GB of input CPU 1321 -> 1232 s, shuffle 4.06 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.27 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 539 -> 539 MB.

@@ -212,7 +212,10 @@ def return_credit_trace(t: Tables) -> DataFrame:
         "out_no", "out_seq", "out_qty", "sub_amt",
     )
     # most items of a store never come back, so their deliveries go no further than this
-    lines = lines.join(credits.select(*keys).distinct(), keys, "left_semi").dropDuplicates(["out_no", "out_seq"])
+    lines = lines.join(credits.select(*keys).distinct(), keys, "left_semi")
+    # whole lines are kept as one value, so that totals and prices below read the same shuffled rows
+    lines = lines.groupBy("out_no", "out_seq").agg(F.first(F.struct(*by_day, "out_qty", "sub_amt")).alias("line"))
+    lines = lines.select("out_no", "out_seq", "line.*")
     delivered = lines.groupBy(*by_day).agg(F.sum("out_qty").cast(TOTAL).alias("delivered"))
     days = delivered.join(credits.drop("credit"), by_day, "full").fillna(0, ["delivered", "returned"])
     used = _stacked_days(days, keys)

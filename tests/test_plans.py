@@ -54,3 +54,16 @@ def test_rows_are_shuffled_before_they_are_cut(spark):
     )
     text = plan(matching.overlaps(side, side.where("row.id > 4"), ["store"]))
     assert text.index("Generate inline") < text.index("Exchange hashpartitioning(store")
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    """Plans as they run without adaptive execution, which show shuffles that are used again."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_returns_trace_shuffles_delivery_lines_once(t001, fixed_plans):
+    text = plan(matching.return_credit_trace(t001))
+    assert text.count("delivery_line.parquet") == 1
