@@ -70,24 +70,30 @@ def order_delivery_match(t: Tables) -> DataFrame:
     orders = orders.where(is_valid_date_key("date") & present("item_no") & (F.col("qty") > 0)).select(
         "line", code("chain_no").alias("chain_no"), code("item_no").alias("item_no"), parse_date_key("date").alias("day"), "qty"
     )
+    # sent to their store and item once, for all that follows
+    orders = orders.repartition(*keys)
+
     lines = t.delivery_line.where(is_valid_date_key("out_date") & present("item_no") & (F.col("out_qty") > 0))
     delivered = lines.select("out_no", "out_seq", "customer", "item_no", "out_date", "out_qty").dropDuplicates(["out_no", "out_seq"])
     delivered = delivered.groupBy(
         code("customer").alias("chain_no"), code("item_no").alias("item_no"), parse_date_key("out_date").alias("day")
-    ).agg(F.sum("out_qty").alias("delivered"))
-
-    ordered = orders.groupBy(*keys, "day").agg(F.sum("qty").alias("ordered"))
-    days = delivered.join(ordered, [*keys, "day"], "full").fillna(0, ["delivered", "ordered"])
+    ).agg(F.sum("out_qty").alias("delivered")).repartition(*keys)
+
+    # a day's orders come before its deliveries; without a store, they wait for those of a later day
+    after_orders = F.col("delivered").isNotNull() != F.col("chain_no").isNull()
+    in_turn = ["day", after_orders, "line"]
+    days = orders.unionByName(delivered, allowMissingColumns=True).select(
+        *keys, "day", "delivered", running_end("delivered", keys, in_turn).alias("supply"), running_end("qty", keys, in_turn).alias("demand")
+    ).where("delivered is not null").fillna(0, ["demand"])
     by_day = Window.partitionBy(*keys).orderBy("day")
-    days = days.select(*keys, "day", running_end("delivered", keys, ["day"]).alias("supply"), running_end("ordered", keys, ["day"]).alias("demand"))
     lost = F.greatest(F.max(F.col("supply") - F.col("demand")).over(by_day), F.lit(0))
     used = days.select(*keys, "day", (F.col("supply") - lost).cast(TOTAL).alias("end"))
     used = used.select(*keys, F.struct("day").alias("row"), F.coalesce(F.lag("end").over(by_day), F.lit(0).cast(TOTAL)).alias("start"), "end")
 
     queue = orders.withColumn("end", running_end("qty", keys, ["day", "line"]))
     queue = queue.select(*keys, F.struct("line").alias("row"), (F.col("end") - F.col("qty")).cast(TOTAL).alias("start"), "end")
-    filled = overlaps(queue, used, keys).groupBy("left.line").agg(
-        F.sum("qty").alias("filled"), F.min("right.day").alias("first_delivery"), F.max("right.day").alias("last_delivery")
+    filled = overlaps(used, queue, keys).groupBy("right.line").agg(
+        F.sum("qty").alias("filled"), F.min("left.day").alias("first_delivery"), F.max("left.day").alias("last_delivery")
     )
     got = F.coalesce("filled", F.lit(0))
     return orders.join(filled, "line", "left").select(

@@ -91,6 +91,25 @@ def test_a_store_with_many_lines_is_matched_alike(spark):
     assert sorted(tuple(row) for row in order_delivery_match(t).collect()) == matched_plainly(t)
 
 
+def test_orders_without_a_store_or_line(spark):
+    order = {"item_no": "I", "channel": "pos", "shop_no": "5000", "reg_dt": "2024-01-01", "qty": 5, "date": "20240105"}
+    sent = {"out_seq": 1, "item_no": "I ", "out_qty": 5}
+    t = tables(
+        spark,
+        order_line=[
+            {**order, "line": "L1"}, {**order, "line": "L2", "date": "20240107"}, {**order, "line": "L3", "date": "20240109"},
+            {**order, "chain_no": "A"}, {**order, "chain_no": "A", "line": "M1"}, {**order, "chain_no": "A", "line": "M2", "reg_dt": None},
+        ],
+        delivery_line=[
+            {**sent, "out_no": "1", "out_date": "20240105"}, {**sent, "out_no": "2", "out_date": "20240107"},
+            {**sent, "out_no": "3", "out_date": "20240110"}, {**sent, "out_no": "4", "out_date": "20240106", "customer": "A"},
+            {**sent, "out_no": "5", "out_date": "20240107", "customer": "A"}, {**sent, "out_no": "5", "out_date": "20240107", "customer": "A"},
+        ],
+    )
+    found = {row.line: (row.filled_qty, row.first_delivery and row.first_delivery.day) for row in order_delivery_match(t).collect()}
+    assert found == {"L1": (5, 7), "L2": (5, 10), "L3": (0, None), None: (0, None), "M1": (5, 7)}
+
+
 def test_stock_is_made_up_of_the_latest_arrivals(t):
     as_of = dt.date(2024, 12, 18)
     arrivals = defaultdict(Decimal)

@@ -58,12 +58,20 @@ def test_rows_are_shuffled_before_they_are_cut(spark):
 
 @pytest.fixture
 def fixed_plans(spark):
-    """Plans as they run without adaptive execution, which show shuffles that are used again."""
+    """Plans for large tables as they run without adaptive execution, which show shuffles that are used again."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_returns_trace_shuffles_delivery_lines_once(t001, fixed_plans):
     text = plan(matching.return_credit_trace(t001))
     assert text.count("delivery_line.parquet") == 1
+
+
+def test_order_matching_needs_no_shuffle_for_totals_of_orders(t001, fixed_plans):
+    shuffles = [line for line in plan(matching.order_delivery_match(t001)).splitlines() if "- Exchange hashpartitioning" in line]
+    # orders by line, by store and by line again; deliveries by slip, day and store; what was filled by line
+    assert len(shuffles) == 7
